@@ -16,8 +16,8 @@ def with_valid_to(changes: DataFrame) -> DataFrame:
     return project(changes, "*", valid_to="date_sub(lead(valid_from) OVER (ORDER BY valid_from), 1)")
 
 
-def join_period(rows: DataFrame, day: str, changes: DataFrame) -> DataFrame:
-    """Join each row to the period in force on its `day`; rows before the first are dropped.
+def join_period(rows: DataFrame, day: str, changes: DataFrame, how: str = "inner") -> DataFrame:
+    """Join each row to the period in force on its `day`; days before the first have none.
 
     Each period is repeated for the years that it touches, which makes this an equi-join.
     """
@@ -27,4 +27,4 @@ def join_period(rows: DataFrame, day: str, changes: DataFrame) -> DataFrame:
         f"year({day}) = period_year AND {day} >= valid_from "
         f"AND (valid_to IS NULL OR {day} <= valid_to)"
     )
-    return rows.join(F.broadcast(periods), F.expr(in_force)).drop("period_year")
+    return rows.join(F.broadcast(periods), F.expr(in_force), how).drop("period_year")

@@ -69,3 +69,8 @@ def winning_files(files: DataFrame) -> DataFrame:
 def with_payload(saves: DataFrame) -> DataFrame:
     """Replace `body` by `payload`, the same document without NUL characters."""
     return saves.selectExpr("* EXCEPT (body)", f"{strip_nuls('body')} AS payload")
+
+
+def readable_documents(saves: DataFrame) -> DataFrame:
+    """Every readable save, with its `contest_number` and `payload`. Works on streams too."""
+    return with_payload(readable(classify_saves(saves)))
