@@ -7,8 +7,7 @@ from drawhouse.operators.frames import project, summarize
 from drawhouse.operators.frequency import Windows, item_frequency
 from drawhouse.operators.gaps import item_gaps
 from drawhouse.operators.itemsets import item_columns, itemset_counts
-from drawhouse.operators.ordering import number_rows
-from drawhouse.sources.scratch import materialize_measured
+from drawhouse.operators.ordering import order_by_key
 
 
 def _order_days(orders: DataFrame) -> DataFrame:
@@ -47,9 +46,9 @@ def brand_combinations(
 
 def part_gaps(orders: DataFrame, lineitem: DataFrame, part: DataFrame) -> DataFrame:
     """For each part: how many orders pass between those that hold it."""
-    baskets, seen = materialize_measured(_order_days(orders), order_qtty="count(*)")
-    appearances = _part_lines(lineitem).join(number_rows(baskets, "basket", "position"), "basket")
-    gaps = item_gaps(appearances, project(part, item="p_partkey"), seen["order_qtty"])
+    ordered = order_by_key(_order_days(orders), "basket")
+    appearances = _part_lines(lineitem).join(ordered.numbered("position"), "basket")
+    gaps = item_gaps(appearances, project(part, item="p_partkey"), ordered.row_qtty)
     return gaps.withColumnsRenamed(
         {"item": "p_partkey", "basket": "last_orderkey", "day": "last_order_dt"}
     )

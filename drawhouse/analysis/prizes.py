@@ -6,10 +6,9 @@ from drawhouse.functions.literals import listed
 from drawhouse.functions.numbers import money_total
 from drawhouse.game import PRIZE_TIERS, hit_probability
 from drawhouse.operators.frames import evaluate_once, project, summarize
-from drawhouse.operators.ordering import consecutive_runs, key_blocks, with_preceding
+from drawhouse.operators.ordering import consecutive_runs, order_by_key
 from drawhouse.operators.periods import join_period, with_valid_to
 from drawhouse.plans.bronze import KEPT_TIERS, tier
-from drawhouse.sources.scratch import materialize
 
 # A rank is estimated to within 1 / accuracy of the group's size.
 _QUANTILE_ACCURACY = 2000
@@ -56,10 +55,8 @@ def payout_share(documents: DataFrame) -> DataFrame:
     settled = _settled(documents).selectExpr(
         "contest_number AS contest_nbr", "collected_amount AS collected_amt", "paid_amt"
     )
-    running = with_preceding(
-        key_blocks(materialize(settled), "contest_nbr"),
-        ["contest_nbr"],
-        sums={"collected_before": "collected_amt", "paid_before": "paid_amt"},
+    running = order_by_key(settled, "contest_nbr").with_preceding(
+        sums={"collected_before": "collected_amt", "paid_before": "paid_amt"}
     )
     return project(
         running,
@@ -95,15 +92,14 @@ def expected_value(documents: DataFrame, bet_prices: DataFrame) -> DataFrame:
 
 def rollover_streaks(documents: DataFrame) -> DataFrame:
     """Every run of consecutive contests without a top-prize winner, and the win that ended it."""
-    documents = materialize(documents)
+    ordered = order_by_key(documents, "contest_number")
     streaks = consecutive_runs(
-        documents.where("is_accumulated"),
-        "contest_number",
+        ordered.where("is_accumulated"),
         peak_carried_amt="max(next_accumulated_amount)",
         collected_amt="cast(sum(collected_amount) AS decimal(28,2))",
     )
     wins = project(
-        documents.where("NOT is_accumulated"),
+        ordered.rows.where("NOT is_accumulated"),
         last_nbr="try_subtract(contest_number, 1)",
         won_contest_nbr="contest_number",
         won_prize_amt="total_prize_tier_one_amount",

@@ -13,8 +13,8 @@ from drawhouse.functions.tails import bonferroni, two_sided_normal_tail
 from drawhouse.game import BALL_COUNT, OVERLAPS, hit_probability
 from drawhouse.operators.frames import project, spread, summarize
 from drawhouse.operators.gaps import gap_summary
-from drawhouse.operators.ordering import number_rows, with_previous
-from drawhouse.sources.scratch import materialize, materialize_measured
+from drawhouse.operators.ordering import order_by_key
+from drawhouse.sources.scratch import materialize
 
 RECENT_DRAWS = 25
 
@@ -24,8 +24,8 @@ SEGMENT_DRAWS = 4096
 
 def numbered_draws(draws: DataFrame) -> tuple[DataFrame, int]:
     """The draws with their position `contest_seq`, from 1, and how many there are."""
-    stored, seen = materialize_measured(draws.select("contest_nbr", "ball_set"), qtty="count(*)")
-    return number_rows(stored, "contest_nbr", "contest_seq"), seen["qtty"]
+    ordered = order_by_key(draws.select("contest_nbr", "ball_set"), "contest_nbr")
+    return ordered.numbered("contest_seq"), ordered.row_qtty
 
 
 def _per_ball(draws: DataFrame) -> DataFrame:
@@ -35,7 +35,7 @@ def _per_ball(draws: DataFrame) -> DataFrame:
 
 def repeats_from_previous(draws: DataFrame) -> DataFrame:
     """How many balls each draw repeats from the one before, beside what independence gives."""
-    paired = with_previous(materialize(draws), "contest_nbr", "ball_set")
+    paired = order_by_key(draws, "contest_nbr").with_previous("ball_set")
     repeats = project(
         paired.where("previous IS NOT NULL"), repeated_qtty="bit_count(ball_set & previous.ball_set)"
     )

@@ -1,10 +1,21 @@
 """Edits of JSON text that leave its layout, numbers and unknown members untouched."""
 
-# An escaped backslash is matched and put back, so that the `u0000` after it is left alone.
-# A run of escaped NULs is matched unless its string goes on to end in a colon: that is a name.
-_NUL_IN_VALUE = r'\\(?:(\\)|u0000(?:\\u0000)*+(?!(?:[^"\\]++|\\.)*+"\s*+:))'
+_NUL = r"\\u0000"
+
+# The inside of a string, up to its end or its next NUL.
+_CLEAN = r'(?:[^"\\]++|\\(?!u0000).)*+'
+_NAME_END = r'"\s*+:'
+
+# Where the text `\u0000` is not simply a NUL in a value: after a backslash, or in a member's name.
+_AMBIGUOUS = rf"{_NUL}(?:(?<=\\{_NUL})|{_CLEAN}{_NAME_END})"
+
+# Walks the document string by string. Each match ends after NULs in a value, where the next resumes.
+_TO_NEXT_VALUE = rf'(?:[^"]++|"(?:[^"\\]++|\\.)*+{_NAME_END})*+"'
+_THROUGH_NULS = rf'\G((?:(?!\A)|\A{_TO_NEXT_VALUE})(?:{_CLEAN}"{_TO_NEXT_VALUE})*+{_CLEAN})(?:{_NUL})++'
 
 
 def strip_nuls(document: str) -> str:
-    """Remove the NUL characters from every string value of a JSON text, at any depth."""
-    return f"regexp_replace({document}, r'{_NUL_IN_VALUE}', '$1$1')"
+    """Remove the NUL characters from every string value of a JSON text, in linear time."""
+    careful = f"regexp_replace({document}, r'{_THROUGH_NULS}', '$1')"
+    quick = rf"replace({document}, r'\u0000', '')"
+    return f"if({document} RLIKE r'{_AMBIGUOUS}', {careful}, {quick})"

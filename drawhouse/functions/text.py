@@ -25,9 +25,12 @@ def _decomposable(code_points: Iterable[int]) -> Iterable[str]:
 
 @cache
 def _accent_table() -> tuple[str, str]:
-    capitals = [letter for letter in _decomposable(chain(*_ALPHABETS)) if letter.isupper()]
-    bases = [unicodedata.normalize("NFD", letter)[0] for letter in capitals]
-    return "".join(capitals), "".join(bases)
+    bases = {
+        letter: base
+        for letter in _decomposable(chain(*_ALPHABETS))
+        if letter == letter.upper() != (base := unicodedata.normalize("NFD", letter)[0])
+    }
+    return "".join(bases), "".join(bases.values())
 
 
 @cache

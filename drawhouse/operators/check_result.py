@@ -26,6 +26,10 @@ class CheckResult:
     def passed(self) -> bool:
         return self.failure_qtty == 0
 
+    @property
+    def failures(self) -> DataFrame:
+        return failing_rows(self.rows)
+
     def signal(self) -> DataFrame:
         """Warn with `CheckFailed` if the check failed, and return its rows either way."""
         if not self.passed:
@@ -33,8 +37,17 @@ class CheckResult:
         return self.rows
 
 
+def _failure_condition(rows: DataFrame) -> str:
+    return "NOT passed_flg" if "passed_flg" in rows.columns else "true"
+
+
+def failing_rows(rows: DataFrame) -> DataFrame:
+    """A check's rows with a false `passed_flg`, or all of them if it lists only failures."""
+    return rows.where(_failure_condition(rows)).drop("passed_flg")
+
+
 def run_check(name: str, rows: DataFrame) -> CheckResult:
-    """Compute a check's rows once. Those without a true `passed_flg` are its failures."""
-    failures = "count_if(NOT passed_flg)" if "passed_flg" in rows.columns else "count(*)"
+    """Compute a check's rows once, and count its failures on the way."""
+    failures = f"count_if({_failure_condition(rows)})"
     stored, seen = materialize_measured(rows, failure_qtty=failures)
     return CheckResult(name, stored, seen["failure_qtty"])

@@ -1,11 +1,12 @@
 """Versions of slowly changing values, from a log of observations."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
 from drawhouse.operators.frames import project, summarize
-from drawhouse.operators.ordering import range_blocks, with_preceding
+from drawhouse.operators.ordering import order_by_range
 from drawhouse.sources.scratch import materialize
 
 
@@ -18,14 +19,13 @@ def version_history(
     the `observation_qtty`. `time` and `tie_breaker` must order a key's rows fully. A key with very
     many observations is split over many tasks.
     """
-    order = [key, time, tie_breaker]
-    state = f"struct({', '.join(tracked)})"
-    blocked = range_blocks(project(log, *order, state=state), *order)
-
-    compared = with_preceding(blocked, order, maxima={"before": f"struct({', '.join(order)}, state)"})
-    changed = f"before.{key} IS DISTINCT FROM {key} OR before.state IS DISTINCT FROM state"
-    marked = materialize(project(compared, "* EXCEPT (before)", starts=f"cast({changed} AS int)"))
-    numbered = with_preceding(marked, order, by=[key], sums={"earlier_versions": "starts"})
+    states = project(log, key, time, tie_breaker, state=f"struct({', '.join(tracked)})")
+    ordered = order_by_range(states, key, time, tie_breaker)
+
+    changed = f"previous.{key} IS DISTINCT FROM {key} OR previous.state IS DISTINCT FROM state"
+    marked = project(ordered.with_previous("state"), "* EXCEPT (previous)", starts=f"int({changed})")
+    ordered = replace(ordered, rows=materialize(marked))
+    numbered = ordered.with_preceding(by=[key], sums={"earlier_versions": "starts"})
 
     # An observation counts for its own version; the one that starts a version also ends the last.
     roles = numbered.selectExpr("*", "explode(sequence(0, starts)) AS ends")

@@ -5,8 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from drawhouse.operators.frames import summarize
-from drawhouse.operators.ordering import key_blocks, with_preceding
-from drawhouse.sources.scratch import materialize
+from drawhouse.operators.ordering import order_by_key
 
 
 def exact_medians(histogram: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -15,16 +14,14 @@ def exact_medians(histogram: DataFrame, by: Sequence[str]) -> DataFrame:
     `histogram` has one row per group and `value`, with its `row_qtty`; the `by` columns are never
     null. Spark's own `median` gathers all of a group's values in one task, and this does not.
     """
-    histogram = materialize(histogram)
+    ordered = order_by_key(histogram, "value")
     groups = summarize(
-        histogram,
+        ordered.rows,
         *by,
         group_qtty="sum(row_qtty)",
         total="sum(cast(value AS decimal(19,0)) * row_qtty)",
     )
-    ranked = with_preceding(
-        key_blocks(histogram, "value"), ["value"], by=by, sums={"below": "row_qtty"}
-    )
+    ranked = ordered.with_preceding(by=by, sums={"below": "row_qtty"})
     # A middle value has at most half of the rows below it and at most half above it.
     middle = ranked.join(groups, list(by)).where(
         "2 * below <= group_qtty AND 2 * (below + row_qtty) >= group_qtty"

@@ -1,101 +1,134 @@
 """Row numbers, running totals and predecessors in a global order, without a global window.
 
 The order is cut into blocks of bounded size. A window runs inside each block, and what the earlier
-blocks contribute is carried in from a table with one row per block.
+blocks contribute is carried in from a table with one row per block. If that table is too long for
+one window, it is cut into blocks in its turn.
 """
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from drawhouse.operators.frames import project, summarize
-from drawhouse.sources.scratch import materialize
+from drawhouse.sources.scratch import materialize_measured
 
-BLOCK = "block_nbr"
-
-# A block holds 2^16 consecutive keys and a group holds 2^24 consecutive blocks, which leaves at
-# most 2^24 groups. So no window sees more than 2^24 rows, however 64-bit keys are distributed.
+# A block holds 2^16 consecutive keys, or as many consecutive blocks of the level below.
 BLOCK_BITS = 16
-GROUP_BITS = 24
 
-_COMBINE = {"sum": "coalesce({0}, 0) + coalesce({1}, 0)", "max": "greatest({0}, {1})"}
+_BLOCK = "block_nbr"
+_COMBINE = {"sum": "{0} + {1}", "max": "greatest({0}, {1})"}
+_OF_NOTHING = {"sum": "0", "max": "NULL"}
 
 
-def key_blocks(rows: DataFrame, key: str) -> DataFrame:
-    """Cut rows into blocks by an integer key that does not repeat."""
-    return rows.selectExpr("*", f"shiftright({key}, {BLOCK_BITS}) AS {BLOCK}")
+@dataclass(frozen=True)
+class Ordered:
+    """Stored `rows` cut into blocks along an `order`; made by `order_by_key` or `order_by_range`."""
 
+    rows: DataFrame
+    order: Sequence[str]
+    row_qtty: int
+    block_span: int
 
-def range_blocks(rows: DataFrame, *order: str) -> DataFrame:
-    """Cut rows into blocks of about equal size along any order, splitting hot leading keys.
+    def where(self, condition: str) -> "Ordered":
+        """Some of the rows, in the same blocks. `row_qtty` goes on counting them all."""
+        return replace(self, rows=self.rows.where(condition))
 
-    Range boundaries can differ when a stage is run again, so the assignment is stored.
-    """
-    ranged = rows.repartitionByRange(*order)
-    return materialize(ranged.selectExpr("*", f"spark_partition_id() AS {BLOCK}"))
+    def with_preceding(
+        self,
+        *,
+        by: Sequence[str] = (),
+        sums: Mapping[str, str] | None = None,
+        maxima: Mapping[str, str] | None = None,
+    ) -> DataFrame:
+        """Add the sums and maxima of expressions over all earlier rows with the same `by` values.
 
+        The row itself is not included, so the first gets sums of 0 and null maxima.
+        """
+        sums, maxima = sums or {}, maxima or {}
+        folds = dict.fromkeys(sums, "sum") | dict.fromkeys(maxima, "max")
+        rows = project(self.rows, "*", **sums, **maxima)
+        return _scan(rows, folds, by, self.order, _BLOCK, self.block_span)
 
-def with_preceding(
-    blocked: DataFrame,
-    order: Sequence[str],
-    *,
-    by: Sequence[str] = (),
-    sums: Mapping[str, str] | None = None,
-    maxima: Mapping[str, str] | None = None,
-) -> DataFrame:
-    """Add the sums and maxima of expressions over all earlier rows with the same `by` values.
+    def numbered(self, name: str) -> DataFrame:
+        """Add each row's position, from 1."""
+        counted = self.with_preceding(sums={name: "1L"})
+        return counted.selectExpr(f"* EXCEPT ({name}, {_BLOCK})", f"{name} + 1 AS {name}")
+
+    def with_previous(self, *columns: str) -> DataFrame:
+        """Add `previous`: the order and the given columns of the row before, null for the first."""
+        row = f"struct({', '.join((*self.order, *columns))})"
+        return self.with_preceding(maxima={"previous": row})
 
-    The row itself is not included; the first row gets sums of 0 and null maxima. `blocked` comes
-    from `key_blocks` or `range_blocks` and is read twice, so it should be cheap to read.
-    """
-    measures = {name: ("sum", value) for name, value in (sums or {}).items()}
-    measures |= {name: ("max", value) for name, value in (maxima or {}).items()}
-    totals = {name: f"{how}({name})" for name, (how, _) in measures.items()}
-    others = f"* EXCEPT ({', '.join(measures)})"
-
-    def within(rows: DataFrame, keys: Sequence[str], sequence: Sequence[str]) -> DataFrame:
-        partition = f"PARTITION BY {', '.join(keys)}" if keys else ""
-        frame = f"ORDER BY {', '.join(sequence)} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-        earlier = {name: f"{total} OVER ({partition} {frame})" for name, total in totals.items()}
-        return project(rows, others, **earlier)
-
-    def carry(rows: DataFrame, earlier: DataFrame, keys: Sequence[str]) -> DataFrame:
-        carried = project(earlier, *keys, **{f"carried_{name}": name for name in measures})
-        combined = {
-            name: _COMBINE[how].format(name, f"carried_{name}")
-            for name, (how, _) in measures.items()
-        }
-        joined = project(rows.join(carried, list(keys)), others, **combined)
-        return joined.drop(*(f"carried_{name}" for name in measures))
-
-    block_keys, group_keys = [*by, BLOCK], [*by, "group_nbr"]
-    rows = project(blocked, "*", **{name: value for name, (_, value) in measures.items()})
-    blocks = project(
-        summarize(rows, *block_keys, **totals), "*", group_nbr=f"shiftright({BLOCK}, {GROUP_BITS})"
-    )
-    before_group = within(summarize(blocks, *group_keys, **totals), by, ["group_nbr"])
-    before_block = carry(within(blocks, group_keys, [BLOCK]), before_group, group_keys)
-    return carry(within(rows, block_keys, order), before_block, block_keys)
 
+def order_by_key(rows: DataFrame, key: str) -> Ordered:
+    """Order by an integer key that does not repeat. Blocks follow from the key: nothing is sampled."""
+    return _store(rows, [key], f"shiftright({key}, {BLOCK_BITS})")
 
-def number_rows(rows: DataFrame, key: str, name: str) -> DataFrame:
-    """Add each row's position, from 1, in the order of a unique integer key."""
-    counted = with_preceding(key_blocks(rows, key), [key], sums={name: "1L"})
-    return counted.selectExpr(f"* EXCEPT ({name}, {BLOCK})", f"{name} + 1 AS {name}")
 
+def order_by_range(rows: DataFrame, *order: str) -> Ordered:
+    """Order by any columns, in blocks of about equal size that split even a hot leading key."""
+    return _store(rows.repartitionByRange(*order), order, "spark_partition_id()")
 
-def with_previous(rows: DataFrame, key: str, *columns: str) -> DataFrame:
-    """Add `previous`: the key and columns of the row with the next lower key, null for the first."""
-    row = f"struct({', '.join((key, *columns))})"
-    return with_preceding(key_blocks(rows, key), [key], maxima={"previous": row}).drop(BLOCK)
+
+def _store(rows: DataFrame, order: Sequence[str], block: str) -> Ordered:
+    stored, seen = materialize_measured(
+        rows.selectExpr("*", f"{block} AS {_BLOCK}"),
+        row_qtty="count(*)",
+        block_span=f"coalesce(max({_BLOCK}) - min({_BLOCK}), 0)",
+    )
+    return Ordered(stored, order, **seen)
+
+
+def _scan(
+    rows: DataFrame,
+    folds: Mapping[str, str],
+    by: Sequence[str],
+    order: Sequence[str],
+    block: str,
+    block_span: int,
+) -> DataFrame:
+    keys = [*by, block]
+    local = _fold_earlier(rows, folds, keys, order)
+    if block_span == 0:
+        return local
+
+    totals = summarize(rows, *keys, **{name: f"{how}({name})" for name, how in folds.items()})
+    if upper_span := block_span >> BLOCK_BITS:
+        upper = f"upper_{block}"
+        grouped = totals.selectExpr("*", f"shiftright({block}, {BLOCK_BITS}) AS {upper}")
+        earlier = _scan(grouped, folds, by, [block], upper, upper_span + 1)
+    else:
+        earlier = _fold_earlier(totals, folds, by, [block])
+
+    carried = project(earlier, *keys, carried=f"struct({', '.join(folds)})")
+    if not upper_span and not by:
+        # At most one row for each of 2^16 blocks.
+        carried = F.broadcast(carried)
+    combined = {name: _COMBINE[how].format(name, f"carried.{name}") for name, how in folds.items()}
+    return project(local.join(carried, keys), f"* EXCEPT (carried, {', '.join(folds)})", **combined)
+
+
+def _fold_earlier(
+    rows: DataFrame, folds: Mapping[str, str], keys: Sequence[str], order: Sequence[str]
+) -> DataFrame:
+    partition = f"PARTITION BY {', '.join(keys)}" if keys else ""
+    frame = f"ORDER BY {', '.join(order)} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    earlier = {
+        name: f"coalesce({how}({name}) OVER ({partition} {frame}), {_OF_NOTHING[how]})"
+        for name, how in folds.items()
+    }
+    return project(rows, f"* EXCEPT ({', '.join(folds)})", **earlier)
 
 
-def consecutive_runs(rows: DataFrame, key: str, **measures: str) -> DataFrame:
+def consecutive_runs(ordered: Ordered, **measures: str) -> DataFrame:
     """One row per maximal run of consecutive keys: `first_nbr`, `last_nbr`, `run_qtty`, measures."""
+    (key,) = ordered.order
     # Along a run, key and position rise together, so their difference names the run.
     run = f"cast({key} AS decimal(20,0)) - position AS run"
     bounds = {"first_nbr": f"min({key})", "last_nbr": f"max({key})", "run_qtty": "count(*)"}
-    return summarize(number_rows(rows, key, "position"), run, **bounds, **measures).drop("run")
+    return summarize(ordered.numbered("position"), run, **bounds, **measures).drop("run")
 
 
 def missing_runs(rows: DataFrame, key: str, start: int, end: int) -> DataFrame:
@@ -104,9 +137,9 @@ def missing_runs(rows: DataFrame, key: str, start: int, end: int) -> DataFrame:
     They are read off the distances between keys; the range itself is never generated.
     """
     inside = rows.select(key).where(f"{key} >= {start} AND {key} <= {end}")
-    closed = inside.union(rows.sparkSession.sql(f"SELECT cast({end + 1} AS bigint)"))
+    closed = inside.union(rows.sparkSession.sql(f"SELECT bigint({end + 1})"))
     holes = project(
-        with_previous(closed, key),
+        order_by_key(closed, key).with_previous(),
         first_nbr=f"coalesce(previous.{key} + 1, {start})",
         last_nbr=f"{key} - 1",
     )

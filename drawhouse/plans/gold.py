@@ -16,7 +16,7 @@ from drawhouse.operators.frames import evaluate_once, project
 from drawhouse.operators.frequency import Windows, item_frequency
 from drawhouse.operators.gaps import item_gaps
 from drawhouse.operators.lattice import subset_counts
-from drawhouse.operators.ordering import number_rows
+from drawhouse.operators.ordering import order_by_key
 from drawhouse.plans.bronze import tier
 from drawhouse.plans.contests import AMOUNTS, DESCRIPTORS, PLACE
 from drawhouse.sources.scratch import materialize_measured
@@ -106,10 +106,10 @@ def ball_frequency(
 
 def ball_gap(records: DataFrame, dim_ball: DataFrame) -> DataFrame:
     """For each ball: the contests since it last came out, and its longest and mean closed gap."""
-    baskets, seen = materialize_measured(_baskets(records), contest_qtty="count(*)")
-    numbered = number_rows(baskets, "basket", "position")
+    ordered = order_by_key(_baskets(records), "basket")
+    numbered = ordered.numbered("position")
     appearances = numbered.selectExpr("* EXCEPT (items)", "explode(items) AS item")
-    gaps = item_gaps(appearances, project(dim_ball, item="ball_nbr"), seen["contest_qtty"])
+    gaps = item_gaps(appearances, project(dim_ball, item="ball_nbr"), ordered.row_qtty)
     return gaps.withColumnsRenamed(
         {"item": "ball_nbr", "basket": "last_contest_nbr", "day": "last_draw_dt"}
     )

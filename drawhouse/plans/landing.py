@@ -12,9 +12,10 @@ from pyspark.sql.types import StructType
 
 from drawhouse.concurrency import run_together
 from drawhouse.operators.frames import project
-from drawhouse.operators.ordering import consecutive_runs, missing_runs
+from drawhouse.operators.ordering import consecutive_runs, missing_runs, order_by_key
 from drawhouse.plans.catalog import LANDING
 from drawhouse.sources.documents import typed_members
+from drawhouse.sources.draw_folder import write_draw_folder
 from drawhouse.sources.saves import (
     classify_saves,
     current_files,
@@ -106,8 +107,11 @@ class Landing:
                 ],
             )
 
-    def sync(self, saves: DataFrame, load: bool = True) -> Synced:
-        """Take the contests after the highest landed one, up to the first that is not available."""
+    def sync(self, saves: DataFrame, load: bool = True, export_to: str | None = None) -> Synced:
+        """Take the contests after the highest landed one, up to the first that is not available.
+
+        With `export_to` they are first saved as files in that folder.
+        """
         mark = self.high_water_mark()
         newer = materialize(latest_readable(classify_saves(saves).where(f"contest_number > {mark}")))
 
@@ -118,6 +122,8 @@ class Landing:
         last = ends.selectExpr("min(contest_number)").first()[0]
 
         synced = Synced(newer.where(f"contest_number <= {last}"), range(mark + 1, last + 1))
+        if export_to:
+            write_draw_folder(synced.saves, export_to)
         if load and synced.numbers:
             self.create()
             self.table.upsert(landing_rows(synced.saves))
@@ -140,8 +146,7 @@ class Landing:
 
         sales = typed_members(filled.select("contest_number", "payload"), "collected_amount")
         filled_runs = consecutive_runs(
-            materialize(sales),
-            "contest_number",
+            order_by_key(sales, "contest_number"),
             status="'filled'",
             collected_amt="cast(sum(collected_amount) AS decimal(28,2))",
         )

@@ -9,9 +9,13 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from drawhouse.functions.literals import aliased
+from drawhouse.sources.filesystem import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# So little data is not worth a task and a file per core in every table that is written from it.
+_ONE_FILE_BYTES = 4 << 20
+
 
 def scratch_root(spark: SparkSession) -> str:
     """This application's folder in the shared checkpoint directory.
@@ -49,7 +53,9 @@ def stage(rows: DataFrame) -> DataFrame:
     """`materialize` as Parquet: dearer to write, but each reader pays only for its own columns."""
     folder = scratch_folder(rows.sparkSession, "staged")
     rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    staged = rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    is_tiny = Location(rows.sparkSession, folder).is_smaller_than(_ONE_FILE_BYTES)
+    return staged.coalesce(1) if is_tiny else staged
 
 
 @contextmanager

@@ -169,7 +169,7 @@ class KeyedTable(Table):
         """
         version = self.version()
         if version is None or not version.folders:
-            self.replace(rows)
+            self.replace_ranges((), rows)
             return
         with cached(rows):
             ranges = self.ranges_of(rows)
