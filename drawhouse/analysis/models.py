@@ -121,18 +121,18 @@ def ball_prediction(draws: DataFrame, training_percent: int = 80) -> Scored:
     """
     lookbacks = (5, 25)
     numbered, draw_qtty = numbered_draws(draws)
-    trained_on = draw_qtty * training_percent // 100
-    records = materialize(records_before(numbered, lookbacks))
+    first_scored = draw_qtty * training_percent // 100 + 1
 
     # Each term is a departure from chance, so the short history of the first draws biases nothing.
     chance = DRAW_SIZE / BALL_COUNT
     terms = {f"recent_{k}": f"hits_in_{k} - {chance} * least({k}, contest_seq - 1)" for k in lookbacks}
     terms["gap"] = "log1p(contest_seq - 1 - coalesce(last_hit_seq, 0))"
-    model = least_squares(records.where(f"contest_seq <= {trained_on}"), "drawn_flg", terms)
+    training = records_before(numbered, lookbacks, range(1, first_scored))
+    model = least_squares(training, "drawn_flg", terms)
 
     probability = model.prediction() if model.row_qtty else literal(chance)
     scored = project(
-        records.where(f"contest_seq > {trained_on}"),
+        records_before(numbered, lookbacks, range(first_scored, draw_qtty + 1)),
         "contest_nbr",
         "ball_nbr",
         "drawn_flg",

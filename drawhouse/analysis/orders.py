@@ -2,13 +2,19 @@
 
 from pyspark.sql import DataFrame
 
+from drawhouse.functions.literals import listed
 from drawhouse.operators.basket_similarity import similar_baskets
 from drawhouse.operators.frames import project, summarize
 from drawhouse.operators.frequency import Windows, item_frequency
-from drawhouse.operators.gaps import item_gaps
+from drawhouse.operators.gaps import item_gaps, with_segment
 from drawhouse.operators.itemsets import item_columns, itemset_counts
 from drawhouse.operators.ordering import order_by_key
 
+_MAX_PACKED_BRANDS = 64
+
+# Most parts are rare, so segments must be long for their summaries to be fewer than the lines.
+_SEGMENT_ORDERS = 1 << 18
+
 
 def _order_days(orders: DataFrame) -> DataFrame:
     return project(orders, basket="o_orderkey", day="date(o_orderdate)")
@@ -24,10 +30,17 @@ def _brands(part: DataFrame) -> DataFrame:
 
 def brand_baskets(orders: DataFrame, lineitem: DataFrame, part: DataFrame) -> DataFrame:
     """Each order that has brands, with their sorted list. However many lines, it holds each once."""
-    branded = project(part.where("p_brand IS NOT NULL"), "p_brand", item="p_partkey")
-    lines = _part_lines(lineitem).join(branded, "item")
-    baskets = summarize(lines, "basket", items="sort_array(collect_set(p_brand))")
-    return baskets.join(_order_days(orders), "basket")
+    brands = sorted(row.item for row in _brands(part).take(_MAX_PACKED_BRANDS + 1))
+    if 0 < len(brands) <= _MAX_PACKED_BRANDS:
+        # Bits are combined in a plain hash aggregate, several times faster than sets of strings.
+        names = f"array({listed(brands)})"
+        brand = f"shiftleft(1L, int(array_position({names}, p_brand)) - 1)"
+        gathered, items = "bit_or(brand)", f"filter({names}, (name, i) -> bit_get(brands, i) = 1)"
+    else:
+        brand, gathered, items = "p_brand", "collect_set(brand)", "sort_array(brands)"
+    branded = project(part.where("p_brand IS NOT NULL"), item="p_partkey", brand=brand)
+    baskets = summarize(_part_lines(lineitem).join(branded, "item"), "basket", brands=gathered)
+    return project(baskets.join(_order_days(orders), "basket"), "basket", "day", items=items)
 
 
 def brand_frequency(orders: DataFrame, lineitem: DataFrame, part: DataFrame) -> DataFrame:
@@ -47,7 +60,8 @@ def brand_combinations(
 def part_gaps(orders: DataFrame, lineitem: DataFrame, part: DataFrame) -> DataFrame:
     """For each part: how many orders pass between those that hold it."""
     ordered = order_by_key(_order_days(orders), "basket")
-    appearances = _part_lines(lineitem).join(ordered.numbered("position"), "basket")
+    baskets = with_segment(ordered.numbered("position"), _SEGMENT_ORDERS)
+    appearances = _part_lines(lineitem).distinct().join(baskets, "basket")
     gaps = item_gaps(appearances, project(part, item="p_partkey"), ordered.row_qtty)
     return gaps.withColumnsRenamed(
         {"item": "p_partkey", "basket": "last_orderkey", "day": "last_order_dt"}

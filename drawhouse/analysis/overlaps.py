@@ -97,7 +97,7 @@ def clusters(draws: DataFrame, min_shared: int = DRAW_SIZE - 1) -> DataFrame:
     """
     draws = materialize(draws.select("contest_nbr", "ball_set"))
     sets = summarize(draws, "ball_set", first_nbr="min(contest_nbr)", contest_qtty="count(*)")
-    subsets = near_subsets(spread(sets, "ball_set"), "ball_set", DRAW_SIZE - min_shared)
+    subsets = near_subsets(spread(sets), "ball_set", DRAW_SIZE - min_shared)
     edges = project(
         subsets.where(f"bit_count(subset) = {min_shared}"),
         a="min(ball_set) OVER (PARTITION BY subset)",

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from drawhouse.analysis.sales import with_previous_contest
 from drawhouse.functions.literals import listed
 from drawhouse.functions.numbers import money_total
 from drawhouse.game import PRIZE_TIERS, hit_probability
@@ -134,3 +135,26 @@ def prize_quantiles(documents: DataFrame) -> DataFrame:
     return project(
         sketched, "* EXCEPT (cents, max_prize_amt)", **estimates, max_prize_amt="max_prize_amt"
     )
+
+
+def estimate_accuracy(documents: DataFrame) -> DataFrame:
+    """Per year: the top prizes that were won beside what the contest before had announced.
+
+    `documents` is read twice, so it should be cheap to read.
+    """
+    won = project(
+        documents.where("draw_date IS NOT NULL AND total_prize_tier_one_amount > 0"),
+        "contest_number",
+        year_nbr="year(draw_date)",
+        paid="total_prize_tier_one_amount",
+    )
+    compared = with_previous_contest(won, documents, announced="next_estimated_prize")
+    return summarize(
+        compared.where("announced > 0"),
+        "year_nbr",
+        contest_qtty="count(*)",
+        overstated_qtty="count_if(announced > paid)",
+        announced_amt=money_total("sum(announced)"),
+        paid_amt=money_total("sum(paid)"),
+        absolute_error_amt=money_total("sum(abs(announced - paid))"),
+    )

@@ -73,6 +73,11 @@ def ball_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return sequences.ball_history(read_complete_draws(spark, data_dir))
 
 
+def ball_gap_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long the balls stay away, beside what independence gives, to judge a long current gap."""
+    return sequences.gap_distribution(read_complete_draws(spark, data_dir))
+
+
 def top_quintets_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each year's ten most drawn five-ball combinations, and how they fared the year after."""
     return combinations.top_quintets_per_year(read_complete_draws(spark, data_dir, "draw_date"))
@@ -151,6 +156,12 @@ def rollover_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return prizes.rollover_streaks(read_documents(spark, data_dir, "is_accumulated", *amounts))
 
 
+def prize_estimate_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How close the announced top prizes came to those that were paid, per year."""
+    members = ("draw_date", "next_estimated_prize", "total_prize_tier_one_amount")
+    return prizes.estimate_accuracy(materialize(read_documents(spark, data_dir, *members)))
+
+
 def approx_prize_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates of the typical and extreme prizes per year and tier."""
     return prizes.prize_quantiles(read_documents(spark, data_dir, "draw_date", "tiers"))

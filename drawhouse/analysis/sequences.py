@@ -8,13 +8,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from drawhouse.analysis.fairness import against_chance
-from drawhouse.functions.ball_sets import EVERY_BALL, holds
+from drawhouse.functions.ball_sets import EVERY_BALL, balls_of, holds
+from drawhouse.functions.literals import literal
 from drawhouse.functions.tails import bonferroni, two_sided_normal_tail
-from drawhouse.game import BALL_COUNT, OVERLAPS, hit_probability
+from drawhouse.game import BALL_COUNT, DRAW_SIZE, OVERLAPS, hit_probability
 from drawhouse.operators.frames import project, spread, summarize
-from drawhouse.operators.gaps import gap_summary
+from drawhouse.operators.gaps import dense_appearances, gap_summary
 from drawhouse.operators.ordering import order_by_key
-from drawhouse.sources.scratch import materialize
 
 RECENT_DRAWS = 25
 
@@ -49,9 +49,8 @@ def streak_tests(draws: DataFrame) -> DataFrame:
     The streaks of hits are the gaps between a ball's misses, and those before and after them all.
     """
     numbered, n = numbered_draws(draws)
-    misses = project(
-        _per_ball(numbered).where("NOT drawn_flg"), item="ball_nbr", position="contest_seq"
-    )
+    positions = numbered.withColumnRenamed("contest_seq", "position")
+    misses = dense_appearances(positions, balls_of("~ball_set"))
     balls = draws.sparkSession.sql(f"SELECT explode({EVERY_BALL}) AS item")
     opening, closing = "(first_position - 1)", f"({n} - last_position)"
     streaks = f"2 * break_qtty + 1 + least({opening}, 1) + least({closing}, 1)"
@@ -74,39 +73,42 @@ def streak_tests(draws: DataFrame) -> DataFrame:
     return project(tested, "*", adjusted_p_value=bonferroni("p_value", BALL_COUNT))
 
 
-def records_before(numbered: DataFrame, lookbacks: Sequence[int]) -> DataFrame:
-    """Per draw and ball: `drawn_flg`, and what was known before that draw.
+def records_before(numbered: DataFrame, lookbacks: Sequence[int], positions: range) -> DataFrame:
+    """Per draw at the `positions` and ball: `drawn_flg`, and what was known before that draw.
 
     That is `earlier_hits`, the `last_hit_seq`, and `hits_in_<k>` for the k draws before it. Each
     segment works on its own, given a copy of the draws just before it and 25 carried totals. Only
     whole draws are shuffled; they become 25 rows each afterwards.
     """
-    reach = max(lookbacks)
-    if reach > SEGMENT_DRAWS:
-        raise ValueError(f"cannot look back more than {SEGMENT_DRAWS} draws")
-    own = materialize(project(numbered, "*", own_segment=f"(contest_seq - 1) DIV {SEGMENT_DRAWS}"))
-    reached = f"sequence(own_segment, (contest_seq - 1 + {reach}) DIV {SEGMENT_DRAWS})"
-    copies = own.selectExpr("*", f"explode({reached}) AS segment")
-    balls = _per_ball(spread(copies, "segment").join(_carried_totals(own), "segment"))
-
-    def before(start: int | str) -> str:
-        frame = f"ROWS BETWEEN {start} PRECEDING AND 1 PRECEDING"
-        return f"OVER (PARTITION BY segment, ball_nbr ORDER BY contest_seq {frame})"
-
-    records = project(
-        project(balls, "* EXCEPT (carried)", carried="carried[ball_nbr - 1]"),
-        "contest_nbr",
-        "ball_nbr",
-        "contest_seq",
-        "drawn_flg",
-        is_copy="segment != own_segment",
-        earlier_hits="coalesce(carried.hits, 0) "
-        f"+ count_if(drawn_flg AND segment = own_segment) {before('UNBOUNDED')}",
-        last_hit_seq="greatest(carried.last_seq, "
-        f"max(if(drawn_flg, contest_seq, NULL)) {before('UNBOUNDED')})",
-        **{f"hits_in_{k}": f"count_if(drawn_flg) {before(k)}" for k in lookbacks},
+    reach = max(lookbacks, default=0)
+    own = project(numbered, "*", own_segment=f"contest_seq DIV {SEGMENT_DRAWS}")
+    reached = f"sequence(own_segment, (contest_seq + {reach}) DIV {SEGMENT_DRAWS})"
+    copies = own.selectExpr("*", f"explode({reached}) AS segment").where(
+        f"segment >= {positions.start // SEGMENT_DRAWS} AND contest_seq < {positions.stop}"
+    )
+    carried = _carried_totals(own).hint("shuffle_hash")
+    balls = _per_ball(spread(copies, "segment").join(carried, "segment"))
+
+    in_order = "PARTITION BY ball_nbr, segment ORDER BY contest_seq"
+    before = f"OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    running = project(
+        project(
+            balls,
+            "* EXCEPT (carried)",
+            is_copy="segment != own_segment",
+            carried_hits="coalesce(carried[ball_nbr - 1].hits, 0)",
+            carried_seq="carried[ball_nbr - 1].last_seq",
+        ),
+        "*",
+        seen_hits=f"count_if(drawn_flg) {before}",
+        earlier_hits=f"carried_hits + count_if(drawn_flg AND NOT is_copy) {before}",
+        last_hit_seq=f"greatest(carried_seq, max(if(drawn_flg, contest_seq, NULL)) {before})",
+    )
+    recent = {f"hits_in_{k}": f"seen_hits - lag(seen_hits, {k}, 0) OVER ({in_order})" for k in lookbacks}
+    records = project(running, "*", **recent).where(f"NOT is_copy AND contest_seq >= {positions.start}")
+    return records.select(
+        "contest_nbr", "ball_nbr", "contest_seq", "drawn_flg", "earlier_hits", "last_hit_seq", *recent
     )
-    return records.where("NOT is_copy").drop("is_copy")
 
 
 def _carried_totals(draws: DataFrame) -> DataFrame:
@@ -136,9 +138,9 @@ def _carried_totals(draws: DataFrame) -> DataFrame:
 
 def ball_history(draws: DataFrame) -> DataFrame:
     """Each ball's frequency and gap as they stood after every draw."""
-    numbered, _ = numbered_draws(draws)
+    numbered, draw_qtty = numbered_draws(draws)
     return project(
-        records_before(numbered, [RECENT_DRAWS - 1]),
+        records_before(numbered, [RECENT_DRAWS - 1], range(1, draw_qtty + 1)),
         "contest_nbr",
         "ball_nbr",
         "contest_seq",
@@ -147,3 +149,26 @@ def ball_history(draws: DataFrame) -> DataFrame:
         **{f"last_{RECENT_DRAWS}_hit_qtty": f"int(hits_in_{RECENT_DRAWS - 1} + int(drawn_flg))"},
         current_gap_qtty="if(drawn_flg, 0, contest_seq - last_hit_seq)",
     )
+
+
+def gap_distribution(draws: DataFrame) -> DataFrame:
+    """The closed gaps of all balls by length, up to the longest, beside what independence gives."""
+    numbered, draw_qtty = numbered_draws(draws)
+    records = records_before(numbered, [], range(1, draw_qtty + 1))
+    observed = summarize(
+        records.where("drawn_flg AND last_hit_seq IS NOT NULL"),
+        "contest_seq - last_hit_seq - 1 AS length",
+        gaps="count(*)",
+    )
+    # Lengths that all differ add up fast, so there are fewer than sqrt(50 * draws) rows to order.
+    shorter = project(observed, "*", shorter="lag(length, 1, -1) OVER (ORDER BY length)")
+    lengths = shorter.selectExpr("*", "explode(sequence(shorter + 1, length)) AS gap_length_qtty")
+    # A gap is a hit, that many misses and a hit, starting at any draw that leaves room for them.
+    hit = literal(DRAW_SIZE / BALL_COUNT)
+    starts = f"{BALL_COUNT} * ({draw_qtty} - gap_length_qtty - 1)"
+    return project(
+        lengths,
+        "gap_length_qtty",
+        gap_qtty="if(gap_length_qtty = length, gaps, 0)",
+        expected_qtty=f"{starts} * pow({hit}, 2) * pow(1 - {hit}, gap_length_qtty)",
+    )

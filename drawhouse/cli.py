@@ -181,11 +181,10 @@ def _rebuild(spark: SparkSession, args: Arguments) -> CheckResult:
     return rebuild(warehouse, _saves(spark, args), _dictionaries(spark, args))
 
 
-@_command("refresh", "--warehouse", "--data", "--saves", "--json", "--last-year")
+@_command("refresh", "--warehouse", "--data", "--last-year")
 def _refresh(spark: SparkSession, args: Arguments) -> None:
-    """Load saves, and merge just their contests into the incremental cube and quintet marts."""
-    warehouse = Warehouse(spark, args.warehouse)
-    changes = refresh(warehouse, _saves(spark, args), _dictionaries(spark, args))
+    """Merge what has landed since the last refresh into the incremental cube and quintet marts."""
+    changes = refresh(Warehouse(spark, args.warehouse), _dictionaries(spark, args))
     changes.groupBy("change_cd").count().show()
 
 

@@ -9,44 +9,59 @@ import unicodedata
 from collections.abc import Iterable
 from functools import cache
 from itertools import chain
+from string import ascii_lowercase
 
 from drawhouse.functions.literals import literal
 
 # The Latin, Greek and Cyrillic blocks that hold precomposed accented letters.
 _ALPHABETS = (range(0x00C0, 0x0530), range(0x1E00, 0x2000))
 
+# All that Portuguese text needs: Latin-1 without the sharp s, and the combining accents.
+_EVERYDAY = (range(0x0000, 0x00DF), range(0x00E0, 0x0100), range(0x0300, 0x0330))
+
 # Beyond the first two planes nothing decomposes to ASCII.
 _NON_ASCII = range(0x80, 0x20000)
 
 
-def _decomposable(code_points: Iterable[int]) -> Iterable[str]:
-    return filter(unicodedata.decomposition, map(chr, code_points))
+def _characters(*blocks: range) -> Iterable[str]:
+    return map(chr, chain(*blocks))
 
 
-@cache
-def _accent_table() -> tuple[str, str]:
-    bases = {
-        letter: base
-        for letter in _decomposable(chain(*_ALPHABETS))
-        if letter == letter.upper() != (base := unicodedata.normalize("NFD", letter)[0])
-    }
-    return "".join(bases), "".join(bases.values())
+def _plain_capital(character: str) -> str:
+    decomposed = unicodedata.normalize("NFD", character.upper())
+    return "".join(part for part in decomposed if not unicodedata.category(part).startswith("M"))
+
+
+def _translation(characters: Iterable[str]) -> str:
+    """The two arguments of `translate`, which deletes the characters that lack a counterpart."""
+    changed = [character for character in characters if _plain_capital(character) != character]
+    changed.sort(key=lambda character: not _plain_capital(character))
+    return f"{literal(''.join(changed))}, {literal(''.join(map(_plain_capital, changed)))}"
+
+
+_EVERYDAY_TO_PLAIN = _translation(_characters(*_EVERYDAY))
+_CAPITALS_TO_PLAIN = _translation(c for c in _characters(*_ALPHABETS) if c == c.upper())
+_UNUSUAL = "[^" + "".join(rf"\u{block[0]:04x}-\u{block[-1]:04x}" for block in _EVERYDAY) + "]"
 
 
 @cache
 def _ascii_table() -> str:
     folded = {
         character: unicodedata.normalize("NFKD", character).encode("ascii", "ignore").decode()
-        for character in _decomposable(_NON_ASCII)
+        for character in filter(unicodedata.decomposition, _characters(_NON_ASCII))
     }
     return json.dumps({key: value for key, value in folded.items() if value}, ensure_ascii=False)
 
 
 def normalize_text(text: str) -> str:
-    """Trim spaces, upper-case and remove accents, composed or combining. Tabs stay."""
-    accented, plain = _accent_table()
-    unaccented = f"translate(upper(trim({text})), {literal(accented)}, {literal(plain)})"
-    return rf"regexp_replace({unaccented}, r'\p{{M}}', '')"
+    """Trim spaces, upper-case and remove accents, composed or combining. Tabs stay.
+
+    Everyday text takes a single pass; only other text pays for the full Unicode case mapping.
+    """
+    everyday = f"translate(trim({text}), {_EVERYDAY_TO_PLAIN})"
+    capitals = f"translate(upper(trim({text})), {_CAPITALS_TO_PLAIN})"
+    general = rf"regexp_replace({capitals}, r'\p{{M}}', '')"
+    return f"if({text} RLIKE r'{_UNUSUAL}', {general}, {everyday})"
 
 
 def ascii_fold(text: str) -> str:
@@ -59,4 +74,5 @@ def ascii_fold(text: str) -> str:
     pieces = rf"regexp_extract_all({text}, r'\p{{ASCII}}+|\P{{ASCII}}', 0)"
     folded = f"transform({pieces}, p -> if(ascii(p) < 128, p, try_element_at({table}, p)))"
     padding = r"^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+\z"
-    return f"upper(regexp_replace(array_join({folded}, ''), r'{padding}', ''))"
+    stripped = f"regexp_replace(array_join({folded}, ''), r'{padding}', '')"
+    return f"translate({stripped}, {_translation(ascii_lowercase)})"

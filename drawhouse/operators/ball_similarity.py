@@ -27,7 +27,7 @@ def similar_pairs(draws: DataFrame, min_shared: int) -> DataFrame:
     """
     members = materialize(project(draws, "member", key="ball_set"))
     sizes = key_sizes(members)
-    subsets = near_subsets(spread(sizes, "key"), "key", DRAW_SIZE - min_shared)
+    subsets = near_subsets(spread(sizes), "key", DRAW_SIZE - min_shared)
     signatures = subsets.where(f"bit_count(subset) = {min_shared}")
     left, right = (
         signatures.selectExpr("subset", *(f"{name} AS {name}_{side}" for name in sizes.columns))
@@ -75,7 +75,7 @@ def neighbour_counts(draws: DataFrame, min_shared: int) -> DataFrame:
         "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
     )
     contained = project(
-        near_subsets(spread(distinct, "ball_set"), "ball_set", DRAW_SIZE - min_shared),
+        near_subsets(spread(distinct), "ball_set", DRAW_SIZE - min_shared),
         "*",
         others=f"sum(copy_qtty) {holders} - copy_qtty",
         best=f"if(first = min(first) {holders}, nth_value(first, 2) {holders}, min(first) {holders})",

@@ -13,7 +13,7 @@ from drawhouse.operators.frames import project, summarize
 from drawhouse.operators.itemsets import combinations, item_columns
 from drawhouse.operators.latest import top_per_key
 from drawhouse.operators.pairs import key_sizes, linked_pairs
-from drawhouse.sources.scratch import materialize, materialize_measured
+from drawhouse.sources.scratch import join_side, materialize
 
 # A basket is small while it has at most this many subsets of t items.
 MAX_SUBSETS = 4096
@@ -31,10 +31,8 @@ def similar_baskets(lines: DataFrame, min_shared: int) -> DataFrame:
         small_size += 1
 
     sizes = summarize(lines, "basket", line_qtty="count(*)")
-    large, found = materialize_measured(
-        sizes.where(f"line_qtty > {small_size}").select("basket"), basket_qtty="count(*)"
-    )
-    if not found["basket_qtty"]:
+    large = join_side(sizes.where(f"line_qtty > {small_size}").select("basket"))
+    if large.isEmpty():
         return _small_pairs(lines, min_shared)
     small_pairs = _small_pairs(lines.join(large, "basket", "anti"), min_shared)
     return small_pairs.unionByName(_large_pairs(lines, large, min_shared))
@@ -43,24 +41,22 @@ def similar_baskets(lines: DataFrame, min_shared: int) -> DataFrame:
 def _small_pairs(lines: DataFrame, min_shared: int) -> DataFrame:
     gathered = summarize(lines, "basket", items="sort_array(collect_set(item))")
     baskets = materialize(gathered.where(f"size(items) >= {min_shared}"))
-    columns = item_columns(min_shared)
+    subset = ", ".join(item_columns(min_shared))
     signatures = project(
         combinations(baskets, min_shared),
-        key=f"struct({', '.join(columns)})",
-        member="struct(basket AS id, items)",
+        key=f"xxhash64({subset})",
+        member=f"struct(basket AS id, items, array({subset}) AS subset)",
     )
-    shared = materialize(key_sizes(signatures).where("member_qtty > 1").drop("member_qtty"))
-    links = project(shared, key_a="key", tiles_a="tiles", key_b="key", tiles_b="tiles")
-    pairs = project(
-        linked_pairs(links, materialize(signatures.join(shared, "key"))),
-        "key_a",
-        basket_a="a.id",
-        basket_b="b.id",
-        shared="array_intersect(a.items, b.items)",
+    repeated = join_side(key_sizes(signatures).where("member_qtty > 1").drop("member_qtty"))
+    links = project(repeated, key_a="key", tiles_a="tiles", key_b="key", tiles_b="tiles")
+    pairs = linked_pairs(links, materialize(signatures.join(repeated, "key")))
+    # Baskets with more items in common meet under several subsets, and only the first counts.
+    # Comparing the subsets themselves also rejects those that merely share a hash.
+    return (
+        project(pairs, "*", shared="array_intersect(a.items, b.items)")
+        .where(f"a.subset = b.subset AND a.subset = slice(shared, 1, {min_shared})")
+        .selectExpr("a.id AS basket_a", "b.id AS basket_b", "shared")
     )
-    # Baskets with more items in common meet under several subsets; only the first counts.
-    subset = f"array({', '.join(f'key_a.{column}' for column in columns)})"
-    return pairs.where(f"slice(shared, 1, {min_shared}) = {subset}").drop("key_a")
 
 
 def _large_pairs(lines: DataFrame, large: DataFrame, min_shared: int) -> DataFrame:
@@ -75,7 +71,7 @@ def _large_pairs(lines: DataFrame, large: DataFrame, min_shared: int) -> DataFra
     commonest = top_per_key(
         own.join(frequency, "item"), ["basket"], ["basket_qtty DESC", "item"], min_shared - 1
     )
-    commonest = materialize(commonest.select("basket", "item"))
+    commonest = join_side(commonest.select("basket", "item"))
 
     partner_lines = lines.toDF("partner", "item")
     large_partners = project(large, partner="basket", partner_is_large="true")

@@ -7,8 +7,8 @@ from drawhouse.operators.frames import project, summarize
 from drawhouse.operators.kernels import label_components
 from drawhouse.sources.scratch import materialize, materialize_measured
 
-# Contraction goes on until no more than this many edges, 8 MB, are left for one task to finish.
-FINISH_EDGES = 500_000
+# Contraction goes on until no more than this many edges, 16 MB, are left for one task to finish.
+FINISH_EDGES = 2_000_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -34,7 +34,7 @@ def evaluate_once(rows: DataFrame, /, **columns: str) -> DataFrame:
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Partition by keys ahead of a step whose cost is far above the size of its input.
+    """Partition, by keys or evenly, ahead of a step whose cost is far above the size of its input.
 
     Adaptive execution sizes tasks by their input bytes and would leave such a step to one task.
     """

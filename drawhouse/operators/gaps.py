@@ -10,36 +10,44 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from drawhouse.functions.numbers import ratio_half_up
-from drawhouse.operators.frames import project, summarize
+from drawhouse.operators.frames import project, spread, summarize
 
-SEGMENT_BITS = 16
+SEGMENT_BASKETS = 1 << 14
+
+
+def with_segment(baskets: DataFrame, segment_baskets: int) -> DataFrame:
+    """Add the `segment` that a basket's `position` lies in."""
+    return project(baskets, "*", segment=f"position DIV {segment_baskets}")
+
+
+def dense_appearances(baskets: DataFrame, items: str) -> DataFrame:
+    """One row per basket and distinct `item` of the array `items`, ready for `gap_summary`.
+
+    Whole baskets are shuffled to their segments, and only then become a row per item.
+    """
+    segmented = spread(with_segment(baskets, SEGMENT_BASKETS), "segment")
+    return segmented.selectExpr("*", f"explode(array_distinct({items})) AS item")
 
 
 def gap_summary(appearances: DataFrame, labels: Sequence[str] = ()) -> DataFrame:
-    """One row per `item` that appears; rows that repeat an item and `position` count once.
+    """One row per item, from one row per `item` and `position`, which also has its `segment`.
 
     It has `first_position`, `last_position`, `appearance_qtty`, the `max_gap` between two
     appearances (null if there is one), `break_qtty` (the gaps above 0), and the `labels` of the
     last appearance.
     """
-    segments = summarize(
-        appearances,
+    previous = "lag(position) OVER (PARTITION BY item, segment ORDER BY position)"
+    outlines = summarize(
+        project(appearances, "*", gap=f"position - {previous} - 1"),
         "item",
-        f"shiftright(position, {SEGMENT_BITS}) AS segment",
-        positions="sort_array(collect_set(position))",
+        "segment",
+        first_position="min(position)",
+        last_position="max(position)",
+        appearance_qtty="count(*)",
+        max_gap="max(gap)",
+        break_qtty="count_if(gap > 0)",
         **{label: f"max_by({label}, position)" for label in labels},
     )
-    inner_gaps = "transform(slice(positions, 2, size(positions)), (p, i) -> p - positions[i] - 1)"
-    outlines = project(
-        project(segments, "*", gaps=inner_gaps),
-        "item",
-        *labels,
-        first_position="element_at(positions, 1)",
-        last_position="element_at(positions, -1)",
-        appearance_qtty="size(positions)",
-        max_gap="array_max(gaps)",
-        break_qtty="size(array_remove(gaps, 0L))",
-    )
     before = "lag(last_position) OVER (PARTITION BY item ORDER BY first_position)"
     return summarize(
         project(outlines, "*", edge_gap=f"first_position - {before} - 1"),
@@ -56,8 +64,8 @@ def gap_summary(appearances: DataFrame, labels: Sequence[str] = ()) -> DataFrame
 def item_gaps(appearances: DataFrame, universe: DataFrame, basket_count: int) -> DataFrame:
     """One row per `item` of `universe`: its last `basket` and `day`, and its three gap measures.
 
-    `appearances` has `item`, `basket`, `day` and the basket's `position` among all `basket_count`
-    baskets. The current gap is still open and counts in neither the longest nor the mean gap.
+    `appearances` is as for `gap_summary`, with the labels `basket` and `day`; positions run from 1
+    to `basket_count`. The open, current gap counts in neither the longest nor the mean gap.
     """
     # The closed gaps fill whatever the appearances leave free between the first and the last.
     closed_total = "(last_position - first_position + 1 - appearance_qtty)"

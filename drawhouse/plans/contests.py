@@ -30,6 +30,11 @@ IS_SPECIAL_DRAW = """(special_contest_indicator = 2
 # The balls that count, in draw order: real balls among the first 15 listed. Repeats stay.
 VALID_BALLS = f"filter(slice(balls, 1, {DRAW_SIZE}), ball -> {is_ball('ball')})"
 
+_CLEAN_LISTS = {
+    "balls": VALID_BALLS,
+    "tiers": f"transform({KEPT_TIERS}, t -> (t.prize_tier_number, t.winner_count, t.prize_amount))",
+}
+
 # The money measures, and the member that each one copies.
 AMOUNTS = {
     "collected_amt": "collected_amount",
@@ -123,7 +128,6 @@ def described_contests(
 
 def contest_records(documents: DataFrame, venue_aliases: DataFrame, first_day: Column) -> DataFrame:
     """One nested row per contest with all that the star schema holds about it."""
-    prize = "struct(kept.prize_tier_number, kept.winner_count, kept.prize_amount)"
     return project(
         described_contests(documents, venue_aliases, first_day),
         "contest_nbr",
@@ -132,15 +136,16 @@ def contest_records(documents: DataFrame, venue_aliases: DataFrame, first_day: C
         *PLACE,
         *DESCRIPTORS,
         **AMOUNTS,
-        balls=VALID_BALLS,
-        tiers=f"transform({KEPT_TIERS}, kept -> {prize})",
+        **_CLEAN_LISTS,
         winning_places=WINNING_PLACES,
     )
 
 
-def read_contest_balls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The part of `contest_records` that the three ball marts need, parsed from four members."""
-    documents = read_documents(spark, data_dir, *DATE_AND_PLACE, "balls")
+def read_contest_lists(spark: SparkSession, data_dir: str, *lists: str) -> DataFrame:
+    """Of `contest_records`, just number, day and the lists 'balls' or 'tiers', for a cheaper parse."""
     return project(
-        contests_of(documents), contest_nbr="contest_number", draw_dt="draw_date", balls=VALID_BALLS
+        contests_of(read_documents(spark, data_dir, *DATE_AND_PLACE, *lists)),
+        contest_nbr="contest_number",
+        draw_dt="draw_date",
+        **{name: _CLEAN_LISTS[name] for name in lists},
     )

@@ -14,7 +14,7 @@ from drawhouse.operators.ball_similarity import similar_pairs
 from drawhouse.operators.calendar import weekday_name, with_holidays
 from drawhouse.operators.frames import evaluate_once, project
 from drawhouse.operators.frequency import Windows, item_frequency
-from drawhouse.operators.gaps import item_gaps
+from drawhouse.operators.gaps import dense_appearances, item_gaps
 from drawhouse.operators.lattice import subset_counts
 from drawhouse.operators.ordering import order_by_key
 from drawhouse.plans.bronze import tier
@@ -33,6 +33,8 @@ def location_list(places: str) -> str:
     return f"transform({places}, won -> struct(won.city_nm, won.state_cd, won.winner_qtty))"
 
 
+IN_CUBE = "size(balls) > 0 AND size(tiers) > 0"
+BALL_ARRAYS = {"balls_draw_order": "balls", "balls_sorted": "sort_array(balls)"}
 _WINNING_PLACES = {
     f"tier_{TOP_TIER}_winning_municipality_qtty": "bigint(size(winning_places))",
     f"tier_{TOP_TIER}_winning_locations": location_list("winning_places"),
@@ -47,7 +49,7 @@ def cube_contest(records: DataFrame, holidays: DataFrame) -> DataFrame:
         pivot[f"tier_{hits}_prize_amt"] = f"{tier(hits)}.prize_amount"
     known_winners = "array_compact(tiers.winner_count)"
     return project(
-        with_holidays(records.where("size(balls) > 0 AND size(tiers) > 0"), "draw_dt", holidays),
+        with_holidays(records.where(IN_CUBE), "draw_dt", holidays),
         "contest_nbr",
         "draw_dt",
         draw_day_of_week_nm=weekday_name("draw_dt"),
@@ -56,8 +58,7 @@ def cube_contest(records: DataFrame, holidays: DataFrame) -> DataFrame:
         draw_holiday_flg="holiday_flg",
         draw_holiday_nm="holiday_nm",
         **{name: name for name in ("next_draw_dt", *PLACE, *DESCRIPTORS)},
-        balls_draw_order="balls",
-        balls_sorted="sort_array(balls)",
+        **BALL_ARRAYS,
         **pivot,
         winner_total_qtty=f"aggregate({known_winners}, bigint(NULL), (sum, n) -> nvl(sum, 0) + n)",
         **_WINNING_PLACES,
@@ -107,8 +108,7 @@ def ball_frequency(
 def ball_gap(records: DataFrame, dim_ball: DataFrame) -> DataFrame:
     """For each ball: the contests since it last came out, and its longest and mean closed gap."""
     ordered = order_by_key(_baskets(records), "basket")
-    numbered = ordered.numbered("position")
-    appearances = numbered.selectExpr("* EXCEPT (items)", "explode(items) AS item")
+    appearances = dense_appearances(ordered.numbered("position"), "items")
     gaps = item_gaps(appearances, project(dim_ball, item="ball_nbr"), ordered.row_qtty)
     return gaps.withColumnsRenamed(
         {"item": "ball_nbr", "basket": "last_contest_nbr", "day": "last_draw_dt"}

@@ -10,7 +10,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from drawhouse.concurrency import run_together
 from drawhouse.operators.frames import project
 from drawhouse.operators.ordering import consecutive_runs, missing_runs, order_by_key
 from drawhouse.plans.catalog import LANDING
@@ -25,7 +24,7 @@ from drawhouse.sources.saves import (
     with_payload,
 )
 from drawhouse.sources.scratch import cached, materialize
-from drawhouse.sources.store import KeyedTable, Table
+from drawhouse.sources.store import KeyedTable, Table, Version
 
 log = logging.getLogger(__name__)
 
@@ -95,17 +94,29 @@ class Landing:
             return 0
         return self.table.read().selectExpr("coalesce(max(contest_number), 0)").first()[0]
 
-    def load(self, saves: DataFrame) -> None:
-        """Merge in the download folder: insert new contests, replace known ones, keep the rest."""
+    def load(self, saves: DataFrame, keep_others: bool = True) -> None:
+        """Merge in the download folder: insert new contests and replace known ones.
+
+        Without `keep_others`, the table holds nothing but the folder's contests afterwards.
+        """
         self.create()
         with cached(current_files(saves)) as files:
-            run_together(
-                self.spark,
-                [
-                    lambda: self.rejected.replace(unreadable(files)),
-                    lambda: self.table.upsert(landing_rows(winning_files(files))),
-                ],
-            )
+            self.rejected.replace(unreadable(files))
+            documents = landing_rows(winning_files(files))
+            if keep_others:
+                self.table.upsert(documents)
+            else:
+                self.table.replace(documents, LANDING.documented(documents.schema))
+
+    def changed_documents(self, old: Version, new: Version) -> DataFrame:
+        """`contest_number` and the new `payload` of what differs between two versions of the table.
+
+        Only the rewritten key ranges are read. A contest that is gone gets an empty document.
+        """
+        before, after = self.table.changes(old, new)
+        paired = after.join(project(before, "contest_number", known="md5(payload)"), "contest_number", "full")
+        changed = paired.where("md5(payload) IS DISTINCT FROM known")
+        return project(changed, "contest_number", payload="coalesce(payload, '{}')")
 
     def sync(self, saves: DataFrame, load: bool = True, export_to: str | None = None) -> Synced:
         """Take the contests after the highest landed one, up to the first that is not available.

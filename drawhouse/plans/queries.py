@@ -242,18 +242,18 @@ def similar_contests(spark: SparkSession, data_dir: str) -> DataFrame:
 def ball_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ball's share of the drawn balls over recent contests, recent years and all time."""
     balls = silver.dim_ball(read_table(spark, data_dir, "ball_names"))
-    return gold.ball_frequency(contests.read_contest_balls(spark, data_dir), balls)
+    return gold.ball_frequency(contests.read_contest_lists(spark, data_dir, "balls"), balls)
 
 
 def ball_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many contests each ball has been absent for, beside its longest and mean gap."""
     balls = silver.dim_ball(read_table(spark, data_dir, "ball_names"))
-    return gold.ball_gap(contests.read_contest_balls(spark, data_dir), balls)
+    return gold.ball_gap(contests.read_contest_lists(spark, data_dir, "balls"), balls)
 
 
 def ball_quintets(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many contests drew each of the 53,130 five-ball combinations."""
-    return gold.ball_quintets(contests.read_contest_balls(spark, data_dir))
+    return gold.ball_quintets(contests.read_contest_lists(spark, data_dir, "balls"))
 
 
 def winning_locations_json(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -275,9 +275,9 @@ def winning_locations_json(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_quintets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Update stored quintet counts from the download folder, and show them before and after."""
     quintets = StoredQuintets(spark, scratch_folder(spark, "marts"))
-    quintets.apply(read_landed(spark, data_dir))
+    quintets.build(read_landed(spark, data_dir))
     before = project(quintets.mart.read(), *gold.QUINTET_COLUMNS, before_qtty="together_qtty")
-    quintets.apply(loaded_documents(read_saves(spark, data_dir)))
+    quintets.merge(loaded_documents(read_saves(spark, data_dir)))
     return before.join(quintets.mart.read(), gold.QUINTET_COLUMNS)
 
 

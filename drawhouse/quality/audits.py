@@ -1,6 +1,6 @@
 """Audits of the landed documents themselves: what is in them, and what typing them would hide."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -8,10 +8,11 @@ from drawhouse.functions import convert
 from drawhouse.functions.literals import listed, literal, struct_of
 from drawhouse.functions.text import normalize_text
 from drawhouse.game import TOP_TIER
+from drawhouse.operators.diff import diff_rows
 from drawhouse.operators.frames import evaluate_once, overall, project, summarize
 from drawhouse.plans.bronze import tier
 from drawhouse.plans.dictionaries import canonical_venues
-from drawhouse.sources.documents import LISTS, SCALARS, Scalar, sent_members
+from drawhouse.sources.documents import LISTS, MEMBERS, SCALARS, Scalar, sent_members, typed_members
 
 _JSON_KINDS = ("null", "text", "number", "boolean", "nested")
 
@@ -82,6 +83,12 @@ def conversion_errors(landed: DataFrame) -> DataFrame:
     return sent.selectExpr("contest_number", f"inline({findings})")
 
 
+def _broken_rules(documents: DataFrame, broken: Mapping[str, str]) -> DataFrame:
+    codes = ", ".join(f"if({test}, {literal(code)}, NULL)" for code, test in broken.items())
+    rule = f"explode(array_compact(array({codes})))"
+    return project(documents, "contest_number", rule_cd=rule, draw_dt="draw_date")
+
+
 def redundant_members(documents: DataFrame) -> DataFrame:
     """The contests in which a member that the warehouse drops or trusts contradicts another."""
     # Tiers are also numbered from 1, for 15 hits, downwards.
@@ -91,10 +98,7 @@ def redundant_members(documents: DataFrame) -> DataFrame:
         "tier_ordinal": f"NOT forall(tiers, listed -> {ordinal_fits})",
         "rollover_flag": f"is_accumulated != ({tier(TOP_TIER)}.winner_count = 0)",
     }
-    codes = ", ".join(f"if({test}, {literal(code)}, NULL)" for code, test in broken.items())
-    return documents.selectExpr(
-        "contest_number", f"explode(array_compact(array({codes}))) AS rule_cd", "draw_date AS draw_dt"
-    )
+    return _broken_rules(documents, broken)
 
 
 def unreconciled_winners(documents: DataFrame) -> DataFrame:
@@ -134,3 +138,40 @@ def unmapped_venues(documents: DataFrame, venue_aliases: DataFrame) -> DataFrame
         nearest_venue_nm="nearest.name",
         distance_qtty="nearest.distance",
     )
+
+
+def chain_breaks(documents: DataFrame) -> DataFrame:
+    """Where a contest's own word on its neighbours, or on the next draw day, turns out wrong.
+
+    One row per contest and broken rule; a rule with an unknown side is skipped. `documents` is read
+    twice, so it should be cheap to read.
+    """
+    following = project(
+        documents, contest_number="try_subtract(contest_number, 1)", following_date="draw_date"
+    )
+    broken = {
+        "previous_number": "previous_contest_number != try_subtract(contest_number, 1)",
+        "next_number": "next_contest_number != try_add(contest_number, 1)",
+        "next_draw_moved": "following_date != next_draw_date",
+        "next_drawn_earlier": "following_date < draw_date",
+    }
+    return _broken_rules(documents.join(following, "contest_number", "left"), broken)
+
+
+def corrected_members(landed: DataFrame, loaded: DataFrame) -> DataFrame:
+    """Per member: the landed contests whose typed value of it a load would change."""
+
+    def fingerprints(rows: DataFrame) -> DataFrame:
+        # Only these digests are shuffled, not the remarks and lists behind them.
+        digests = {name: f"unhex(md5(to_json(struct({name}))))" for name in (*LISTS, "remarks")}
+        plain = (name for name in MEMBERS if name not in digests)
+        return project(typed_members(rows, *MEMBERS), "contest_number", *plain, **digests)
+
+    changes = diff_rows(fingerprints(landed), fingerprints(loaded), "contest_number")
+    return summarize(
+        changes.selectExpr("contest_number", "explode(changed_columns) AS member_nm"),
+        "member_nm",
+        contest_qtty="count(*)",
+        first_contest_nbr="min(contest_number)",
+        last_contest_nbr="max(contest_number)",
+    )

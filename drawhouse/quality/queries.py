@@ -16,11 +16,12 @@ from drawhouse.plans import bronze, contests, gold, layers
 from drawhouse.plans import queries as warehouse_queries
 from drawhouse.plans.contests import AMOUNTS, DATE_AND_PLACE, RECORD_MEMBERS
 from drawhouse.plans.dictionaries import read_dictionaries, read_holidays
+from drawhouse.plans.landing import loaded_documents
 from drawhouse.plans.warehouse import Warehouse
 from drawhouse.quality import audits, invariants
 from drawhouse.quality.suite import known_venue_rule, run_suite
 from drawhouse.sources.documents import SCALARS, read_documents, typed_members
-from drawhouse.sources.saves import readable_documents
+from drawhouse.sources.saves import current_files, readable_documents, unreadable
 from drawhouse.sources.scratch import materialize, scratch_folder
 from drawhouse.sources.tables import read_landed, read_saves, read_table
 
@@ -136,15 +137,17 @@ def check_frequency_sums(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_quintet_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the quintet mart adds up to 3,003 per contest."""
-    quintets, contest_qtty = gold.quintet_counts(contests.read_contest_balls(spark, data_dir))
+    records = contests.read_contest_lists(spark, data_dir, "balls")
+    quintets, contest_qtty = gold.quintet_counts(records)
     total = invariants.quintet_total(quintets, F.lit(contest_qtty))
     return run_check("quintet total", total).signal()
 
 
 def check_ball_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cube rows whose ball arrays are not the same 15 different balls."""
-    broken = invariants.broken_ball_arrays(warehouse_queries.cube_contest(spark, data_dir))
-    return run_check("ball arrays", broken).signal()
+    records = contests.read_contest_lists(spark, data_dir, "balls", "tiers")
+    arrays = project(records.where(gold.IN_CUBE), "contest_nbr", **gold.BALL_ARRAYS)
+    return run_check("ball arrays", invariants.broken_ball_arrays(arrays)).signal()
 
 
 def check_cube_complete(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -215,3 +218,21 @@ def contest_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     log = typed_members(saves, *tracked).drop("file_name").distinct()
     versions = version_history(log, "contest_number", "saved_at", "save_id", tracked)
     return versions.withColumnRenamed("observation_qtty", "save_qtty")
+
+
+def rejected_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files of the download folder that a load would reject, to be fetched again."""
+    rejected = unreadable(current_files(read_saves(spark, data_dir)))
+    return rejected.select("file_name", "save_id", "reason_cd")
+
+
+def corrected_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which members of landed contests the download folder would correct, before loading it."""
+    loaded = loaded_documents(read_saves(spark, data_dir))
+    return audits.corrected_members(read_landed(spark, data_dir), loaded)
+
+
+def contest_chain_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The contests that name the wrong neighbours, or whose next draw came on another day."""
+    members = ("draw_date", "next_draw_date", "previous_contest_number", "next_contest_number")
+    return audits.chain_breaks(materialize(read_documents(spark, data_dir, *members)))

@@ -27,9 +27,9 @@ _COMMIT_PREFIX = "commit-"
 _DATA_PREFIX = "data-"
 _RANGE = "key_range"
 
-# 2^18 contests are about half a gigabyte of JSON. Ranges wrap around after 2^14 of them, which
+# 2^16 contests are about 128 MB of JSON. Ranges wrap around after 2^14 of them, which
 # bounds the number of folders, and of ranges ever collected, whatever the keys are.
-RANGE_BITS = 18
+RANGE_BITS = 16
 _MAX_RANGES = 1 << 14
 
 
@@ -68,9 +68,9 @@ class Table:
         if not self.exists():
             self._commit(None, schema, [], notes)
 
-    def read(self) -> DataFrame:
-        """The rows of the latest version. Later commits do not change the returned DataFrame."""
-        version = self._current()
+    def read(self, version: Version | None = None) -> DataFrame:
+        """The rows of a version, by default the latest. Later commits do not change them."""
+        version = version or self._current()
         return self._scan(version, version.folders)
 
     def replace(self, rows: DataFrame, schema: StructType | None = None, **notes) -> None:

@@ -15,6 +15,9 @@ SCHEMAS = {
     "ball_picks": "pick_id bigint, picked array<int>",
 }
 
+# These may instead be `<name>.csv`, with a header of any wording and the columns in this order.
+_KEPT_BY_HAND = {"holiday_feed", "ball_names", "ball_orders", "venue_aliases", "bet_prices"}
+
 # JSON packs well and is slow to parse, so a table of documents that is too small for Spark to
 # split by its bytes is still worth spreading over the cores.
 _SPREAD_ABOVE_BYTES = 1 << 20
@@ -28,22 +31,27 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table, with its declared schema if it has one."""
     reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
+    if name in _KEPT_BY_HAND and Location(spark, csv := f"{data_dir}/{name}.csv").is_file():
+        return reader.csv(csv, header=True, escape='"', multiLine=True, mode="FAILFAST")
     return reader.parquet(table_path(data_dir, name))
 
 
-def _read_json_table(spark: SparkSession, data_dir: str, name: str, key: str) -> DataFrame:
-    rows = read_table(spark, data_dir, name)
-    files = Location(spark, table_path(data_dir, name))
-    if files.is_smaller_than(_SPREAD_BELOW_BYTES) and not files.is_smaller_than(_SPREAD_ABOVE_BYTES):
-        return rows.repartition(spark.sparkContext.defaultParallelism, key)
-    return rows
+def spread_if_small(documents: DataFrame, path: str, key: str) -> DataFrame:
+    """Use all cores for the JSON documents read from `path`, if Spark would give them too few."""
+    spark = documents.sparkSession
+    files = Location(spark, path)
+    if files.is_smaller_than(_SPREAD_ABOVE_BYTES) or not files.is_smaller_than(_SPREAD_BELOW_BYTES):
+        return documents
+    return documents.repartition(spark.sparkContext.defaultParallelism, key)
 
 
 def read_landed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landing table as earlier loads left it: one JSON document per contest."""
-    return _read_json_table(spark, data_dir, "landed_draws", "contest_number")
+    rows = read_table(spark, data_dir, "landed_draws")
+    return spread_if_small(rows, table_path(data_dir, "landed_draws"), "contest_number")
 
 
 def read_saves(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log of every save of a file into the download folder."""
-    return _read_json_table(spark, data_dir, "draw_files", "save_id")
+    rows = read_table(spark, data_dir, "draw_files")
+    return spread_if_small(rows, table_path(data_dir, "draw_files"), "save_id")

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from drawhouse.concurrency import run_together
 from drawhouse.plans.landing import Landing, landing_rows
 from drawhouse.sources.saves import SAVE_ORDER, classify_saves, latest_readable, unreadable
 from drawhouse.sources.scratch import cached
@@ -27,14 +26,8 @@ class LandingStream(StreamJob):
     def write_batch(self, batch: DataFrame) -> None:
         self.landing.create()
         with cached(batch):
-            documents = landing_rows(latest_readable(batch))
-            run_together(
-                self.spark,
-                [
-                    lambda: self.unreadable.upsert(unreadable(batch).distinct()),
-                    lambda: self.landing.table.upsert(documents, newer=SAVE_ORDER),
-                ],
-            )
+            self.unreadable.upsert(unreadable(batch).distinct())
+            self.landing.table.upsert(landing_rows(latest_readable(batch)), newer=SAVE_ORDER)
 
     def result(self) -> DataFrame:
         return self.landing.table.read()

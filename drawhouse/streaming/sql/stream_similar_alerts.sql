@@ -3,7 +3,7 @@ WITH matches AS (
         save_id,
         s.contest_number,
         l.contest_number AS other,
-        len(list_intersect(s.balls, l.balls))::int AS shared
+        bit_count(s.bits & l.bits)::int AS shared
     FROM saved_draws s
     JOIN complete_draws l ON l.contest_number != s.contest_number
 )

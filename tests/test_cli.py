@@ -34,7 +34,7 @@ def test_sound_files_pass_all_checks_and_a_new_venue_does_not(spark, run, tmp_pa
     assert run("rebuild --warehouse {}/w --data {}/data --saves {}/raw --json")[0] == 0
 
     (folder / "21.json").write_text(document(21, localSorteio="Tenda Nova"))
-    assert "inserted" in run("refresh --warehouse {}/w --data {}/data --saves {}/raw --json")[1]
+    run("load --warehouse {}/w --saves {}/raw --json")
     assert run("build --warehouse {}/w --data {}/data --select dim_location")[0] == 0
     status, output = run("test --warehouse {}/w --data {}/data")
     assert status == 1 and "accepted_values" in output and "reaches_star" in output

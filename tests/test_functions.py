@@ -50,7 +50,7 @@ def test_normalize_text_agrees_with_unicode_decomposition(spark):
         return "".join(c for c in decomposed if not unicodedata.category(c).startswith("M"))
 
     alphabets = "".join(map(chr, [*range(0xC0, 0x180), *range(0x386, 0x460), *range(0x1E00, 0x1F00)]))
-    values = ["  São José\t ", "são", " x", "", alphabets]
+    values = ["  São José\t ", "são", " x", "", alphabets, *alphabets]
     assert evaluate(spark, text.normalize_text, values) == list(map(expected, values))
 
 

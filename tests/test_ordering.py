@@ -6,7 +6,7 @@ from itertools import accumulate, groupby, pairwise
 
 from drawhouse.operators import ordering
 from drawhouse.operators.frames import summarize
-from drawhouse.operators.gaps import SEGMENT_BITS, gap_summary
+from drawhouse.operators.gaps import gap_summary, with_segment
 from drawhouse.operators.history import version_history
 from drawhouse.operators.median import exact_medians
 from tests.building import frame
@@ -60,15 +60,16 @@ def test_medians_of_odd_even_and_tied_groups(spark):
 
 
 def test_gaps_inside_and_between_segments(spark):
-    edge = 1 << SEGMENT_BITS
+    edge = 100
     positions = {
-        "once": [9, 9],
+        "once": [9],
         "across": [edge - 1, edge, edge + 1],
-        "far": [1, 4, 5, 3 * edge, 3 * edge + 2, 3 * edge + 2],
+        "far": [1, 4, 5, 3 * edge, 3 * edge + 2],
     }
     rows = [(item, position, -position) for item, found in positions.items() for position in found]
+    appearances = frame(spark, rows, "item string, position bigint, label bigint")
     assert_rows(
-        gap_summary(frame(spark, rows, "item string, position bigint, label bigint"), ["label"]),
+        gap_summary(with_segment(appearances, edge), ["label"]),
         [
             ("once", 9, 9, 1, None, 0, -9),
             ("across", edge - 1, edge + 1, 3, 0, 0, -edge - 1),
