@@ -1,3 +1 @@
 """A Spark warehouse for lottery results: landing, star schema, marts, checks and statistics."""
-
-__version__ = "0.1.0"

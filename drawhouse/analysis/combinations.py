@@ -19,8 +19,10 @@ def top_quintets_per_year(draws: DataFrame, count: int = 10) -> DataFrame:
     leaders = top_per_key(quintets, ["year_nbr"], ["together_qtty DESC", "subset DESC"], count)
 
     # A draw counts towards its own year's size and towards the leaders of the year before.
+    # There are only `count` leaders per calendar year, which bounds the broadcast.
     visits = leaders.selectExpr("*", "explode(array(year_nbr, year_nbr + 1)) AS drawn_in")
     met = project(yearly, "ball_set", drawn_in="year_nbr").join(F.broadcast(visits), "drawn_in")
+    held = "int((ball_set & subset) = subset)"
     followed = summarize(
         met,
         "year_nbr",
@@ -28,7 +30,7 @@ def top_quintets_per_year(draws: DataFrame, count: int = 10) -> DataFrame:
         "subset",
         "together_qtty",
         draw_qtty="count_if(drawn_in = year_nbr)",
-        next_year_together_qtty="sum(if(drawn_in > year_nbr, int((ball_set & subset) = subset), NULL))",
+        next_year_together_qtty=f"sum({held}) FILTER (WHERE drawn_in > year_nbr)",
     )
     return followed.selectExpr(
         "year_nbr",
@@ -39,7 +41,7 @@ def top_quintets_per_year(draws: DataFrame, count: int = 10) -> DataFrame:
 
 
 def frequent_sets(draws: DataFrame, min_percent: int = 3, min_count: int = 2) -> DataFrame:
-    """All sets of balls, of any size, held by at least `min_percent` and `min_count` of the draws."""
+    """All sets of balls held by at least `min_percent` and `min_count` of the draws."""
     weighted, seen = materialize_measured(project(draws, "ball_set", weight="1L"), qtty="count(*)")
     needed = max(min_count, (min_percent * seen["qtty"] + 99) // 100)
     frequent = frequent_subsets(weighted, needed).withColumnRenamed("subset", "frequent_set")

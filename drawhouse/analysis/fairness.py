@@ -36,7 +36,8 @@ def against_chance(
     possible = literal_frame(
         observed.sparkSession, chances.items(), **{outcome: "int"}, probability="double"
     )
-    counted = possible.join(summarize(observed, outcome, draws="count(*)", **measures), outcome, "left")
+    seen = summarize(observed, outcome, draws="count(*)", **measures)
+    counted = possible.join(seen, outcome, "left")
     return project(
         counted,
         outcome,
@@ -50,11 +51,12 @@ def against_chance(
 def _binomial_test(counts: DataFrame, observed: str, chance: Fraction) -> DataFrame:
     """Test a count out of `trials` against its chance; without trials there is nothing to test."""
     hits, cases = chance.numerator, chance.denominator
+    deviation = f"sqrt({hits * (cases - hits)} * trials)"
     scored = project(
         counts.where("trials > 0"),
         "* EXCEPT (trials)",
         expected_qtty=f"{hits} * trials / {cases}",
-        z_score=f"({cases} * {observed} - {hits} * trials) / sqrt({hits * (cases - hits)} * trials)",
+        z_score=f"({cases} * {observed} - {hits} * trials) / {deviation}",
     )
     return project(scored, "*", p_value=two_sided_normal_tail("z_score"))
 
@@ -91,9 +93,13 @@ def position_bias(draws: DataFrame) -> DataFrame:
         "int(id) AS index", f"explode({EVERY_BALL}) AS ball_nbr", "0 AS seen"
     )
     counts = summarize(
-        observed.union(possible), "index + 1 AS draw_position_nbr", "ball_nbr", draw_qtty="sum(seen)"
+        observed.union(possible),
+        "index + 1 AS draw_position_nbr",
+        "ball_nbr",
+        draw_qtty="sum(seen)",
     )
-    with_trials = project(counts, "*", trials="sum(draw_qtty) OVER (PARTITION BY draw_position_nbr)")
+    trials = "sum(draw_qtty) OVER (PARTITION BY draw_position_nbr)"
+    with_trials = project(counts, "*", trials=trials)
     tested = _binomial_test(with_trials, "draw_qtty", Fraction(1, BALL_COUNT))
     return project(tested, "*", adjusted_p_value=bonferroni("p_value", BALL_COUNT * DRAW_SIZE))
 

@@ -1,4 +1,4 @@
-"""Models: of sales, where there is something to learn, and of the balls, where there must not be."""
+"""Models of sales, where there is something to learn, and of the balls, where there is not."""
 
 import logging
 from dataclasses import dataclass
@@ -125,7 +125,9 @@ def ball_prediction(draws: DataFrame, training_percent: int = 80) -> Scored:
 
     # Each term is a departure from chance, so the short history of the first draws biases nothing.
     chance = DRAW_SIZE / BALL_COUNT
-    terms = {f"recent_{k}": f"hits_in_{k} - {chance} * least({k}, contest_seq - 1)" for k in lookbacks}
+    terms = {
+        f"recent_{k}": f"hits_in_{k} - {chance} * least({k}, contest_seq - 1)" for k in lookbacks
+    }
     terms["gap"] = "log1p(contest_seq - 1 - coalesce(last_hit_seq, 0))"
     training = records_before(numbered, lookbacks, range(1, first_scored))
     model = least_squares(training, "drawn_flg", terms)

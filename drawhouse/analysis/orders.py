@@ -29,7 +29,7 @@ def _brands(part: DataFrame) -> DataFrame:
 
 
 def brand_baskets(orders: DataFrame, lineitem: DataFrame, part: DataFrame) -> DataFrame:
-    """Each order that has brands, with their sorted list. However many lines, it holds each once."""
+    """Each order that has brands, with their sorted list, in which each brand appears once."""
     brands = sorted(row.item for row in _brands(part).take(_MAX_PACKED_BRANDS + 1))
     if 0 < len(brands) <= _MAX_PACKED_BRANDS:
         # Bits are combined in a plain hash aggregate, several times faster than sets of strings.

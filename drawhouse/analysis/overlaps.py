@@ -20,7 +20,7 @@ def pairs_by_overlap(draws: DataFrame, min_shared: int = OVERLAPS.start) -> Data
     common = shared_subset_counts(project(draws, "ball_set", weight="1L"), sizes)
     weights = literal_frame(
         draws.sparkSession,
-        [(k, hit_probability(k), size, inversion_weight(size, k)) for k in overlaps for size in sizes],
+        [(k, hit_probability(k), n, inversion_weight(n, k)) for k in overlaps for n in sizes],
         shared_ball_qtty="int",
         probability="double",
         size="int",
@@ -78,7 +78,9 @@ def repeated_draws(draws: DataFrame) -> DataFrame:
 def repeated_draw_members(draws: DataFrame) -> DataFrame:
     """One row per contest whose balls another contest drew too, with the first such contest."""
     draws = materialize(draws)
-    sets = summarize(draws, "ball_set", first_contest_nbr="min(contest_nbr)", contest_qtty="count(*)")
+    sets = summarize(
+        draws, "ball_set", first_contest_nbr="min(contest_nbr)", contest_qtty="count(*)"
+    )
     return project(
         join_per_draw(draws, sets.where("contest_qtty > 1")),
         "contest_nbr",

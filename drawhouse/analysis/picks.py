@@ -18,7 +18,7 @@ _CENTS_SPLIT = 100_000_000
 
 
 def _packed(picks: DataFrame) -> DataFrame:
-    """`pick_id` and `pick`, which is null unless the pick is a non-empty list of nothing but balls."""
+    """`pick_id` and the packed `pick`, null unless it is a non-empty list of nothing but balls."""
     valid = f"size(picked) > 0 AND forall(picked, number -> {is_ball('number')})"
     return project(picks, "pick_id", pick=f"if({valid}, {to_ball_set('picked')}, NULL)")
 
@@ -49,7 +49,7 @@ def pick_returns(draws: DataFrame, picks: DataFrame, bet_prices: DataFrame) -> D
     The draws and prizes are totalled for each of a pick's 1,941 subsets of 11 or more balls, and
     inclusion-exclusion turns those totals into the ones for exactly 11 to 15 hits.
     """
-    cents = {f"cents_{k}": f"coalesce(bigint({tier(k)}.prize_amount * 100), 0)" for k in PRIZE_TIERS}
+    cents = {f"cents_{k}": f"nvl(bigint({tier(k)}.prize_amount * 100), 0)" for k in PRIZE_TIERS}
     played, seen = materialize_measured(
         project(join_period(draws, "draw_date", bet_prices), "ball_set", "bet_price", **cents),
         contest_qtty="count(*)",
@@ -57,7 +57,8 @@ def pick_returns(draws: DataFrame, picks: DataFrame, bet_prices: DataFrame) -> D
     )
     parts = {"found": "1L"}
     for k in PRIZE_TIERS:
-        parts |= {f"high_{k}": f"cents_{k} DIV {_CENTS_SPLIT}", f"low_{k}": f"cents_{k} % {_CENTS_SPLIT}"}
+        parts[f"high_{k}"] = f"cents_{k} DIV {_CENTS_SPLIT}"
+        parts[f"low_{k}"] = f"cents_{k} % {_CENTS_SPLIT}"
     bets = spread(_packed(picks).where(f"bit_count(pick) = {DRAW_SIZE}"), "pick_id")
     totals = superset_totals(
         project(played, "ball_set", **parts),
@@ -70,7 +71,8 @@ def pick_returns(draws: DataFrame, picks: DataFrame, bet_prices: DataFrame) -> D
         return f"sum(array({weights})[bit_count(subset)] * {measure})"
 
     won_cents = " + ".join(
-        exactly(k, f"(cast(high_{k} AS decimal(19,0)) * {_CENTS_SPLIT} + low_{k})") for k in PRIZE_TIERS
+        exactly(k, f"(cast(high_{k} AS decimal(19,0)) * {_CENTS_SPLIT} + low_{k})")
+        for k in PRIZE_TIERS
     )
     return summarize(
         totals,

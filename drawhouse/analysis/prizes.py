@@ -116,7 +116,7 @@ def rollover_streaks(documents: DataFrame) -> DataFrame:
 def prize_quantiles(documents: DataFrame) -> DataFrame:
     """Typical and extreme prizes that were won, per year and tier, from mergeable sketches."""
     percents = (50, 90, 99)
-    fractions = listed(percent / 100 for percent in percents)
+    fractions = f"array({listed(percent / 100 for percent in percents)})"
     sketched = summarize(
         _paying_tiers(documents).where("winner_count > 0 AND prize_amount IS NOT NULL"),
         "year_nbr",
@@ -124,7 +124,7 @@ def prize_quantiles(documents: DataFrame) -> DataFrame:
         contest_qtty="count(*)",
         min_prize_amt="min(prize_amount)",
         max_prize_amt="max(prize_amount)",
-        cents=f"percentile_approx(bigint(prize_amount * 100), array({fractions}), {_QUANTILE_ACCURACY})",
+        cents=f"percentile_approx(bigint(prize_amount * 100), {fractions}, {_QUANTILE_ACCURACY})",
     )
     # The sketch holds doubles, which can carry an amount of 17 digits just past the exact bounds.
     estimates = {

@@ -89,5 +89,5 @@ def monthly_trend(documents: DataFrame) -> DataFrame:
         series,
         "*",
         trailing_12_months_amt=money_total(trailing),
-        year_over_year_pct=f"try_divide(100 * double(collected_amt - {earlier}), double({earlier}))",
+        year_over_year_pct=f"try_divide(100 * double(collected_amt - {earlier}), {earlier})",
     )

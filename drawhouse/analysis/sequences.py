@@ -37,7 +37,8 @@ def repeats_from_previous(draws: DataFrame) -> DataFrame:
     """How many balls each draw repeats from the one before, beside what independence gives."""
     paired = order_by_key(draws, "contest_nbr").with_previous("ball_set")
     repeats = project(
-        paired.where("previous IS NOT NULL"), repeated_qtty="bit_count(ball_set & previous.ball_set)"
+        paired.where("previous IS NOT NULL"),
+        repeated_qtty="bit_count(ball_set & previous.ball_set)",
     )
     chances = {shared: hit_probability(shared) for shared in OVERLAPS}
     return against_chance(repeats, "repeated_qtty", chances).drop("probability")
@@ -104,10 +105,19 @@ def records_before(numbered: DataFrame, lookbacks: Sequence[int], positions: ran
         earlier_hits=f"carried_hits + count_if(drawn_flg AND NOT is_copy) {before}",
         last_hit_seq=f"greatest(carried_seq, max(if(drawn_flg, contest_seq, NULL)) {before})",
     )
-    recent = {f"hits_in_{k}": f"seen_hits - lag(seen_hits, {k}, 0) OVER ({in_order})" for k in lookbacks}
-    records = project(running, "*", **recent).where(f"NOT is_copy AND contest_seq >= {positions.start}")
+    recent = {
+        f"hits_in_{k}": f"seen_hits - lag(seen_hits, {k}, 0) OVER ({in_order})" for k in lookbacks
+    }
+    wanted = f"NOT is_copy AND contest_seq >= {positions.start}"
+    records = project(running, "*", **recent).where(wanted)
     return records.select(
-        "contest_nbr", "ball_nbr", "contest_seq", "drawn_flg", "earlier_hits", "last_hit_seq", *recent
+        "contest_nbr",
+        "ball_nbr",
+        "contest_seq",
+        "drawn_flg",
+        "earlier_hits",
+        "last_hit_seq",
+        *recent,
     )
 
 

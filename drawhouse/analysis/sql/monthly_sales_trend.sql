@@ -8,7 +8,9 @@ series AS (
         strftime(month, '%Y%m')::int AS year_month_nbr,
         count(collected_amount) AS contest_qtty,
         ifnull(sum(collected_amount), 0)::decimal(28, 2) AS collected_amt
-    FROM (SELECT unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH)) AS month FROM sold)
+    FROM (
+        SELECT unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH)) AS month FROM sold
+    )
     LEFT JOIN sold USING (month)
     GROUP BY month
 )

@@ -13,6 +13,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from drawhouse.operators.check_result import CheckFailed, CheckResult
+from drawhouse.plans.catalog import select_tables
 from drawhouse.plans.dictionaries import (
     FIRST_HOLIDAY_YEAR,
     Dictionaries,
@@ -28,7 +29,7 @@ from drawhouse.session import build_session
 from drawhouse.sources.documents import complete_draws
 from drawhouse.sources.draw_folder import read_draw_folder, write_draw_folder
 from drawhouse.sources.saves import classify_saves, latest_readable
-from drawhouse.sources.store import CsvTable
+from drawhouse.sources.store import CsvTable, Table
 from drawhouse.sources.tables import SCHEMAS, read_table
 from drawhouse.streaming.alerts import SimilarAlerts
 from drawhouse.streaming.health import DailyIntake, RefetchBursts
@@ -60,6 +61,7 @@ _OPTIONS = {
     "--first-year": {"type": int, "default": FIRST_HOLIDAY_YEAR, "help": "first year of holidays"},
     "--last-year": {"type": int, "help": "last year of holidays (default: next year)"},
     "--to": {"required": True, "help": "folder to write to"},
+    "--table": {"required": True, "help": "folder of one table, <warehouse>/<layer>/<name>"},
     "--select": {"nargs": "+", "default": (), "help": "layers, groups or tables (default: all)"},
     "--interval": {"help": "keep running and look for saves this often, such as '5 minutes'"},
     "--files-per-batch": {"type": int, "help": "most source files in one batch"},
@@ -162,9 +164,9 @@ def _build(spark: SparkSession, args: Arguments) -> CheckResult:
     """Build the layers from the landing table and verify their keys."""
     warehouse = Warehouse(spark, args.warehouse)
     dictionaries = warehouse.store_dictionaries(_dictionaries(spark, args))
-    built = warehouse.build(warehouse.landing.table.read(), dictionaries, args.select)
-    warehouse.row_counts(built).show(len(built), truncate=False)
-    return warehouse.verify(built)
+    keys = warehouse.build_verified(warehouse.landing.table.read(), dictionaries, args.select)
+    warehouse.row_counts(select_tables(args.select)).show(truncate=False)
+    return keys
 
 
 @_command("test", "--warehouse", "--data")
@@ -224,6 +226,13 @@ def _sql(spark: SparkSession, args: Arguments) -> None:
     _deliver(spark.sql(args.statement), args)
 
 
+@_command("unused", "--table")
+def _unused(spark: SparkSession, args: Arguments) -> None:
+    """List the data folders that a table's current version does not use."""
+    for folder in Table(spark, args.table).unused_folders():
+        print(folder)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="drawhouse", description=__doc__)
     parser.add_argument("--master", help="Spark master (default: that of spark-submit)")

@@ -4,7 +4,9 @@ Ball 1 is the highest of 25 bits. So the overlap of two draws is `bit_count(a &
 of one size the greater integer is the one that comes first when both are listed ascending.
 """
 
-from drawhouse.game import BALL_COUNT, DRAW_SIZE
+from itertools import compress, product
+
+from drawhouse.game import BALL_COUNT, BALLS, DRAW_SIZE
 
 ALL_BALLS = (1 << BALL_COUNT) - 1
 EVERY_BALL = f"sequence(1, {BALL_COUNT})"
@@ -26,9 +28,23 @@ def holds(ball_set: str, ball: str) -> str:
     return f"((shiftright({ball_set}, {BALL_COUNT} - {ball}) & 1) = 1)"
 
 
+def _spelled_out(balls: range) -> str:
+    """A constant array that lists, for each bit pattern of a few balls, the balls that are set."""
+    patterns = product((False, True), repeat=len(balls))
+    return f"from_json('{[list(compress(balls, bits)) for bits in patterns]}', 'array<array<int>>')"
+
+
 def balls_of(ball_set: str) -> str:
-    """The balls of a set as an ascending array."""
-    return f"filter({EVERY_BALL}, ball -> {holds(ball_set, 'ball')})"
+    """The balls of a set as an ascending array.
+
+    They are looked up five at a time, which unlike a `filter` stays within generated code.
+    """
+    groups = (BALLS[start : start + 5] for start in range(0, BALL_COUNT, 5))
+    lookups = (
+        f"{_spelled_out(group)}[shiftright({ball_set}, {BALL_COUNT - group[-1]}) & 31]"
+        for group in groups
+    )
+    return f"concat({', '.join(lookups)})"
 
 
 def is_complete_draw(numbers: str, ball_set: str) -> str:

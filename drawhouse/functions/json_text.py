@@ -9,9 +9,10 @@ _NAME_END = r'"\s*+:'
 # Where the text `\u0000` is not simply a NUL in a value: after a backslash, or in a member's name.
 _AMBIGUOUS = rf"{_NUL}(?:(?<=\\{_NUL})|{_CLEAN}{_NAME_END})"
 
-# Walks the document string by string. Each match ends after NULs in a value, where the next resumes.
+# Walks the document string by string. A match ends after NULs in a value, and the next resumes.
 _TO_NEXT_VALUE = rf'(?:[^"]++|"(?:[^"\\]++|\\.)*+{_NAME_END})*+"'
-_THROUGH_NULS = rf'\G((?:(?!\A)|\A{_TO_NEXT_VALUE})(?:{_CLEAN}"{_TO_NEXT_VALUE})*+{_CLEAN})(?:{_NUL})++'
+_TO_NEXT_NUL = rf'(?:(?!\A)|\A{_TO_NEXT_VALUE})(?:{_CLEAN}"{_TO_NEXT_VALUE})*+{_CLEAN}'
+_THROUGH_NULS = rf"\G({_TO_NEXT_NUL})(?:{_NUL})++"
 
 
 def strip_nuls(document: str) -> str:

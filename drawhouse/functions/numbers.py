@@ -8,7 +8,8 @@ def ratio_half_up(numerator: str, denominator: str, decimals: int) -> str:
     """
     scale = 10**decimals
     top, bottom = (f"cast({count} AS decimal(25,0))" for count in (numerator, denominator))
-    return f"if({bottom} > 0, (({top} * {2 * scale} + {bottom}) DIV ({bottom} * 2)) / {scale}D, NULL)"
+    units = f"({top} * {2 * scale} + {bottom}) DIV ({bottom} * 2)"
+    return f"if({bottom} > 0, ({units}) / {scale}D, NULL)"
 
 
 def percentage(part: str, whole: str) -> str:

@@ -23,7 +23,9 @@ def place_name(text: str) -> str:
 
 def state_code(state: str, city: str) -> str:
     """The repaired code of a state. Both arguments must already be normalised."""
-    repairs = " ".join(f"WHEN {literal(bad)} THEN {literal(ok)}" for bad, ok in STATE_REPAIRS.items())
+    repairs = " ".join(
+        f"WHEN {literal(sent)} THEN {literal(meant)}" for sent, meant in STATE_REPAIRS.items()
+    )
     repaired = f"CASE {state} {repairs} ELSE {state} END"
     return f"if({city} = {literal(ONLINE_CITY)}, {literal(ONLINE_STATE)}, {repaired})"
 

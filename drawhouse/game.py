@@ -5,7 +5,6 @@ from math import comb
 BALL_COUNT = 25
 DRAW_SIZE = 15
 BALLS = range(1, BALL_COUNT + 1)
-DRAW_POSITIONS = range(1, DRAW_SIZE + 1)
 
 # A prize tier is named by its number of hits.
 PRIZE_TIERS = range(11, DRAW_SIZE + 1)

@@ -68,17 +68,22 @@ def neighbour_counts(draws: DataFrame, min_shared: int) -> DataFrame:
     draws = materialize(draws.select("contest_nbr", "ball_set"))
     levels = range(DRAW_SIZE, min_shared - 1, -1)
     distinct = project(
-        distinct_draws(draws), "ball_set", "copy_qtty", first="earliest[0]", second="get(earliest, 1)"
+        distinct_draws(draws),
+        "ball_set",
+        "copy_qtty",
+        first="earliest[0]",
+        second="get(earliest, 1)",
     )
     holders = (
         "OVER (PARTITION BY subset ORDER BY first "
         "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
     )
+    smallest = f"min(first) {holders}"
     contained = project(
         near_subsets(spread(distinct), "ball_set", DRAW_SIZE - min_shared),
         "*",
         others=f"sum(copy_qtty) {holders} - copy_qtty",
-        best=f"if(first = min(first) {holders}, nth_value(first, 2) {holders}, min(first) {holders})",
+        best=f"if(first = {smallest}, nth_value(first, 2) {holders}, {smallest})",
     )
     per_set = summarize(
         contained.where("others > 0 OR subset = ball_set"),

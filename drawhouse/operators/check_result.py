@@ -9,7 +9,7 @@ from drawhouse.sources.scratch import materialize_measured
 
 
 class CheckFailed(UserWarning):
-    """Issued for a failed check. Under `warnings.simplefilter("error", CheckFailed)` it is raised."""
+    """Issued for a failed check; `warnings.simplefilter("error", CheckFailed)` raises it."""
 
     def __init__(self, result: "CheckResult"):
         super().__init__(f"{result.name}: {result.failure_qtty} failure(s)")

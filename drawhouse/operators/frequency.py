@@ -46,12 +46,14 @@ def item_frequency(
 
     share = percentage("coalesce(hits[i], 0)", "slots")
     shares = project(counted, "item", shares=f"transform(capacity, (slots, i) -> {share})")
-    return project(shares, "item", **{name: f"shares[{i}]" for i, name in enumerate(windows.columns)})
+    named = {name: f"shares[{index}]" for index, name in enumerate(windows.columns)}
+    return project(shares, "item", **named)
 
 
 def _window_conditions(baskets: DataFrame, last_day, windows: Windows) -> list[str]:
     """Only the newest keys decide where the windows start, so no basket needs a rank."""
-    newest = baskets.select("basket").orderBy(F.desc("basket")).take(max(windows.baskets, default=0))
+    longest = max(windows.baskets, default=0)
+    newest = baskets.select("basket").orderBy(F.desc("basket")).take(longest)
     starts = [newest[:count][-1].basket if newest else None for count in windows.baskets]
     return [
         *(f"basket >= {literal(start)}" for start in starts),

@@ -23,7 +23,8 @@ def version_history(
     ordered = order_by_range(states, key, time, tie_breaker)
 
     changed = f"previous.{key} IS DISTINCT FROM {key} OR previous.state IS DISTINCT FROM state"
-    marked = project(ordered.with_previous("state"), "* EXCEPT (previous)", starts=f"int({changed})")
+    compared = ordered.with_previous("state")
+    marked = project(compared, "* EXCEPT (previous)", starts=f"int({changed})")
     ordered = replace(ordered, rows=materialize(marked))
     numbered = ordered.with_preceding(by=[key], sums={"earlier_versions": "starts"})
 

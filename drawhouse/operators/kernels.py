@@ -22,7 +22,9 @@ def subset_sizes() -> np.ndarray:
     return np.add.outer(half, half).ravel()
 
 
-def fold_supersets(sets: np.ndarray, values: np.ndarray, wanted: np.ndarray, how: str) -> np.ndarray:
+def fold_supersets(
+    sets: np.ndarray, values: np.ndarray, wanted: np.ndarray, how: str
+) -> np.ndarray:
     """For each wanted 20-bit set, the sum, min or max of the values of the sets that contain it.
 
     This is Yates' algorithm, run on the upper and then on the lower ten bits. Each half is

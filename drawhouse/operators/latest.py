@@ -5,7 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 
-def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int) -> DataFrame:
+def top_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int
+) -> DataFrame:
     """The first `count` rows of each key in the given order, numbered in `rank_nbr`.
 
     Spark applies a limit on row_number inside every input partition before it shuffles, so a key

@@ -41,7 +41,7 @@ def near_subsets(rows: DataFrame, ball_set: str, max_dropped: int) -> DataFrame:
 
 
 def subset_counts(draws: DataFrame, size: int) -> DataFrame:
-    """Every `subset` of `size` balls, with the draws that hold it in `together_qtty`, 0 included."""
+    """Every `subset` of `size` balls and the `together_qtty` of draws that hold it, 0 included."""
     # A weightless draw of all balls reaches every shard, so none is left out of the result.
     filler = literal_frame(draws.sparkSession, [(ALL_BALLS, 0)], ball_set="int", weight="bigint")
     everything = project(draws.select("ball_set", "weight").union(filler), "*", whole="0")

@@ -26,4 +26,6 @@ def exact_medians(histogram: DataFrame, by: Sequence[str]) -> DataFrame:
     middle = ranked.join(groups, list(by)).where(
         "2 * below <= group_qtty AND 2 * (below + row_qtty) >= group_qtty"
     )
-    return summarize(middle, *by, row_qtty="max(group_qtty)", total="max(total)", median="avg(value)")
+    return summarize(
+        middle, *by, row_qtty="max(group_qtty)", total="max(total)", median="avg(value)"
+    )

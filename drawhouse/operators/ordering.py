@@ -24,7 +24,7 @@ _OF_NOTHING = {"sum": "0", "max": "NULL"}
 
 @dataclass(frozen=True)
 class Ordered:
-    """Stored `rows` cut into blocks along an `order`; made by `order_by_key` or `order_by_range`."""
+    """Stored `rows` in blocks along an `order`; made by `order_by_key` or `order_by_range`."""
 
     rows: DataFrame
     order: Sequence[str]
@@ -63,7 +63,7 @@ class Ordered:
 
 
 def order_by_key(rows: DataFrame, key: str) -> Ordered:
-    """Order by an integer key that does not repeat. Blocks follow from the key: nothing is sampled."""
+    """Order by an integer key that does not repeat. The blocks follow from the key alone."""
     return _store(rows, [key], f"shiftright({key}, {BLOCK_BITS})")
 
 
@@ -123,7 +123,7 @@ def _fold_earlier(
 
 
 def consecutive_runs(ordered: Ordered, **measures: str) -> DataFrame:
-    """One row per maximal run of consecutive keys: `first_nbr`, `last_nbr`, `run_qtty`, measures."""
+    """Per maximal run of consecutive keys: `first_nbr`, `last_nbr`, `run_qtty` and the measures."""
     (key,) = ordered.order
     # Along a run, key and position rise together, so their difference names the run.
     run = f"cast({key} AS decimal(20,0)) - position AS run"

@@ -7,9 +7,9 @@ both joins run on key and tile, which spreads that result over the cluster.
 
 from pyspark.sql import DataFrame
 
-from drawhouse.operators.frames import project, summarize
+from drawhouse.operators.frames import project, spread, summarize
 
-TILE_ROWS = 256
+TILE_ROWS = 64
 
 
 def key_sizes(members: DataFrame) -> DataFrame:
@@ -24,11 +24,18 @@ def linked_pairs(links: DataFrame, members: DataFrame) -> DataFrame:
     `key_a`, `tiles_a`, `key_b` and `tiles_b`, in one direction only; a key can link to itself.
     """
     tiled = project(members, "key", "member", tile="pmod(xxhash64(member.id), tiles)")
-    rows = links
-    for side in "ab":
+
+    def per_tile(rows: DataFrame, side: str) -> DataFrame:
+        return rows.selectExpr("*", f"explode(sequence(0L, tiles_{side} - 1)) AS tile_{side}")
+
+    def with_member(rows: DataFrame, side: str) -> DataFrame:
         key, tile = f"key_{side}", f"tile_{side}"
-        rows = rows.selectExpr("*", f"explode(sequence(0L, tiles_{side} - 1)) AS {tile}")
-        rows = rows.join(tiled.toDF(key, f"member_{side}", tile), [key, tile])
+        return rows.join(tiled.toDF(key, f"member_{side}", tile), [key, tile])
+
+    # The join would shuffle like this anyway, unless Spark broadcasts the members. Then one link of
+    # a frequent key to itself would become all of that key's pairs within a single task.
+    dealt = spread(per_tile(links, "a"), "key_a", "tile_a")
+    rows = with_member(per_tile(with_member(dealt, "a"), "b"), "b")
     ascending = "member_a.id < member_b.id"
     return project(
         rows.where(f"key_a != key_b OR {ascending}"),

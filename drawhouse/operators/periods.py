@@ -13,7 +13,8 @@ def with_valid_to(changes: DataFrame) -> DataFrame:
 
     `valid_from` is unique, so the calendar bounds the size of the table and of this window.
     """
-    return project(changes, "*", valid_to="date_sub(lead(valid_from) OVER (ORDER BY valid_from), 1)")
+    replaced_on = "lead(valid_from) OVER (ORDER BY valid_from)"
+    return project(changes, "*", valid_to=f"date_sub({replaced_on}, 1)")
 
 
 def join_period(rows: DataFrame, day: str, changes: DataFrame, how: str = "inner") -> DataFrame:

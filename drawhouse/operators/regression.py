@@ -63,7 +63,8 @@ def least_squares(rows: DataFrame, target: str, terms: Mapping[str, str]) -> Lin
 
 def _cross_products(rows: DataFrame, columns: list[str]) -> np.ndarray:
     vector = f"array({', '.join(f'cast({column} AS double)' for column in columns)})"
-    entries = evaluate_once(rows, vector=vector).selectExpr("vector", "posexplode(vector) AS (i, x)")
+    vectors = evaluate_once(rows, vector=vector)
+    entries = vectors.selectExpr("vector", "posexplode(vector) AS (i, x)")
     sums = ", ".join(f"sum(x * vector[{j}])" for j in range(len(columns)))
     gram = np.zeros((len(columns), len(columns)))
     for row in summarize(entries, "i", products=f"array({sums})").collect():

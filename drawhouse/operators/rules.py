@@ -53,7 +53,8 @@ def foreign_key(
     table: str, column: str, parent: str, parent_column: str, kind: str = "foreign_key"
 ) -> Rule:
     """Each value of the column, unless null, occurs in the parent's column."""
-    return Rule(table, kind, [column], [column], f"{column} IS NOT NULL", 0, (parent, parent_column))
+    applies = f"{column} IS NOT NULL"
+    return Rule(table, kind, [column], [column], applies, parent=(parent, parent_column))
 
 
 def rule_list(spark: SparkSession, rules: Sequence[Rule]) -> DataFrame:

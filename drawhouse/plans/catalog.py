@@ -92,7 +92,7 @@ _LIST_POSITION = _required("Position in the document's list of winning places, f
 _PLACE_WINNERS = ColumnSpec("Bets with 15 hits made in this place.")
 
 _PLACE = {
-    "location_nm": _required("Venue of the draw, or a placeholder if it is blank or does not apply."),
+    "location_nm": _required("Venue of the draw, or a placeholder if it is blank or has none."),
     "city_nm": _required("City in upper case without accents, or a placeholder if it is blank."),
     "state_cd": _required("Code of the state; XX stands for online bets."),
 }
@@ -226,7 +226,7 @@ BRONZE = [
 
 def _year_part(part: str, count: int, example: str) -> dict[str, ColumnSpec]:
     return {
-        f"{part}_nbr": ColumnSpec(f"The {part} of the year, 1 to {count}.", accepted=range(1, count + 1)),
+        f"{part}_nbr": ColumnSpec(f"The {part} of the year, from 1.", accepted=range(1, count + 1)),
         f"{part}_nm": ColumnSpec(f"Portuguese name of the {part}."),
         f"year_{part}_nbr": ColumnSpec(f"Year and {part} in one number, such as {example}."),
     }
@@ -444,7 +444,7 @@ GOLD = [
             "draw_month_nbr": ColumnSpec("Month of the draw, 1 to 12."),
             "draw_holiday_flg": ColumnSpec("Whether the draw fell on a holiday."),
             "draw_holiday_nm": ColumnSpec("Name of that holiday, or a placeholder."),
-            "next_draw_dt": ColumnSpec("Day announced for the next draw, if it is in the calendar."),
+            "next_draw_dt": ColumnSpec("Day announced for the next draw, if within the calendar."),
             **_PLACE,
             "is_accumulated_flg": ColumnSpec(_ROLLED_OVER),
             "show_city_detail_flg": _SHOW_CITIES,
@@ -524,9 +524,9 @@ BUILT_TABLES = [*BRONZE, *DIMENSIONS, *FACTS, *GOLD]
 TABLES = {spec.name: spec for spec in (LANDING, *DICTIONARIES, *BUILT_TABLES)}
 
 
-def select_tables(selectors: Collection[str] = ()) -> list[TableSpec]:
+def select_tables(selectors: Collection[str] = ()) -> list[str]:
     """The built tables with one of the given layers, groups or names; all if none is given."""
     labels = {spec.name: {spec.layer, spec.group, spec.name} for spec in BUILT_TABLES}
     if unknown := set(selectors).difference(*labels.values()):
         raise ValueError(f"no layer, group or table is called {', '.join(sorted(unknown))}")
-    return [s for s in BUILT_TABLES if not selectors or not labels[s.name].isdisjoint(selectors)]
+    return [name for name in labels if not selectors or labels[name].intersection(selectors)]

@@ -142,7 +142,7 @@ def contest_records(documents: DataFrame, venue_aliases: DataFrame, first_day: C
 
 
 def read_contest_lists(spark: SparkSession, data_dir: str, *lists: str) -> DataFrame:
-    """Of `contest_records`, just number, day and the lists 'balls' or 'tiers', for a cheaper parse."""
+    """Number, day and the lists 'balls' or 'tiers' of `contest_records`, from a cheaper parse."""
     return project(
         contests_of(read_documents(spark, data_dir, *DATE_AND_PLACE, *lists)),
         contest_nbr="contest_number",

@@ -12,7 +12,7 @@ from drawhouse.functions.numbers import percentage
 from drawhouse.game import DRAW_SIZE, PRIZE_TIERS, QUINTET_SIZE, TOP_TIER
 from drawhouse.operators.ball_similarity import similar_pairs
 from drawhouse.operators.calendar import weekday_name, with_holidays
-from drawhouse.operators.frames import evaluate_once, project
+from drawhouse.operators.frames import project
 from drawhouse.operators.frequency import Windows, item_frequency
 from drawhouse.operators.gaps import dense_appearances, item_gaps
 from drawhouse.operators.lattice import subset_counts
@@ -118,7 +118,7 @@ def ball_gap(records: DataFrame, dim_ball: DataFrame) -> DataFrame:
 def with_quintet_columns(subsets: DataFrame) -> DataFrame:
     """Spell out a packed five-ball `subset` as the leading columns."""
     balls = (f"quintet[{index}] AS {name}" for index, name in enumerate(QUINTET_COLUMNS))
-    listed = evaluate_once(subsets, quintet=balls_of("subset"))
+    listed = project(subsets, "*", quintet=balls_of("subset"))
     return listed.selectExpr(*balls, "* EXCEPT (subset, quintet)")
 
 

@@ -86,7 +86,8 @@ class Landing:
             "save_id": "bigint(NULL)",
             "saved_at": "timestamp(NULL)",
         }
-        self.table.upsert(project(landed, "contest_number", "payload", "fetched_at", **unknown_origin))
+        rows = project(landed, "contest_number", "payload", "fetched_at", **unknown_origin)
+        self.table.upsert(rows)
 
     def high_water_mark(self) -> int:
         """The greatest landed contest number, 0 if there is none."""
@@ -114,7 +115,8 @@ class Landing:
         Only the rewritten key ranges are read. A contest that is gone gets an empty document.
         """
         before, after = self.table.changes(old, new)
-        paired = after.join(project(before, "contest_number", known="md5(payload)"), "contest_number", "full")
+        digests = project(before, "contest_number", known="md5(payload)")
+        paired = after.join(digests, "contest_number", "full")
         changed = paired.where("md5(payload) IS DISTINCT FROM known")
         return project(changed, "contest_number", payload="coalesce(payload, '{}')")
 
@@ -124,7 +126,8 @@ class Landing:
         With `export_to` they are first saved as files in that folder.
         """
         mark = self.high_water_mark()
-        newer = materialize(latest_readable(classify_saves(saves).where(f"contest_number > {mark}")))
+        offered = classify_saves(saves).where(f"contest_number > {mark}")
+        newer = materialize(latest_readable(offered))
 
         # The walk ends at the lowest number, the mark included, whose successor is not available.
         reached = newer.select("contest_number").union(self.spark.sql(f"SELECT bigint({mark})"))
@@ -162,7 +165,8 @@ class Landing:
             collected_amt="cast(sum(collected_amount) AS decimal(28,2))",
         )
         holes = missing_runs(self.table.read(), "contest_number", start, end)
-        runs = filled_runs.unionByName(project(holes, "*", status="'missing'", collected_amt="NULL"))
+        missing = project(holes, "*", status="'missing'", collected_amt="NULL")
+        runs = filled_runs.unionByName(missing)
         return runs.selectExpr(
             "first_nbr", "last_nbr", "status", "run_qtty AS contest_qtty", "collected_amt"
         )

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from drawhouse.functions.literals import literal
 from drawhouse.operators.frames import project, union_all
 from drawhouse.plans import bronze, contests, gold, silver
-from drawhouse.plans.catalog import TABLES
+from drawhouse.plans.catalog import TABLES, select_tables
 from drawhouse.plans.contests import AMOUNTS, DATE_AND_PLACE, RECORD_MEMBERS
 from drawhouse.plans.dictionaries import read_dictionaries, read_holidays
 from drawhouse.plans.landing import Landing, loaded_documents
@@ -115,7 +115,7 @@ def load_dictionaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the ball and position dictionaries from CSV and build their two dimensions."""
     warehouse = _new_warehouse(spark)
     stored = {
-        name: write_dictionary(warehouse.table("bronze", name), name, read_table(spark, data_dir, name))
+        name: warehouse.store_dictionary(name, read_table(spark, data_dir, name))
         for name in ("ball_names", "ball_orders")
     }
     verify_keys(stored, stored).signal()
@@ -132,9 +132,9 @@ def load_dictionaries(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the bronze, silver and gold tables of the landed contests, and count their rows."""
     warehouse = _new_warehouse(spark)
-    built = warehouse.build(read_landed(spark, data_dir), read_dictionaries(spark, data_dir))
-    warehouse.verify(built).signal()
-    return warehouse.row_counts(built)
+    landed = read_landed(spark, data_dir)
+    warehouse.build_verified(landed, read_dictionaries(spark, data_dir)).signal()
+    return warehouse.row_counts(select_tables())
 
 
 def full_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,7 +176,8 @@ def dim_prize_tier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one place dimension that draws and winning bets share."""
-    documents = read_documents(spark, data_dir, "draw_location", "draw_city_state", "municipalities")
+    members = ("draw_location", "draw_city_state", "municipalities")
+    documents = read_documents(spark, data_dir, *members)
     return silver.dim_location(documents, read_table(spark, data_dir, "venue_aliases"))
 
 

@@ -41,7 +41,10 @@ def dim_draw_position(ball_orders: DataFrame) -> DataFrame:
 def tier_descriptions(documents: DataFrame) -> DataFrame:
     """Each tier's normalised descriptions, and in how many contests each is used."""
     sent = summarize(
-        bronze.prize_tiers(documents), "prize_tier_number", "prize_tier_description", uses="count(*)"
+        bronze.prize_tiers(documents),
+        "prize_tier_number",
+        "prize_tier_description",
+        uses="count(*)",
     )
     return summarize(
         sent,
@@ -104,8 +107,11 @@ def fact_contest_summary(documents: DataFrame) -> DataFrame:
     )
 
 
-def fact_ball_draws(documents: DataFrame, ball_names: DataFrame, ball_orders: DataFrame) -> DataFrame:
+def fact_ball_draws(
+    documents: DataFrame, ball_names: DataFrame, ball_orders: DataFrame
+) -> DataFrame:
     """Which ball came out at which position. The id ignores the ball, so a correction keeps it."""
+    # The game fixes the two dictionaries at 25 and 15 rows.
     known = (
         bronze.ball_draws(contests.contests_of(documents))
         .join(F.broadcast(ball_names), "ball_number", "semi")
@@ -161,6 +167,7 @@ def records_from_star(read: Callable[[str], DataFrame]) -> DataFrame:
         return summarize(facts, "dim_contest_id", **{name: ordered})
 
     def date_role(role: str) -> DataFrame:
+        # The calendar has one row per day, however many contests there are.
         days = read("dim_date").select("dim_date_id", "date_dt")
         return F.broadcast(days.toDF(f"{role}_dim_date_id", f"{role}_dt"))
 

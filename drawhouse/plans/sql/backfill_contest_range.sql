@@ -8,7 +8,9 @@ holes AS (
     LEFT JOIN latest_documents USING (contest_number)
 ),
 runs AS (
-    SELECT *, contest_number - row_number() OVER (PARTITION BY status ORDER BY contest_number) AS run
+    SELECT
+        *,
+        contest_number - row_number() OVER (PARTITION BY status ORDER BY contest_number) AS run
     FROM holes
 )
 SELECT

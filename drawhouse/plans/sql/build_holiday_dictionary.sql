@@ -1,4 +1,4 @@
--- DuckDB has no compatibility decomposition, so the few such characters of the feed are spelled out.
+-- DuckDB has no compatibility decomposition, so the feed's few such characters are spelled out.
 WITH named AS (
     SELECT DISTINCT
         try_strptime(holiday_date, '%Y-%m-%d')::date AS holiday_date,

@@ -19,7 +19,8 @@ SELECT
     contest_number, position, winner_count,
     coalesce(venue_nm, if(venue = '', '---NAO INFORMADO---', venue)) AS location_nm,
     if(city = '', '---NAO INFORMADO---', city) AS city_nm,
-    if(city = 'CANAL ELETRONICO', 'XX', coalesce(MAP {'--': 'XX', 'C': 'CE', 'G': 'GO'}[state], state))
+    if(city = 'CANAL ELETRONICO', 'XX',
+        coalesce(MAP {'--': 'XX', 'C': 'CE', 'G': 'GO'}[state], state))
         AS state_cd,
     ('0x' || md5(array_to_string(
         [coalesce(part, '<null>') FOR part IN [location_nm, city_nm, state_cd]], '|'

@@ -20,28 +20,36 @@ _JSON_KINDS = ("null", "text", "number", "boolean", "nested")
 _LIST_FIELDS = {"tiers": ("winner_count", "prize_amount"), "municipalities": ("winner_count",)}
 
 
-def member_profile(landed: DataFrame) -> DataFrame:
-    """Per top-level member name: how often it has each JSON type, and its distinct simple values."""
+def _member_texts(landed: DataFrame) -> DataFrame:
+    """One row per document and `member_nm`, with the member's value as JSON `text`."""
     members = evaluate_once(landed, members="from_json(payload, 'map<string,variant>')")
     # Of a name that a document repeats, the last value counts, as it does for the typed columns.
-    entries = members.selectExpr("map_keys(members) AS names", "members")
-    entries = evaluate_once(entries, repeats="size(array_distinct(names)) < size(names)").selectExpr(
-        "if(repeats, names, NULL) AS names", "posexplode(members) AS (index, member_nm, value)"
+    repeats = "size(array_distinct(map_keys(members))) < size(members)"
+    entries = evaluate_once(members, names=f"if({repeats}, map_keys(members), NULL)").selectExpr(
+        "names", "posexplode(members) AS (index, member_nm, value)"
     )
     final = "names IS NULL OR NOT array_contains(slice(names, index + 2, size(names)), member_nm)"
-    texts = evaluate_once(entries.where(final), text="coalesce(to_json(value), 'null')")
-    kind = """CASE left(text, 1) WHEN 'n' THEN 'null' WHEN '"' THEN 'text'
-        WHEN 't' THEN 'boolean' WHEN 'f' THEN 'boolean' WHEN '[' THEN 'nested' WHEN '{' THEN 'nested'
+    return evaluate_once(entries.where(final), text="coalesce(to_json(value), 'null')")
+
+
+def member_profile(landed: DataFrame) -> DataFrame:
+    """Per top-level member: how often it has each JSON type, and its distinct simple values."""
+    kind = """CASE
+        WHEN text = 'null' THEN 'null'
+        WHEN text IN ('true', 'false') THEN 'boolean'
+        WHEN startswith(text, '"') THEN 'text'
+        WHEN left(text, 1) IN ('[', '{') THEN 'nested'
         ELSE 'number' END"""
     # Variants write equal decimals alike. Only a number sent with an exponent, which they hold
     # as a double, has to be brought into that form.
     as_decimal = "to_json(cast(try_cast(text AS decimal(38,18)) AS variant))"
-    canonical = f"""CASE WHEN kind IN ('null', 'nested') THEN NULL
+    canonical = f"""CASE
+        WHEN kind IN ('null', 'nested') THEN NULL
         WHEN kind = 'number' AND (contains(text, 'E') OR endswith(text, '.0'))
             AND try_cast({as_decimal} AS double) = try_cast(text AS double) THEN {as_decimal}
         ELSE text END"""
     values = summarize(
-        project(texts, "member_nm", "text", kind=kind),
+        project(_member_texts(landed), "member_nm", "text", kind=kind),
         "member_nm",
         "kind",
         f"{canonical} AS simple_value",
@@ -92,7 +100,7 @@ def _broken_rules(documents: DataFrame, broken: Mapping[str, str]) -> DataFrame:
 def redundant_members(documents: DataFrame) -> DataFrame:
     """The contests in which a member that the warehouse drops or trusts contradicts another."""
     # Tiers are also numbered from 1, for 15 hits, downwards.
-    ordinal_fits = f"listed.ordinal <=> {TOP_TIER + 1} - listed.prize_tier_number"
+    ordinal_fits = f"(listed.ordinal = {TOP_TIER + 1} - listed.prize_tier_number) IS TRUE"
     broken = {
         "sorted_list": "sorted_balls != sort_array(balls) OR exists(balls, ball -> ball IS NULL)",
         "tier_ordinal": f"NOT forall(tiers, listed -> {ordinal_fits})",
@@ -103,11 +111,12 @@ def redundant_members(documents: DataFrame) -> DataFrame:
 
 def unreconciled_winners(documents: DataFrame) -> DataFrame:
     """The contests whose winners by place do not add up to those of their top tier."""
+    known_winners = "array_compact(municipalities.winner_count)"
     totals = evaluate_once(
         documents,
         tier_15_winner_qtty=f"bigint({tier(TOP_TIER)}.winner_count)",
         municipality_qtty="bigint(size(municipalities))",
-        municipality_winner_qtty="aggregate(municipalities.winner_count, 0L, (s, n) -> s + nvl(n, 0))",
+        municipality_winner_qtty=f"aggregate({known_winners}, 0L, (sum, n) -> sum + n)",
     )
     return totals.selectExpr(
         "contest_number AS contest_nbr",
@@ -131,7 +140,8 @@ def unmapped_venues(documents: DataFrame, venue_aliases: DataFrame) -> DataFrame
     unmapped = spellings.where("location_nm != ''").join(mapped, "location_nm", "anti")
 
     venues = f"cast(array({listed(canonical_venues(venue_aliases))}) AS array<string>)"
-    distances = f"transform({venues}, v -> struct(levenshtein(location_nm, v) AS distance, v AS name))"
+    candidate = struct_of({"distance": "levenshtein(location_nm, venue)", "name": "venue"})
+    distances = f"transform({venues}, venue -> {candidate})"
     return project(
         evaluate_once(unmapped, nearest=f"array_min({distances})"),
         "* EXCEPT (nearest)",

@@ -24,5 +24,8 @@ WITH counted AS (
             count(is_accumulated_flg), count(independence_day_flg)])
     FROM dim_contest
 )
-SELECT table_nm, column_nm, row_qtty, row_qtty - filled AS null_qtty, row_qtty = filled AS passed_flg
+SELECT
+    table_nm, column_nm, row_qtty,
+    row_qtty - filled AS null_qtty,
+    row_qtty = filled AS passed_flg
 FROM counted

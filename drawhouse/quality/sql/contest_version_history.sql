@@ -1,7 +1,8 @@
 WITH marked AS (
     SELECT
         *,
-        (draw_date, collected_amount, balls) IS DISTINCT FROM lag((draw_date, collected_amount, balls))
+        (draw_date, collected_amount, balls) AS published,
+        published IS DISTINCT FROM lag(published)
             OVER (PARTITION BY contest_number ORDER BY saved_at, save_id) AS changed
     FROM saved_documents
 ),

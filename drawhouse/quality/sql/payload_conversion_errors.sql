@@ -20,7 +20,9 @@ sent AS (
     SELECT contest_number, member_nm, 0 AS element_nbr, payload ->> member_nm AS raw_value, kind
     FROM landed_draws, scalars
     UNION ALL
-    SELECT contest_number, member_nm, i::int + 1, payload ->> format('/{}/{}{}', list_nm, i, path), kind
+    SELECT
+        contest_number, member_nm, i::int + 1,
+        payload ->> format('/{}/{}{}', list_nm, i, path), kind
     FROM landed_draws, fields, unnest(range(json_array_length(payload, list_nm)::bigint)) t (i)
 )
 SELECT * EXCLUDE (kind)

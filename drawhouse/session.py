@@ -8,10 +8,10 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
-    # One venue or one part can hold a third of a join's rows: split it even if that costs a shuffle.
+    # One venue or part can hold a third of a join's rows: split it even if that costs a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # No save is ever too late, so stream state grows with the history and must not live on the heap.
+    # No save is ever too late, so stream state grows with the history and must stay off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),

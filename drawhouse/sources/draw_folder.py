@@ -13,7 +13,9 @@ from drawhouse.sources.filesystem import Location
 def read_draw_folder(spark: SparkSession, folder: str) -> DataFrame:
     """A folder's .json files as rows of the save log. Files carry no `save_id`."""
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.json").load(folder)
-    return files.selectExpr(
+    # Spark charges 4 MB for opening a file and so starts a task for every 32 of these small ones.
+    tasks = max(spark.sparkContext.defaultParallelism, files.rdd.getNumPartitions() // 128)
+    return files.coalesce(tasks).selectExpr(
         "cast(NULL AS bigint) AS save_id",
         "substring_index(path, '/', -1) AS file_name",
         "modificationTime AS saved_at",

@@ -7,8 +7,7 @@ class Location:
     """A file or folder, resolved with the session's Hadoop settings and credentials."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._jvm = spark._jvm
-        self._new_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._new_path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -16,6 +15,9 @@ class Location:
         """The absolute path, with its scheme."""
         return self._files.makeQualified(self._path).toString()
 
+    def exists(self) -> bool:
+        return self._files.exists(self._path)
+
     def is_file(self) -> bool:
         return self._files.isFile(self._path)
 
@@ -34,7 +36,7 @@ class Location:
 
     def names(self) -> list[str]:
         """The names of a folder's entries; none if the folder does not exist."""
-        if not self._files.exists(self._path):
+        if not self.exists():
             return []
         return [entry.getPath().getName() for entry in self._files.listStatus(self._path)]
 
@@ -56,5 +58,5 @@ class Location:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._files.exists(self._path) or not self._files.rename(draft_path, self._path):
+        if self.exists() or not self._files.rename(draft_path, self._path):
             raise FileExistsError(self.uri())

@@ -12,6 +12,7 @@ a retention job may remove. A table has one writer at a time.
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 
@@ -23,7 +24,6 @@ from drawhouse.operators.latest import latest_per_key
 from drawhouse.sources.filesystem import Location
 from drawhouse.sources.scratch import cached
 
-_COMMIT_PREFIX = "commit-"
 _DATA_PREFIX = "data-"
 _RANGE = "key_range"
 
@@ -55,13 +55,11 @@ class Table:
 
     def version(self, number: int | None = None) -> Version | None:
         """The version with a number, or else the latest; None if nothing was ever committed."""
-        name = self._latest_commit() if number is None else _commit_name(number)
-        if name is None:
-            return None
-        return Version(**json.loads(Location(self.spark, f"{self.path}/{name}").read_text()))
+        number = number or self._latest_number()
+        return Version(**json.loads(self._commit_file(number).read_text())) if number else None
 
     def exists(self) -> bool:
-        return self._latest_commit() is not None
+        return self._commit_file(1).exists()
 
     def create(self, schema: StructType, **notes) -> None:
         """Create the table, empty, unless it exists."""
@@ -87,9 +85,17 @@ class Table:
         unused = (name for name in names if name.startswith(_DATA_PREFIX) and name not in used)
         return sorted(f"{self.path}/{name}" for name in unused)
 
-    def _latest_commit(self) -> str | None:
-        names = Location(self.spark, self.path).names()
-        return max((name for name in names if name.startswith(_COMMIT_PREFIX)), default=None)
+    def _commit_file(self, number: int) -> Location:
+        return Location(self.spark, f"{self.path}/commit-{number:08d}.json")
+
+    def _latest_number(self) -> int:
+        """Found by bisection, because a stream commits far too often for listing the folder."""
+        absent = 1
+        while self._commit_file(absent).exists():
+            absent *= 2
+        unknown = range(absent // 2 + 1, absent)
+        present = bisect_left(unknown, True, key=lambda n: not self._commit_file(n).exists())
+        return absent // 2 + present
 
     def _current(self) -> Version:
         version = self.version()
@@ -114,9 +120,8 @@ class Table:
     ) -> None:
         number, kept_notes = (previous.number + 1, previous.notes) if previous else (1, {})
         version = Version(number, schema.jsonValue(), folders, kept_notes | notes)
-        Location(self.spark, f"{self.path}/{_commit_name(number)}").publish_text(
-            json.dumps(asdict(version)), draft=f"{self.path}/_draft-{uuid.uuid4().hex}"
-        )
+        draft = f"{self.path}/_draft-{uuid.uuid4().hex}"
+        self._commit_file(number).publish_text(json.dumps(asdict(version)), draft)
 
 
 class CsvTable(Table):
@@ -196,10 +201,6 @@ class KeyedTable(Table):
         return [f"{folder}/{name}" for name in sorted(names) if name.startswith(_RANGE)]
 
 
-def _commit_name(number: int) -> str:
-    return f"{_COMMIT_PREFIX}{number:08d}.json"
-
-
 def _new_folder() -> str:
     return f"{_DATA_PREFIX}{uuid.uuid4().hex}"
 

@@ -10,7 +10,8 @@ numbered AS (
     SELECT *, count(*) FILTER (after_pause) OVER (PARTITION BY file_name ORDER BY instant) AS burst
     FROM paused
 )
-SELECT file_name, min(instant) AS first_saved_at, max(instant) AS last_saved_at, count(*) AS save_qtty
+SELECT
+    file_name, min(instant) AS first_saved_at, max(instant) AS last_saved_at, count(*) AS save_qtty
 FROM numbered
 GROUP BY file_name, burst
 HAVING count(*) > 1

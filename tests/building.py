@@ -106,7 +106,9 @@ def landed(number: int, balls=FIRST_FIFTEEN, **members) -> tuple:
     return number, document(number, balls, **members), hours(-100)
 
 
-def save(save_id: int, number: int, hour: float, balls=FIRST_FIFTEEN, name=None, **members) -> tuple:
+def save(
+    save_id: int, number: int, hour: float, balls=FIRST_FIFTEEN, name=None, **members
+) -> tuple:
     return save_id, name or f"{number}.json", hours(hour), document(number, balls, **members)
 
 
@@ -132,7 +134,7 @@ def _awkward_members() -> list[dict]:
         {"valorArrecadado": "77.10", "valorAcumuladoProximoConcurso": None, "novidade": 1.0},
         {"listaRateioPremio": None, "listaMunicipioUFGanhadores": None},
         {"listaRateioPremio": [tier(14), tier(15, 3), tier(15, 9), tier(10), {"faixa": 6}]},
-        {"listaRateioPremio": [tier(15, None, "n/d"), tier(13) | {"descricaoFaixa": "com 13 de 25"}]},
+        {"listaRateioPremio": [tier(15, None, "n/d"), {"descricaoFaixa": "com 13 de 25"}]},
         {
             "listaMunicipioUFGanhadores": [
                 place("Canal Eletrônico", None, 2),
@@ -144,6 +146,7 @@ def _awkward_members() -> list[dict]:
                 place("All", "ALL"),
             ]
         },
+        {"listaRateioPremio": [{}]},
         {"balls": []},
         {"balls": ["??", None, 26, 0]},
         {"balls": FIRST_FIFTEEN[:13]},

@@ -45,7 +45,8 @@ def assert_rows(result: DataFrame, expected: list[tuple]) -> None:
     for row, wanted in zip(actual, _sorted_rows(expected)):
         if row != wanted:
             assert row == tuple(
-                pytest.approx(v, rel=1e-10, abs=1e-300) if isinstance(v, float) else v for v in wanted
+                pytest.approx(value, rel=1e-10, abs=1e-300) if isinstance(value, float) else value
+                for value in wanted
             )
 
 

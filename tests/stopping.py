@@ -17,6 +17,6 @@ def stopped_before_commit_of(table_name: str):
             raise InterruptedError("stopped by the test")
         publish(location, text, draft)
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(Location, "publish_text", publish_or_stop)
         yield

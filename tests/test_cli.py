@@ -52,6 +52,8 @@ def test_the_ways_of_landing(run, tmp_path):
 
     write_table(tmp_path / "arriving" / "1.parquet", "draw_files", [save(9, 77, 9)])
     assert "77.json" in run("stream landing --warehouse {}/w --saves {}/arriving")[1]
+    assert len(run("unused --table {}/w/landing/raw")[1].splitlines()) == 2
+
     run("export --saves {}/data/draw_files.parquet --to {}/latest --latest")
     assert [file.name for file in (tmp_path / "latest").iterdir()] == ["4.json"]
 
@@ -62,6 +64,11 @@ def test_the_holiday_file_has_a_header_and_is_sorted(run, tmp_path):
     assert file.read_text() == "holiday_date,holiday_name\n2021-01-01,DIA A\n2021-05-01,DIA B\n"
 
 
+def test_a_dictionary_can_be_kept_as_csv(run, tmp_path):
+    (tmp_path / "data" / "holiday_feed.csv").write_text('day,name\n2021-04-21,"Um, ""Dois"""\n')
+    assert 'UM, "DOIS"' in run("query build_holiday_dictionary --data {}/data")[1]
+
+
 def test_a_query_that_is_a_check_sets_the_exit_status(run, awkward_dir):
     assert "check_unique_keys" in run("list")[1]
     assert run("query check_unique_keys --data {}/data")[0] == 0

@@ -22,9 +22,13 @@ def evaluate(spark, function, values, kind="string"):
 @pytest.mark.parametrize(
     ("conversion", "good", "bad"),
     [
-        (convert.to_int, {"07": 7, "7.0": 7, "1.2E1": 12, "-3": -3}, ["7.5", "??", "", "3000000000"]),
+        (
+            convert.to_int,
+            {"07": 7, "7.0": 7, "1.2E1": 12, "-3": -3},
+            ["7.5", "??", "", "3000000000"],
+        ),
         (convert.to_bigint, {"3000000000": 3_000_000_000}, ["true", "9" * 20, "NaN", "1e400"]),
-        (convert.to_amount, {"12.3": Decimal("12.30"), "1.5E7": 15_000_000}, ["1,5", "1e17", "n/d"]),
+        (convert.to_amount, {"12.3": Decimal("12.3"), "1.5E7": 15_000_000}, ["1,5", "1e17", "n/d"]),
         (convert.to_boolean, {"true": True, "false": False}, ["1", "yes", ""]),
         (convert.first_number, {"com 15 de 25": 15}, ["extra", "9" * 12]),
         (
@@ -49,14 +53,16 @@ def test_normalize_text_agrees_with_unicode_decomposition(spark):
         decomposed = unicodedata.normalize("NFD", value.strip(" ").upper())
         return "".join(c for c in decomposed if not unicodedata.category(c).startswith("M"))
 
-    alphabets = "".join(map(chr, [*range(0xC0, 0x180), *range(0x386, 0x460), *range(0x1E00, 0x1F00)]))
+    code_points = [*range(0xC0, 0x180), *range(0x386, 0x460), *range(0x1E00, 0x1F00)]
+    alphabets = "".join(map(chr, code_points))
     values = ["  São José\t ", "são", " x", "", alphabets, *alphabets]
     assert evaluate(spark, text.normalize_text, values) == list(map(expected, values))
 
 
 def test_ascii_fold_agrees_with_compatibility_decomposition_for_every_character(spark):
     def expected(value):
-        return unicodedata.normalize("NFKD", value).encode("ascii", "ignore").decode().strip().upper()
+        decomposed = unicodedata.normalize("NFKD", value)
+        return decomposed.encode("ascii", "ignore").decode().strip().upper()
 
     characters = [chr(point) for point in range(0x110000)]
     decomposable = "".join(c for c in characters if unicodedata.decomposition(c))
@@ -77,7 +83,7 @@ def test_strip_nuls_changes_string_values_only(spark):
 
     cases = [(noise(), noise(), noise()) for _ in range(2000)]
     cases += [(name, "a\0" * 20_000, "") for name in ("plain", "with\0")]
-    bodies = [json.dumps({name: one, "in": [{name: other}]}, indent=1) for name, one, other in cases]
+    bodies = [json.dumps({name: a, "in": [{name: b}]}, indent=1) for name, a, b in cases]
     assert list(map(json.loads, evaluate(spark, strip_nuls, bodies))) == [
         {name: one.replace("\0", ""), "in": [{name: other.replace("\0", "")}]}
         for name, one, other in cases
@@ -89,7 +95,8 @@ def test_ties_go_up_where_a_double_would_fall_short(spark):
         return numbers.ratio_half_up(x, "200", 2)
 
     assert evaluate(spark, over_200, [201, 1, 0, 29], "bigint") == [1.01, 0.01, 0.0, 0.15]
-    assert evaluate(spark, lambda x: numbers.percentage("1", x), [3, 0], "bigint") == [33.3333, None]
+    shares = evaluate(spark, lambda x: numbers.percentage("1", x), [3, 0], "bigint")
+    assert shares == [33.3333, None]
 
 
 def test_utc_day_ignores_the_session_time_zone(spark):
@@ -107,7 +114,8 @@ def test_erfc_keeps_its_precision_far_into_the_tail(spark):
 
 
 def test_chi_square_tail_meets_tabulated_critical_values(spark):
-    found = evaluate(spark, lambda x: tails.chi_square_tail(x, 24), [0, 36.415, 42.980, 1e9], "double")
+    statistics = [0, 36.415, 42.980, 1e9]
+    found = evaluate(spark, lambda x: tails.chi_square_tail(x, 24), statistics, "double")
     assert found == pytest.approx([1, 0.05, 0.01, 0], abs=1e-5)
     with pytest.raises(ValueError):
         tails.chi_square_tail("x", 3)

@@ -31,7 +31,8 @@ def test_loaded_payloads_are_the_winning_documents(spark, request, tables):
         expected = json.loads(file["payload"])
         assert (row.file_name, row.save_id) == (file["file_name"], file["save_id"])
         assert json.loads(row.payload) == expected
-        assert (row.draw_location, row.remarks) == (expected["localSorteio"], expected["observacao"])
+        assert row.draw_location == expected["localSorteio"]
+        assert row.remarks == expected["observacao"]
         assert row.fetched_at is not None
 
 

@@ -3,6 +3,7 @@
 import pytest
 
 from drawhouse import plain_sql
+from drawhouse.plans.catalog import select_tables
 from drawhouse.registry import QUERIES
 from tests.comparing import assert_matches_sql
 
@@ -16,6 +17,6 @@ def test_on_awkward_tables(spark, awkward_dir, name):
     assert_matches_sql(QUERIES[name](spark, awkward_dir), name, awkward_dir)
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_sample_tables(spark, sample_dir, name):
+@pytest.mark.parametrize("name", select_tables(["gold"]))
+def test_marts_on_sample_tables(spark, sample_dir, name):
     assert_matches_sql(QUERIES[name](spark, sample_dir), name, sample_dir)

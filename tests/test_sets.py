@@ -22,7 +22,7 @@ def weighted(spark, draws):
 
 def test_subset_counts_cover_the_universe_and_take_draws_back(spark):
     rng = random.Random(0)
-    draws = [(rng.sample(range(3, 26), rng.randrange(16)), rng.choice([1, 7, -2])) for _ in range(30)]
+    draws = [(rng.sample(range(3, 26), rng.randrange(16)), weight) for weight in [1, 7, -2] * 10]
     expected = [
         (pack(triple), sum(weight for balls, weight in draws if set(triple) <= set(balls)))
         for triple in combinations(range(1, 26), 3)
@@ -109,7 +109,7 @@ def test_itemset_counts_of_other_sizes(spark, size):
         size,
     )
     held = {c: sum(set(c) <= set(b) for b in baskets) for c in combinations("abcdefg", size)}
-    assert_rows(counts, [(*combination, count, 25.0 * count) for combination, count in held.items()])
+    assert_rows(counts, [(*items, count, 25.0 * count) for items, count in held.items()])
 
 
 @pytest.mark.parametrize("finish_edges", [0, 40, 1000])

@@ -37,7 +37,8 @@ def normal_tail(z):
 def chi_square_tail(statistic):
     """The tail for 24 degrees of freedom, by Gauss-Laguerre integration of the density."""
     nodes, weights = np.polynomial.laguerre.laggauss(8)
-    return math.exp(-statistic / 2) * float(weights @ (nodes + statistic / 2) ** 11) / math.gamma(12)
+    half = statistic / 2
+    return math.exp(-half) * float(weights @ (nodes + half) ** 11) / math.gamma(12)
 
 
 def together(draws, size):
@@ -76,7 +77,8 @@ def test_ball_pair_tests(spark, data_dir, draws):
         tests.append((*pair, count, 0.35 * n, z, normal_tail(z)))
     tests.sort(key=lambda test: test[-1])
     adjusted = accumulate((min(1.0, (300 - i) * test[-1]) for i, test in enumerate(tests)), max)
-    assert_rows(queries.ball_pair_tests(spark, data_dir), [(*t, a) for t, a in zip(tests, adjusted)])
+    expected = [(*test, p) for test, p in zip(tests, adjusted)]
+    assert_rows(queries.ball_pair_tests(spark, data_dir), expected)
 
 
 def test_quintet_outliers(spark, data_dir, draws):
@@ -207,7 +209,8 @@ def test_sales_forecast_holds_its_own_and_never_sees_later_sales(spark, sample_d
     observed = models.sales_observations(documents, read_holidays(spark, sample_dir))
     prices = read_table(spark, sample_dir, "bet_prices")
     forecast = models.sales_forecast(observed, prices)
-    errors = [abs(math.log(r.predicted_amt / float(r.collected_amt))) for r in forecast.rows.collect()]
+    rows = forecast.rows.collect()
+    errors = [abs(math.log(row.predicted_amt / float(row.collected_amt))) for row in rows]
     assert len(errors) == (~early).sum()
     assert forecast.score == pytest.approx(np.mean(errors))
     assert forecast.score <= 1.15 * np.abs(plain - sales[~early]).mean()
@@ -231,10 +234,12 @@ def test_fair_balls_are_predicted_at_chance(spark, sample_dir):
     rows = prediction.rows.collect()
     assert (len(rows), sum(row.picked_flg for row in rows)) == (25 * scored, 15 * scored)
     assert np.mean([row.probability for row in rows]) == pytest.approx(0.6, abs=0.02)
-    assert prediction.score == pytest.approx(sum(r.picked_flg and r.drawn_flg for r in rows) / scored)
+    hits = sum(row.picked_flg and row.drawn_flg for row in rows)
+    assert prediction.score == pytest.approx(hits / scored)
     assert prediction.score == pytest.approx(9, abs=0.02 + 6 / math.sqrt(scored))
 
 
 def test_rigged_balls_are_predicted_better_than_chance(spark):
     rigged = [(n, pack([*range(11, 25), 1 + n % 10])) for n in range(100)]
-    assert models.ball_prediction(frame(spark, rigged, "contest_nbr bigint, ball_set int")).score >= 14
+    draws = frame(spark, rigged, "contest_nbr bigint, ball_set int")
+    assert models.ball_prediction(draws).score >= 14

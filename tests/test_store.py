@@ -37,6 +37,13 @@ def test_a_reader_keeps_its_version_and_nothing_is_deleted(spark, tmp_path):
     assert [Path(folder).name for folder in table.unused_folders()] == table.version(1).folders
 
 
+def test_versions_are_numbered_one_by_one(spark, tmp_path):
+    table = Table(spark, str(tmp_path))
+    for number in range(1, 10):
+        table.replace(rows(spark, (1, number)))
+        assert table.version().number == number
+
+
 def test_csv_keeps_awkward_text(spark, tmp_path):
     values = list(enumerate(['a, "b"', " padded ", "two\nlines", "", None, "back\\slash", "pão"]))
     table = CsvTable(spark, str(tmp_path))

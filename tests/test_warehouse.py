@@ -36,7 +36,8 @@ def test_every_table_and_column_is_stored_with_a_description(warehouse):
 
 def test_what_was_set_aside_is_kept(warehouse):
     set_aside = warehouse.read("audit", "tiers_set_aside").select("element_nbr", "reason_cd")
-    assert_rows(set_aside, [(3, "repeated_tier_number"), (5, "no_tier_number")])
+    expected = [(1, "no_tier_number"), (3, "repeated_tier_number"), (5, "no_tier_number")]
+    assert_rows(set_aside, expected)
     reworded = warehouse.read("audit", "reworded_tiers").select("prize_tier_desc")
     assert_rows(reworded, [("13 ACERTOS",), ("COM 13 DE 25",)])
 
@@ -62,13 +63,15 @@ def test_tables_are_selected_by_layer_group_or_name():
 
 def test_the_suite_finds_the_dirt_and_keeps_the_failing_rows(spark, warehouse, awkward_dir):
     result = run_suite(warehouse, read_table(spark, awkward_dir, "venue_aliases"))
-    report = {row[:3]: row.failed_key_qtty for row in warehouse.read("audit", "test_report").collect()}
+    stored = warehouse.read("audit", "test_report").collect()
+    report = {row[:3]: row.failed_key_qtty for row in stored}
     assert result.failure_qtty == sum(map(bool, report.values())) > 0
     assert not any(n for (*_, kind), n in report.items() if kind in ("unique", "foreign_key"))
 
     failures = warehouse.read("audit", "test_failures")
     lost = failures.where("check_cd LIKE 'reaches%'").selectExpr("bigint(key_desc)")
-    assert_rows(lost, [row[:1] for row in as_rows(run_plain_sql("check_cube_complete", awkward_dir))])
+    dropped = as_rows(run_plain_sql("check_cube_complete", awkward_dir))
+    assert_rows(lost, [row[:1] for row in dropped])
     for check, stated_as in {
         ("ball_frequency", "*_pct", "sums_to_100"): "check_frequency_sums",
         ("ball_quintets", "together_qtty", "counts_every_contest"): "check_quintet_total",
