@@ -6,8 +6,6 @@ row that joins is a real match. All of it runs on distinct ball sets, of which a
 given 13-ball subset, so no key is hot however often a draw repeats.
 """
 
-from math import comb
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +13,7 @@ from drawhouse.functions.counting import exactly_shared
 from drawhouse.game import DRAW_SIZE
 from drawhouse.operators.frames import project, spread, summarize
 from drawhouse.operators.latest import top_per_key
-from drawhouse.operators.lattice import near_subsets
+from drawhouse.operators.lattice import near_subsets, subset_neighbours
 from drawhouse.operators.pairs import key_sizes, linked_pairs
 from drawhouse.sources.scratch import materialize
 
@@ -66,43 +64,27 @@ def neighbour_counts(draws: DataFrame, min_shared: int) -> DataFrame:
     neighbour once per common subset, and inclusion-exclusion turns those sums into exact counts.
     """
     draws = materialize(draws.select("contest_nbr", "ball_set"))
-    levels = range(DRAW_SIZE, min_shared - 1, -1)
-    distinct = project(
-        distinct_draws(draws),
-        "ball_set",
-        "copy_qtty",
-        first="earliest[0]",
-        second="get(earliest, 1)",
-    )
-    holders = (
-        "OVER (PARTITION BY subset ORDER BY first "
-        "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
-    )
-    smallest = f"min(first) {holders}"
-    contained = project(
-        near_subsets(spread(distinct), "ball_set", DRAW_SIZE - min_shared),
-        "*",
-        others=f"sum(copy_qtty) {holders} - copy_qtty",
-        best=f"if(first = {smallest}, nth_value(first, 2) {holders}, {smallest})",
+    distinct = materialize(distinct_draws(draws))
+    sizes = range(min_shared, DRAW_SIZE)
+    neighbours = subset_neighbours(
+        project(distinct, "ball_set", weight="copy_qtty", id="earliest[0]"), sizes
     )
-    per_set = summarize(
-        contained.where("others > 0 OR subset = ball_set"),
+    met = {size: f"coalesce(met_{size}, 0)" for size in sizes}
+    counts = {f"shared_{size}_qtty": exactly_shared(size, met) for size in sizes}
+    counts[f"shared_{DRAW_SIZE}_qtty"] = "copy_qtty - 1"
+    closest_first = ", ".join(f"nearest_{size}" for size in reversed(sizes))
+    answers = project(
+        distinct.join(neighbours, "ball_set", "left"),
         "ball_set",
-        "copy_qtty",
-        "first",
-        "second",
-        **{f"sum_{k}": f"sum(if(bit_count(subset) = {k}, others, 0))" for k in levels},
-        **{f"best_{k}": f"min(if(bit_count(subset) = {k}, best, NULL))" for k in levels},
+        first_nbr="earliest[0]",
+        match_of_first=f"coalesce(get(earliest, 1), {closest_first})",
+        **counts,
     )
-    sums = {k: f"(sum_{k} + {comb(DRAW_SIZE, k)} * (copy_qtty - 1))" for k in levels}
-    counts = {f"shared_{k}_qtty": exactly_shared(k, sums) for k in reversed(levels)}
-    nearest = f"coalesce({', '.join(f'best_{k}' for k in levels)})"
-    answers = project(per_set, "ball_set", "first", "second", nearest=nearest, **counts)
     return project(
         join_per_draw(draws, answers),
         "contest_nbr",
         *counts,
-        best_match_nbr="if(contest_nbr = first, coalesce(second, nearest), first)",
+        best_match_nbr="if(contest_nbr = first_nbr, match_of_first, first_nbr)",
     )
 
 

@@ -1,6 +1,8 @@
-"""The two array routines that run inside tasks, each on a share of the data of bounded size."""
+"""The array routines that run inside tasks, each on a share of the data of bounded size."""
 
 import sys
+from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 from pyspark import cloudpickle
@@ -57,6 +59,43 @@ def _fold_rows(table: np.ndarray, combine: np.ufunc) -> None:
         combine(pairs[:, 0], pairs[:, 1], out=pairs[:, 0])
 
 
+def meet_in_subsets(
+    sets: np.ndarray, weights: np.ndarray, ids: np.ndarray, size: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """For each 20-bit set, look at the other rows that contain each of its subsets of `size` bits.
+
+    Returns their weights, summed once per common subset, and the smallest of their distinct ids.
+    """
+    total = np.zeros(_HALF * _HALF, np.int64)
+    smallest, runner_up = np.full((2, len(total)), _LIMITS.max)
+    memberships = list(_subsets_of_size(sets, size))
+    for rows, subsets in memberships:
+        np.add.at(total, subsets, weights[rows])
+        np.minimum.at(smallest, subsets, ids[rows])
+    for rows, subsets in memberships:
+        beaten = ids[rows] != smallest[subsets]
+        np.minimum.at(runner_up, subsets[beaten], ids[rows[beaten]])
+
+    met, nearest = np.zeros(len(sets), np.int64), np.full(len(sets), _LIMITS.max)
+    for rows, subsets in memberships:
+        met[rows] += total[subsets] - weights[rows]
+        other = np.where(ids[rows] == smallest[subsets], runner_up[subsets], smallest[subsets])
+        nearest[rows] = np.minimum(nearest[rows], other)
+    return met, nearest
+
+
+def _subsets_of_size(sets: np.ndarray, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each choice of bits to drop: the rows that can drop them, and what remains."""
+    surplus = subset_sizes()[sets] - size
+    for count in range(surplus.max() + 1):
+        rows = np.flatnonzero(surplus == count).astype(np.int32)
+        candidates = sets[rows]
+        for bits in combinations(range(TAIL_BITS), count):
+            dropped = sum(1 << bit for bit in bits)
+            able = candidates & dropped == dropped
+            yield rows[able], candidates[able] ^ dropped
+
+
 def sum_of_pairs(counts: np.ndarray) -> int:
     """The exact sum of C(count, 2). The counts are squared in two parts, which cannot overflow."""
     high, low = counts >> 20, counts & ((1 << 20) - 1)

@@ -20,10 +20,17 @@ from drawhouse.functions.ball_sets import ALL_BALLS
 from drawhouse.functions.literals import listed
 from drawhouse.game import BALL_COUNT
 from drawhouse.operators.frames import literal_frame, project, spread, summarize
-from drawhouse.operators.kernels import TAIL_BITS, fold_supersets, subset_sizes, sum_of_pairs
+from drawhouse.operators.kernels import (
+    TAIL_BITS,
+    fold_supersets,
+    meet_in_subsets,
+    subset_sizes,
+    sum_of_pairs,
+)
 
 _HEADS = 1 << (BALL_COUNT - TAIL_BITS)
 _TAIL = (1 << TAIL_BITS) - 1
+_NEIGHBOUR_FOLDS = {"met": "sum", "nearest": "min"}
 
 
 def near_subsets(rows: DataFrame, ball_set: str, max_dropped: int) -> DataFrame:
@@ -118,10 +125,42 @@ def superset_totals(draws: DataFrame, probes: DataFrame, measures: Mapping[str,
     return paired.applyInArrow(answer_shard, schema).drop("head")
 
 
-def _shards(draws: DataFrame, measures: Mapping[str, str], by: Sequence[str] = ()) -> GroupedData:
-    totals = {name: f"{how}({name})" for name, how in measures.items()}
-    distinct = summarize(draws, *by, "ball_set", **totals)
-    heads = distinct.selectExpr("*", f"explode(sequence(0, {_HEADS - 1})) AS head")
+def subset_neighbours(distinct: DataFrame, sizes: Sequence[int]) -> DataFrame:
+    """For distinct sets with a unique `id`: the other sets that share a subset of each given size.
+
+    `met_<size>` sums their weights once per common subset, and `nearest_<size>` is their smallest
+    id. A set without any such neighbour gets no row.
+    """
+
+    def meet_in_shard(key, shard):
+        tails, weights, ids = (shard[name].to_numpy() for name in ("tail", "weight", "id"))
+        columns, has_neighbour = {"ball_set": shard["ball_set"]}, False
+        for size in sizes:
+            met, nearest = meet_in_subsets(tails, weights, ids, size - key[0].as_py().bit_count())
+            columns |= {f"met_{size}": met, f"nearest_{size}": pa.array(nearest, mask=met == 0)}
+            has_neighbour |= met > 0
+        return pa.table(columns).filter(has_neighbour)
+
+    folds = {f"{name}_{size}": how for size in sizes for name, how in _NEIGHBOUR_FOLDS.items()}
+    useful = _per_head(distinct).where(f"bit_count(head) + bit_count(tail) >= {min(sizes)}")
+    schema = ", ".join(["ball_set int", *(f"{name} bigint" for name in folds)])
+    partial = spread(useful, "head").groupBy("head").applyInArrow(meet_in_shard, schema)
+    return summarize(partial, "ball_set", **_aggregates(folds))
+
+
+def _aggregates(folds: Mapping[str, str]) -> dict[str, str]:
+    return {name: f"{how}({name})" for name, how in folds.items()}
+
+
+def _per_head(sets: DataFrame) -> DataFrame:
+    """One row per set and `head` that it contains, with the set's `tail`."""
+    heads = sets.selectExpr("*", f"explode(sequence(0, {_HEADS - 1})) AS head")
     contained = heads.where(f"(shiftright(ball_set, {TAIL_BITS}) & head) = head")
-    rows = project(contained, *by, "head", *measures, tail=f"ball_set & {_TAIL}")
-    return spread(rows, *by, "head").groupBy(*by, "head")
+    return project(contained, "*", tail=f"ball_set & {_TAIL}")
+
+
+def _shards(draws: DataFrame, measures: Mapping[str, str], by: Sequence[str] = ()) -> GroupedData:
+    totals = _aggregates(measures)
+    rows = _per_head(summarize(draws, *by, "ball_set", **totals))
+    # Summing by tail needs no further shuffle and leaves at most 2^20 rows in a shard.
+    return summarize(spread(rows, *by, "head"), *by, "head", "tail", **totals).groupBy(*by, "head")

@@ -16,7 +16,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # So little data is not worth a task and a file per core in every table that is written from it.
 _ONE_FILE_BYTES = 4 << 20
 
-_BROADCAST_ROWS = 1_000_000
+BROADCAST_ROWS = 1_000_000
 
 
 def scratch_root(spark: SparkSession) -> str:
@@ -54,7 +54,7 @@ def materialize_measured(rows: DataFrame, **measures: str) -> tuple[DataFrame, d
 def join_side(rows: DataFrame) -> DataFrame:
     """Materialise rows of a few numbers each, marked for broadcast if they turn out to be few."""
     stored, seen = materialize_measured(rows, row_qtty="count(*)")
-    return F.broadcast(stored) if seen["row_qtty"] <= _BROADCAST_ROWS else stored
+    return F.broadcast(stored) if seen["row_qtty"] <= BROADCAST_ROWS else stored
 
 
 def stage(rows: DataFrame) -> DataFrame:

@@ -8,13 +8,15 @@ from tests import building
 
 @pytest.fixture(scope="session")
 def spark():
+    """Tasks get a second attempt, and a join without a condition is an error."""
     settings = {
         "spark.sql.shuffle.partitions": "3",
+        "spark.sql.crossJoin.enabled": "false",
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
     }
-    return build_session("local[4]", settings)
+    return build_session("local[4,2]", settings)
 
 
 @pytest.fixture(scope="session")

@@ -10,7 +10,7 @@ import pytest
 
 from drawhouse.analysis.combinations import frequent_sets
 from drawhouse.operators import basket_similarity, components, kernels, lattice, pairs
-from drawhouse.operators.ball_similarity import similar_pairs
+from drawhouse.operators.ball_similarity import neighbour_counts, similar_pairs
 from drawhouse.operators.itemsets import itemset_counts
 from tests.building import FIRST_FIFTEEN, frame, pack
 from tests.comparing import assert_rows
@@ -82,6 +82,21 @@ def test_similar_pairs_with_a_draw_spread_over_tiles(spark, monkeypatch, min_sha
     )
 
 
+def test_neighbour_counts_down_to_twelve_shared_balls(spark):
+    rng = random.Random(0)
+    sets = [pack(rng.sample([*range(1, 10), *range(16, 26)], 15)) for _ in range(60)]
+    sets += [*sets[:3], sets[0], pack([*range(6, 17), 1, 20, 21, 25])]
+    rng.shuffle(sets)
+    expected = []
+    for number, own in enumerate(sets):
+        shared = {n: (own & other).bit_count() for n, other in enumerate(sets) if n != number}
+        counts, best = Counter(shared.values()), max(shared, key=shared.get)
+        matches = [counts[size] for size in range(12, 16)]
+        expected.append((number, *matches, best if any(matches) else None))
+    draws = frame(spark, enumerate(sets), "contest_nbr bigint, ball_set int")
+    assert_rows(neighbour_counts(draws, 12), expected)
+
+
 @pytest.mark.parametrize("min_shared", [1, 2, 3])
 def test_similar_baskets_with_a_hot_item_and_large_baskets(spark, monkeypatch, min_shared):
     monkeypatch.setattr(pairs, "TILE_ROWS", 4)
