@@ -164,7 +164,7 @@ def _build(spark: SparkSession, args: Arguments) -> CheckResult:
     """Build the layers from the landing table and verify their keys."""
     warehouse = Warehouse(spark, args.warehouse)
     dictionaries = warehouse.store_dictionaries(_dictionaries(spark, args))
-    keys = warehouse.build_verified(warehouse.landing.table.read(), dictionaries, args.select)
+    keys = warehouse.build_verified(warehouse.landing.documents(), dictionaries, args.select)
     warehouse.row_counts(select_tables(args.select)).show(truncate=False)
     return keys
 

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from drawhouse.functions.text import ascii_fold
-from drawhouse.operators.frames import project, summarize
+from drawhouse.operators.frames import project, summarize, union_all
 from drawhouse.sources.tables import read_table
 
 FIRST_HOLIDAY_YEAR = 2003
@@ -22,6 +22,13 @@ class Dictionaries:
     ball_orders: DataFrame
     venue_aliases: DataFrame
 
+    def fingerprint(self) -> int:
+        """A number that changes when a holiday or an alias does. The other two never change."""
+        entries = union_all(
+            rows.selectExpr("xxhash64(*) AS entry") for rows in (self.holidays, self.venue_aliases)
+        )
+        return entries.selectExpr("coalesce(bit_xor(entry), 0)").first()[0]
+
 
 def holiday_dictionary(
     feed: DataFrame, first_year: int = FIRST_HOLIDAY_YEAR, last_year: int = LAST_HOLIDAY_YEAR

@@ -25,6 +25,7 @@ from drawhouse.sources.saves import (
 )
 from drawhouse.sources.scratch import cached, materialize
 from drawhouse.sources.store import KeyedTable, Table, Version
+from drawhouse.sources.tables import spread_if_small
 
 log = logging.getLogger(__name__)
 
@@ -89,6 +90,10 @@ class Landing:
         rows = project(landed, "contest_number", "payload", "fetched_at", **unknown_origin)
         self.table.upsert(rows)
 
+    def documents(self) -> DataFrame:
+        """The table's rows, partitioned for parsing."""
+        return spread_if_small(self.table.read(), self.table.path, "contest_number")
+
     def high_water_mark(self) -> int:
         """The greatest landed contest number, 0 if there is none."""
         if not self.table.exists():

@@ -62,7 +62,7 @@ def upsert_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     before = project(landing.table.read(), "contest_number", was_stored="true")
     landing.load(read_saves(spark, data_dir))
     shown = ("draw_date", "collected_amount", "remarks")
-    merged = typed_members(landing.table.read(), *shown).join(before, "contest_number", "left")
+    merged = typed_members(landing.documents(), *shown).join(before, "contest_number", "left")
     return merged.selectExpr(
         "contest_number",
         "if(save_id IS NULL, 'kept', if(was_stored, 'replaced', 'inserted')) AS outcome",

@@ -14,7 +14,7 @@ from drawhouse.sources.filesystem import Location
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # So little data is not worth a task and a file per core in every table that is written from it.
-_ONE_FILE_BYTES = 4 << 20
+_TINY_BYTES = 4 << 20
 
 BROADCAST_ROWS = 1_000_000
 
@@ -62,8 +62,8 @@ def stage(rows: DataFrame) -> DataFrame:
     folder = scratch_folder(rows.sparkSession, "staged")
     rows.write.parquet(folder)
     staged = rows.sparkSession.read.schema(rows.schema).parquet(folder)
-    is_tiny = Location(rows.sparkSession, folder).is_smaller_than(_ONE_FILE_BYTES)
-    return staged.coalesce(1) if is_tiny else staged
+    is_tiny = Location(rows.sparkSession, folder).is_smaller_than(_TINY_BYTES)
+    return staged.coalesce(2) if is_tiny else staged
 
 
 @contextmanager

@@ -167,25 +167,25 @@ class KeyedTable(Table):
         schema = StructType.fromJson(previous.schema)
         self._commit(previous, schema, kept + self._write(rows), notes)
 
-    def upsert(self, rows: DataFrame, newer: Sequence[str] = ()) -> None:
+    def upsert(self, rows: DataFrame, newer: Sequence[str] = (), **notes) -> None:
         """Insert or replace rows, which must have distinct keys. Doing it twice changes nothing.
 
         With `newer`, a stored row gives way only to one that is greater in those columns.
         """
         version = self.version()
         if version is None or not version.folders:
-            self.replace_ranges((), rows)
+            self.replace_ranges((), rows, **notes)
             return
         with cached(rows):
             ranges = self.ranges_of(rows)
-            if not ranges:
+            if not ranges and not notes:
                 return
             stored = self.read_ranges(ranges)
             if newer:
                 merged = latest_per_key(stored.unionByName(rows), [self.key], newer)
             else:
                 merged = stored.join(rows.select(self.key), self.key, "anti").unionByName(rows)
-            self.replace_ranges(ranges, merged)
+            self.replace_ranges(ranges, merged, **notes)
 
     def changes(self, old: Version | None, new: Version) -> tuple[DataFrame, DataFrame]:
         """The rows of the ranges that were rewritten between two versions: before and after."""
