@@ -74,7 +74,7 @@ def ball_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ball_gap_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long the balls stay away, beside what independence gives, to judge a long current gap."""
+    """How long the balls stay away, beside what independence gives."""
     return sequences.gap_distribution(read_complete_draws(spark, data_dir))
 
 

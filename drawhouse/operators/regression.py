@@ -14,7 +14,7 @@ from drawhouse.functions.literals import literal
 from drawhouse.operators.frames import evaluate_once, summarize
 
 # A column depends on others if they leave less than this share of its sum of squares unexplained.
-_DEPENDENCE = 1e-11
+_DEPENDENCE = 1e-10
 
 
 @dataclass(frozen=True)

@@ -58,6 +58,9 @@ DESCRIPTORS = {
 }
 
 PLACE = ("location_nm", "city_nm", "state_cd")
+DIMENSION_MEMBERS = tuple(
+    name for name in SCALARS if name not in AMOUNTS.values() or name in SPECIAL_DRAW_MEMBERS
+)
 RECORD_MEMBERS = (*SCALARS, "balls", "tiers", "municipalities")
 
 

@@ -21,7 +21,7 @@ from drawhouse.plans.refresh import StoredCube, StoredQuintets
 from drawhouse.plans.warehouse import AUDIT_LAYER, Warehouse, verify_keys, write_dictionary
 from drawhouse.sources.documents import SCALARS, read_documents, typed_members
 from drawhouse.sources.draw_folder import read_draw_folder, write_draw_folder
-from drawhouse.sources.saves import classify_saves, latest_readable, readable_documents
+from drawhouse.sources.saves import classify_saves, latest_readable, typed_saves
 from drawhouse.sources.scratch import materialize, scratch_folder
 from drawhouse.sources.tables import read_landed, read_saves, read_table
 
@@ -91,10 +91,10 @@ def scan_draw_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save each contest as its own JSON file, and read that folder into typed rows."""
     folder = scratch_folder(spark, "draws")
     write_draw_folder(latest_readable(classify_saves(read_saves(spark, data_dir))), folder)
-    files = readable_documents(read_draw_folder(spark, folder))
+    files = read_draw_folder(spark, folder)
     shown = ("draw_date", "collected_amount", "balls")
     return project(
-        typed_members(files, *shown, "tiers", "municipalities"),
+        typed_saves(files, *shown, "tiers", "municipalities"),
         "contest_number",
         "file_name",
         *shown,
@@ -190,7 +190,7 @@ def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
 def dim_contest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The contest dimension: two date roles, the place, and the special-draw flag."""
     return silver.dim_contest(
-        read_documents(spark, data_dir, *SCALARS),
+        read_documents(spark, data_dir, *contests.DIMENSION_MEMBERS),
         read_table(spark, data_dir, "venue_aliases"),
         contests.first_draw_day(read_documents(spark, data_dir, "draw_date")),
     )

@@ -14,14 +14,14 @@ from drawhouse.operators.frames import project, summarize, union_all
 from drawhouse.operators.history import version_history
 from drawhouse.plans import bronze, contests, gold, layers
 from drawhouse.plans import queries as warehouse_queries
-from drawhouse.plans.contests import AMOUNTS, DATE_AND_PLACE, RECORD_MEMBERS
+from drawhouse.plans.contests import AMOUNTS, DATE_AND_PLACE
 from drawhouse.plans.dictionaries import read_dictionaries, read_holidays
 from drawhouse.plans.landing import loaded_documents
 from drawhouse.plans.warehouse import Warehouse
 from drawhouse.quality import audits, invariants
 from drawhouse.quality.suite import known_venue_rule, run_suite
-from drawhouse.sources.documents import SCALARS, read_documents, typed_members
-from drawhouse.sources.saves import current_files, readable_documents, unreadable
+from drawhouse.sources.documents import SCALARS, read_documents
+from drawhouse.sources.saves import current_files, typed_saves, unreadable
 from drawhouse.sources.scratch import materialize, scratch_folder
 from drawhouse.sources.tables import read_landed, read_saves, read_table
 
@@ -110,7 +110,8 @@ _RELATIONSHIPS = [
 
 def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
     """The child rows without a parent, for the star's foreign keys and the lookups that feed it."""
-    documents = materialize(read_documents(spark, data_dir, *RECORD_MEMBERS))
+    members = (*contests.DIMENSION_MEMBERS, "balls", "tiers", "municipalities")
+    documents = materialize(read_documents(spark, data_dir, *members))
     plans = layers.typed_tables(documents, read_dictionaries(spark, data_dir))
     links = [
         rules.foreign_key(child, column, parent, f"{parent}_id")
@@ -214,8 +215,7 @@ def unmapped_venues(spark: SparkSession, data_dir: str) -> DataFrame:
 def contest_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each contest's published date, sales or balls changed, which an upsert forgets."""
     tracked = ("draw_date", "collected_amount", "balls")
-    saves = readable_documents(read_saves(spark, data_dir))
-    log = typed_members(saves, *tracked).drop("file_name").distinct()
+    log = typed_saves(read_saves(spark, data_dir), *tracked).drop("file_name").distinct()
     versions = version_history(log, "contest_number", "saved_at", "save_id", tracked)
     return versions.withColumnRenamed("observation_qtty", "save_qtty")
 

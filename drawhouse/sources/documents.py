@@ -32,7 +32,7 @@ class Scalar:
         return f"try_cast({value} AS string)"
 
     def typed(self, sent: str) -> str:
-        return self.conversion(sent)
+        return self.conversion(convert.without_nuls(sent))
 
 
 @dataclass(frozen=True)
@@ -47,7 +47,7 @@ class ScalarList:
         return f"coalesce({value}, array())"
 
     def typed(self, sent: str) -> str:
-        return f"transform({sent}, element -> {self.conversion('element')})"
+        return f"transform({sent}, element -> {self.conversion(convert.without_nuls('element'))})"
 
 
 @dataclass(frozen=True)
@@ -122,9 +122,13 @@ LISTS = {
 MEMBERS = SCALARS | LISTS
 
 
+def json_schema(members: Iterable[str]) -> str:
+    """The schema with which the named members are read from a document."""
+    return ", ".join(f"{MEMBERS[name].source} {MEMBERS[name].json_type}" for name in members)
+
+
 def _parse(rows: DataFrame, members: Iterable[str]) -> DataFrame:
-    schema = ", ".join(f"{MEMBERS[name].source} {MEMBERS[name].json_type}" for name in members)
-    return evaluate_once(rows, document=f"from_json(payload, '{schema}')")
+    return evaluate_once(rows, document=f"from_json(payload, '{json_schema(members)}')")
 
 
 def _as_sent(name: str) -> str:
@@ -137,10 +141,15 @@ def sent_members(rows: DataFrame, *members: str) -> DataFrame:
     return evaluate_once(_parse(rows, members), **sent).drop("payload", "document")
 
 
+def convert_members(parsed: DataFrame, members: Iterable[str]) -> DataFrame:
+    """Replace `payload`, and the `document` read from it by `json_schema`, by typed members."""
+    typed = {name: MEMBERS[name].typed(_as_sent(name)) for name in members}
+    return evaluate_once(parsed, **typed).drop("payload", "document")
+
+
 def typed_members(rows: DataFrame, *members: str) -> DataFrame:
     """Replace the column `payload` by the named members, typed. Other members are skipped."""
-    typed = {name: MEMBERS[name].typed(_as_sent(name)) for name in members}
-    return evaluate_once(_parse(rows, members), **typed).drop("payload", "document")
+    return convert_members(_parse(rows, members), members)
 
 
 def with_ball_set(documents: DataFrame) -> DataFrame:

@@ -4,43 +4,64 @@ from pyspark.sql import DataFrame
 
 from drawhouse.functions.convert import to_bigint
 from drawhouse.functions.json_text import strip_nuls
-from drawhouse.operators.frames import evaluate_once
+from drawhouse.operators.frames import evaluate_once, project
 from drawhouse.operators.latest import latest_per_key
+from drawhouse.sources.documents import convert_members, json_schema
 
 SAVE_ORDER = ("saved_at", "save_id")
 IS_JSON_FILE = "endswith(file_name, '.json')"
 IS_READABLE = "reason_cd IS NULL"
 
-# Spark's parser stops at the end of the first JSON value and never sees what follows it. Inside an
-# envelope, the closing member is reached only if the body is one well-formed value and no more.
-_ENVELOPE = """from_json(
-    concat('{"documents":[', body, '],"size":', octet_length(body), '}'),
-    'documents array<struct<numero string>>, size int, _malformed string',
-    map('columnNameOfCorruptRecord', '_malformed',
-        'allowSingleQuotes', 'false',
-        'allowNonNumericNumbers', 'false'))"""
-_DOCUMENT = "if(size(envelope.documents) = 1, get(envelope.documents, 0), NULL)"
-_CONTEST_NUMBER = to_bigint("get(envelope.documents, 0).numero")
-
+_NUMERO = "numero string"
+_CONTEST_NUMBER = to_bigint("document.numero")
 _REASON = f"""CASE
     WHEN NOT {IS_JSON_FILE} THEN 'not_a_json_file'
     WHEN body IS NULL OR body = '' THEN 'empty_file'
-    WHEN envelope._malformed IS NOT NULL
-        OR {_DOCUMENT} IS NULL
-        OR envelope.size IS DISTINCT FROM octet_length(body) THEN 'not_a_json_object'
+    WHEN document IS NULL THEN 'not_a_json_object'
     WHEN {_CONTEST_NUMBER} IS NULL THEN 'no_contest_number'
 END"""
 
 
+def _strictly_parsed(schema: str) -> str:
+    """The body as a struct, or null unless it is exactly one JSON object that fits the schema.
+
+    Spark's parser stops at the end of the first JSON value and never sees what follows it. Inside
+    an envelope, the closing member is reached only if the body is one well-formed value.
+    """
+    envelope = f"""from_json(
+        concat('{{"documents":[', body, '],"size":', octet_length(body), '}}'),
+        'documents array<struct<{schema}>>, size int, _malformed string',
+        map('columnNameOfCorruptRecord', '_malformed',
+            'allowSingleQuotes', 'false',
+            'allowNonNumericNumbers', 'false'))"""
+    intact = "e._malformed IS NULL AND size(e.documents) = 1 AND e.size = octet_length(body)"
+    return f"transform(array({envelope}), e -> if({intact}, e.documents[0], NULL))[0]"
+
+
+def _classify(saves: DataFrame, document: str) -> DataFrame:
+    judged = evaluate_once(evaluate_once(saves, document=document), reason_cd=_REASON)
+    return project(judged, "*", contest_number=f"if({IS_READABLE}, {_CONTEST_NUMBER}, NULL)")
+
+
 def classify_saves(saves: DataFrame) -> DataFrame:
     """Add `contest_number` to the readable saves and `reason_cd` to the others.
 
     A save is readable if its name ends in .json and its body is one well-formed JSON object with a
     whole-number `numero`. The contest is always taken from the document, never from the file name.
     """
-    judged = evaluate_once(evaluate_once(saves, envelope=_ENVELOPE), reason_cd=_REASON)
-    number = f"if({IS_READABLE}, {_CONTEST_NUMBER}, NULL)"
-    return judged.selectExpr("* EXCEPT (envelope)", f"{number} AS contest_number")
+    return _classify(saves, _strictly_parsed(_NUMERO)).drop("document")
+
+
+def typed_saves(saves: DataFrame, *members: str) -> DataFrame:
+    """The readable saves, with `contest_number` and the named typed members in place of `body`.
+
+    One parse both judges and reads a save. Only one that it refuses is parsed again, to tell a
+    member of the wrong shape from a broken file.
+    """
+    schema = f"{_NUMERO}, {json_schema(members)}"
+    lenient = f"if({_strictly_parsed(_NUMERO)} IS NULL, NULL, from_json(body, '{schema}'))"
+    parsed = readable(_classify(saves, f"coalesce({_strictly_parsed(schema)}, {lenient})"))
+    return convert_members(parsed.withColumnRenamed("body", "payload"), members)
 
 
 def readable(classified: DataFrame) -> DataFrame:
@@ -69,8 +90,3 @@ def winning_files(files: DataFrame) -> DataFrame:
 def with_payload(saves: DataFrame) -> DataFrame:
     """Replace `body` by `payload`, the same document without NUL characters."""
     return saves.selectExpr("* EXCEPT (body)", f"{strip_nuls('body')} AS payload")
-
-
-def readable_documents(saves: DataFrame) -> DataFrame:
-    """Every readable save, with its `contest_number` and `payload`. Works on streams too."""
-    return with_payload(readable(classify_saves(saves)))

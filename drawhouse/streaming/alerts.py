@@ -6,8 +6,8 @@ from drawhouse.game import DRAW_SIZE
 from drawhouse.operators.ball_similarity import distinct_draws, join_per_draw
 from drawhouse.operators.frames import project, summarize
 from drawhouse.operators.lattice import near_subsets
-from drawhouse.sources.documents import complete_draws
-from drawhouse.sources.saves import readable_documents
+from drawhouse.sources.documents import with_ball_set
+from drawhouse.sources.saves import typed_saves
 from drawhouse.sources.scratch import cached, materialize
 from drawhouse.sources.store import KeyedTable
 from drawhouse.streaming.job import StreamJob
@@ -34,7 +34,7 @@ class SimilarAlerts(StreamJob):
         )
 
     def transform(self, saves: DataFrame) -> DataFrame:
-        draws = complete_draws(readable_documents(saves))
+        draws = with_ball_set(typed_saves(saves, "balls")).where("ball_set IS NOT NULL")
         return draws.select("save_id", "contest_number", "ball_set")
 
     def write_batch(self, batch: DataFrame) -> None:

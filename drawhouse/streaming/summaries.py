@@ -14,8 +14,8 @@ from drawhouse.functions.dates import month_id
 from drawhouse.functions.numbers import money_total, percentage
 from drawhouse.operators.frames import project, summarize
 from drawhouse.operators.latest import latest_per_key
-from drawhouse.sources.documents import typed_members, with_ball_set
-from drawhouse.sources.saves import SAVE_ORDER, readable_documents
+from drawhouse.sources.documents import with_ball_set
+from drawhouse.sources.saves import SAVE_ORDER, typed_saves
 from drawhouse.sources.scratch import cached
 from drawhouse.sources.store import RANGE_BITS, KeyedTable, Table
 from drawhouse.streaming.job import StreamJob
@@ -59,7 +59,7 @@ class BallCounts(ContestSummary):
     """Each ball's hits, share and current gap over the contests whose latest draw is complete."""
 
     def transform(self, saves: DataFrame) -> DataFrame:
-        draws = with_ball_set(typed_members(readable_documents(saves), "balls"))
+        draws = with_ball_set(typed_saves(saves, "balls"))
         return draws.select(*_SAVE, "ball_set")
 
     def summarize_segments(self, contests: DataFrame) -> DataFrame:
@@ -100,7 +100,7 @@ class MonthlySales(ContestSummary):
 
     def transform(self, saves: DataFrame) -> DataFrame:
         members = ("draw_date", "is_accumulated", "collected_amount")
-        return typed_members(readable_documents(saves), *members).select(*_SAVE, *members)
+        return typed_saves(saves, *members).select(*_SAVE, *members)
 
     def summarize_segments(self, contests: DataFrame) -> DataFrame:
         return summarize(

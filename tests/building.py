@@ -208,9 +208,9 @@ def _awkward_orders(rng: random.Random) -> dict[str, list]:
     }
 
 
-def awkward_tables() -> dict[str, list]:
+def awkward_tables(seed: int = 1) -> dict[str, list]:
     """Small tables with every kind of dirt, hot keys, and numbers that straddle block edges."""
-    rng = random.Random(1)
+    rng = random.Random(seed)
     numbers = [*range(1, 40), *range(65_520, 65_550), *range(262_135, 262_150)]
     members = _awkward_members()
     members += [{}] * (len(numbers) - len(members))

@@ -7,7 +7,7 @@ from decimal import Decimal
 from drawhouse.quality import audits
 from drawhouse.sources.documents import complete_draws, typed_members
 from drawhouse.sources.draw_folder import read_draw_folder, write_draw_folder
-from drawhouse.sources.saves import classify_saves
+from drawhouse.sources.saves import classify_saves, typed_saves
 from tests.building import FIRST_FIFTEEN, document, frame, pack
 from tests.comparing import assert_rows
 
@@ -69,6 +69,19 @@ def test_a_save_must_be_exactly_one_json_object_with_a_whole_number(spark):
     ]
     saves = frame(spark, [case[:2] for case in cases], "file_name string, body string")
     assert_rows(classify_saves(saves), cases)
+    assert_rows(typed_saves(saves, "balls"), [("7.json", 12, []), ("7.json", 3, [])])
+
+
+def test_a_save_stays_readable_with_nuls_and_a_list_of_the_wrong_shape(spark):
+    bodies = [
+        document(1, ["0\x007", "8\0"], dataApuracao="1/2\0/2003"),
+        document(2, dezenasSorteadasOrdemSorteio="n/d"),
+    ]
+    saves = frame(spark, [("a.json", body) for body in bodies], "file_name string, body string")
+    assert_rows(
+        typed_saves(saves, "balls", "draw_date").drop("file_name"),
+        [(1, [7, 8], date(2003, 2, 1)), (2, [], date(2021, 3, 2))],
+    )
 
 
 def test_draw_folder_returns_the_bytes_that_were_written(spark, tmp_path):
