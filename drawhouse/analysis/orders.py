@@ -1,5 +1,7 @@
 """The marts' operators on retail orders: baskets of varying size, and a large item domain."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 
 from drawhouse.functions.literals import listed
@@ -10,7 +12,7 @@ from drawhouse.operators.gaps import item_gaps, with_segment
 from drawhouse.operators.itemsets import item_columns, itemset_counts
 from drawhouse.operators.ordering import order_by_key
 
-_MAX_PACKED_BRANDS = 64
+MAX_PACKED_BRANDS = 64
 
 # Most parts are rare, so segments must be long for their summaries to be fewer than the lines.
 _SEGMENT_ORDERS = 1 << 18
@@ -28,24 +30,40 @@ def _brands(part: DataFrame) -> DataFrame:
     return project(part.where("p_brand IS NOT NULL"), item="p_brand").distinct()
 
 
-def brand_baskets(orders: DataFrame, lineitem: DataFrame, part: DataFrame) -> DataFrame:
-    """Each order that has brands, with their sorted list, in which each brand appears once."""
-    brands = sorted(row.item for row in _brands(part).take(_MAX_PACKED_BRANDS + 1))
-    if 0 < len(brands) <= _MAX_PACKED_BRANDS:
-        # Bits are combined in a plain hash aggregate, several times faster than sets of strings.
-        names = f"array({listed(brands)})"
-        brand = f"shiftleft(1L, int(array_position({names}, p_brand)) - 1)"
-        gathered, items = "bit_or(brand)", f"filter({names}, (name, i) -> bit_get(brands, i) = 1)"
-    else:
-        brand, gathered, items = "p_brand", "collect_set(brand)", "sort_array(brands)"
-    branded = project(part.where("p_brand IS NOT NULL"), item="p_partkey", brand=brand)
-    baskets = summarize(_part_lines(lineitem).join(branded, "item"), "basket", brands=gathered)
-    return project(baskets.join(_order_days(orders), "basket"), "basket", "day", items=items)
+@dataclass(frozen=True)
+class BrandBaskets:
+    """`rows` of `basket`, `day` and `brands`, with the expressions that unpack `brands`."""
+
+    rows: DataFrame
+    items: str
+    size: str
+
+
+def brand_baskets(orders: DataFrame, lineitem: DataFrame, part: DataFrame) -> BrandBaskets:
+    """Each order that has brands, with their set, which is small however many lines it has."""
+
+    def gather(brand: str, union: str) -> DataFrame:
+        branded = project(part.where("p_brand IS NOT NULL"), item="p_partkey", brand=brand)
+        lines = _part_lines(lineitem).join(branded, "item")
+        baskets = summarize(lines, "basket", brands=f"{union}(brand)")
+        return baskets.join(_order_days(orders), "basket")
+
+    brands = sorted(row.item for row in _brands(part).take(MAX_PACKED_BRANDS + 1))
+    if not 0 < len(brands) <= MAX_PACKED_BRANDS:
+        return BrandBaskets(gather("p_brand", "collect_set"), "sort_array(brands)", "size(brands)")
+    # Bits are combined in a plain hash aggregate, several times faster than sets of strings.
+    names = f"array({listed(brands)})"
+    return BrandBaskets(
+        gather(f"shiftleft(1L, int(array_position({names}, p_brand)) - 1)", "bit_or"),
+        items=f"filter({names}, (name, i) -> bit_get(brands, i) = 1)",
+        size="bit_count(brands)",
+    )
 
 
 def brand_frequency(orders: DataFrame, lineitem: DataFrame, part: DataFrame) -> DataFrame:
     """Each brand's share of the orders' brands over recent orders, recent years and all time."""
-    shares = item_frequency(brand_baskets(orders, lineitem, part), _brands(part), Windows())
+    baskets = brand_baskets(orders, lineitem, part)
+    shares = item_frequency(baskets.rows, _brands(part), Windows(), baskets.items, baskets.size)
     return shares.withColumnRenamed("item", "p_brand")
 
 
@@ -53,7 +71,8 @@ def brand_combinations(
     orders: DataFrame, lineitem: DataFrame, part: DataFrame, size: int = 3
 ) -> DataFrame:
     """Every combination of `size` brands, with the orders that hold them all."""
-    counts = itemset_counts(brand_baskets(orders, lineitem, part), _brands(part), size)
+    baskets = brand_baskets(orders, lineitem, part)
+    counts = itemset_counts(baskets.rows.select("brands"), _brands(part), size, baskets.items)
     return counts.withColumnsRenamed({c: c.replace("item", "brand") for c in item_columns(size)})
 
 

@@ -29,17 +29,21 @@ class Windows:
 
 
 def item_frequency(
-    baskets: DataFrame, universe: DataFrame, windows: Windows, slots: str = "size(items)"
+    baskets: DataFrame,
+    universe: DataFrame,
+    windows: Windows,
+    items: str = "items",
+    slots: str = "size(items)",
 ) -> DataFrame:
     """One row per `item` of `universe` with its percentage in each window.
 
-    `baskets` has a unique `basket` key, a `day` and an array of `items`. A percentage is the
-    item's occurrences over the sum of the window's `slots`, and null for an empty window.
+    `baskets` has a unique `basket` key and a `day`; the expression `items` gives a basket's array.
+    A percentage is the item's occurrences over the window's `slots`, null for an empty window.
     """
     baskets, seen = materialize_measured(baskets, last_day="max(day)")
     inside = _window_conditions(baskets, seen["last_day"], windows)
 
-    occurrences = baskets.selectExpr("basket", "day", "explode(items) AS item")
+    occurrences = baskets.selectExpr("basket", "day", f"explode({items}) AS item")
     hits = summarize(occurrences, "item", hits=_array(f"count_if({c})" for c in inside))
     capacity = overall(baskets, _array(f"sum(if({c}, {slots}, 0))" for c in inside))
     counted = universe.join(hits, "item", "left").withColumn("capacity", capacity)

@@ -31,20 +31,25 @@ def combinations(baskets: DataFrame, size: int, rebalance: bool = False) -> Data
     return rows.drop("remaining")
 
 
-def itemset_counts(baskets: DataFrame, universe: DataFrame, size: int) -> DataFrame:
+def itemset_counts(
+    baskets: DataFrame, universe: DataFrame, size: int, items: str = "items"
+) -> DataFrame:
     """Every combination of `size` values of `universe.item`, with the baskets that hold it.
 
     `together_qtty` counts them, 0 included, and `together_pct` is their share of all baskets.
+    The expression `items` gives a basket's sorted array; identical rows are expanded only once.
     """
     everything, known = materialize_measured(
         summarize(universe, items="sort_array(collect_set(item))"), item_qtty="max(size(items))"
     )
     if known["item_qtty"] > MAX_UNIVERSE:
         raise ValueError(f"refusing to list {comb(known['item_qtty'], size)} combinations")
-    baskets, seen = materialize_measured(baskets.select("items"), basket_qtty="count(*)")
+    distinct, seen = materialize_measured(
+        summarize(baskets, *baskets.columns, held="count(*)"), basket_qtty="coalesce(sum(held), 0)"
+    )
 
     keys = item_columns(size)
     possible = project(combinations(everything, size, rebalance=True), *keys, held="0L")
-    observed = project(combinations(baskets, size), *keys, held="1L")
+    observed = combinations(project(distinct, "held", items=items), size).select(*keys, "held")
     counts = summarize(observed.union(possible), *keys, together_qtty="sum(held)")
-    return project(counts, "*", together_pct=percentage("together_qtty", f"{seen['basket_qtty']}"))
+    return project(counts, "*", together_pct=percentage("together_qtty", str(seen["basket_qtty"])))

@@ -3,8 +3,10 @@
 import pytest
 
 from drawhouse import plain_sql
+from drawhouse.analysis.orders import MAX_PACKED_BRANDS
 from drawhouse.plans.catalog import select_tables
 from drawhouse.registry import QUERIES
+from tests.building import awkward_tables, write_tables
 from tests.comparing import assert_matches_sql
 
 STATED = [name for name in QUERIES if name in plain_sql.statement_names()]
@@ -20,3 +22,11 @@ def test_on_awkward_tables(spark, awkward_dir, name):
 @pytest.mark.parametrize("name", select_tables(["gold"]))
 def test_marts_on_sample_tables(spark, sample_dir, name):
     assert_matches_sql(QUERIES[name](spark, sample_dir), name, sample_dir)
+
+
+@pytest.mark.parametrize("name", ["order_brand_frequency", "order_brand_triples"])
+@pytest.mark.parametrize("brand_qtty", [MAX_PACKED_BRANDS, MAX_PACKED_BRANDS + 1])
+def test_as_many_brands_as_fit_into_bits_and_one_more(spark, tmp_path, name, brand_qtty):
+    parts = [(part, f"brand {part % brand_qtty}") for part in range(200)]
+    data_dir = write_tables(tmp_path, **awkward_tables() | {"part": parts})
+    assert_matches_sql(QUERIES[name](spark, data_dir), name, data_dir)
