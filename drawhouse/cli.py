@@ -1,15 +1,18 @@
 """The command line: `python -m drawhouse <command>`.
 
-A command exits with status 1 if a check failed, after it has written all of its output.
+A command exits with status 1 if a check failed, after it has written all of its output, and with
+status 2 if an argument is wrong or an input is missing.
 """
 
 import argparse
 import inspect
 import logging
+import sys
 import warnings
 from collections.abc import Callable, Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from drawhouse.operators.check_result import CheckFailed, CheckResult
@@ -163,9 +166,10 @@ def _holidays(spark: SparkSession, args: Arguments) -> CheckResult:
 def _build(spark: SparkSession, args: Arguments) -> CheckResult:
     """Build the layers from the landing table and verify their keys."""
     warehouse = Warehouse(spark, args.warehouse)
+    names, landed = select_tables(args.select), warehouse.landing.documents()
     dictionaries = warehouse.store_dictionaries(_dictionaries(spark, args))
-    keys = warehouse.build_verified(warehouse.landing.documents(), dictionaries, args.select)
-    warehouse.row_counts(select_tables(args.select)).show(truncate=False)
+    keys = warehouse.build_verified(landed, dictionaries, names)
+    warehouse.row_counts(names).show(truncate=False)
     return keys
 
 
@@ -185,7 +189,7 @@ def _rebuild(spark: SparkSession, args: Arguments) -> CheckResult:
 
 @_command("refresh", "--warehouse", "--data", "--last-year")
 def _refresh(spark: SparkSession, args: Arguments) -> None:
-    """Merge what has landed since the last refresh into the incremental cube and quintet marts."""
+    """Merge what has landed since the last refresh into the incremental marts."""
     changes = refresh(Warehouse(spark, args.warehouse), _dictionaries(spark, args))
     changes.groupBy("change_cd").count().show()
 
@@ -256,7 +260,11 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("drawhouse").setLevel(logging.INFO)
     run, _ = _COMMANDS[args.command]
-    result = run(spark or build_session(args.master), args)
+    try:
+        result = run(spark or build_session(args.master), args)
+    except (AnalysisException, FileNotFoundError, ValueError) as error:
+        print(f"drawhouse {args.command}: {error}", file=sys.stderr)
+        return 2
     if result is None or result.passed:
         return 0
     print(CheckFailed(result))

@@ -9,6 +9,7 @@ given 13-ball subset, so no key is hot however often a draw repeats.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from drawhouse.functions.ball_sets import ALL_BALLS
 from drawhouse.functions.counting import exactly_shared
 from drawhouse.game import DRAW_SIZE
 from drawhouse.operators.frames import project, spread, summarize
@@ -18,19 +19,24 @@ from drawhouse.operators.pairs import key_sizes, linked_pairs
 from drawhouse.sources.scratch import materialize
 
 
-def similar_pairs(draws: DataFrame, min_shared: int) -> DataFrame:
+def similar_pairs(draws: DataFrame, min_shared: int, settled: str | None = None) -> DataFrame:
     """Every pair of rows that share at least `min_shared` balls: `a`, `b` and the `shared` set.
 
     `draws` has a `ball_set` of at most 15 balls and a struct `member` with a unique field `id`.
+    Pairs of two rows that both meet the condition `settled` are known already and are not formed.
     """
-    members = materialize(project(draws, "member", key="ball_set"))
+    # A bit above the balls makes the settled rows keys of their own, greater than all others.
+    key = f"if({settled}, ball_set | {ALL_BALLS + 1}, ball_set)" if settled else "ball_set"
+    members = materialize(project(draws, "member", key=key))
     sizes = key_sizes(members)
-    subsets = near_subsets(spread(sizes), "key", DRAW_SIZE - min_shared)
+    subsets = near_subsets(spread(sizes), f"key & {ALL_BALLS}", DRAW_SIZE - min_shared)
     signatures = subsets.where(f"bit_count(subset) = {min_shared}")
     left, right = (
         signatures.selectExpr("subset", *(f"{name} AS {name}_{side}" for name in sizes.columns))
         for side in "ab"
     )
+    if settled:
+        left = left.where(f"key_a <= {ALL_BALLS}")
     # Sets with more balls in common meet under several subsets; only the first of those counts.
     first_meeting = "((key_a & key_b) ^ subset) < (subset & -subset)"
     once = "key_a < key_b OR (key_a = key_b AND least(member_qtty_a, member_qtty_b) > 1)"

@@ -39,6 +39,10 @@ _WINNING_PLACES = {
     f"tier_{TOP_TIER}_winning_municipality_qtty": "bigint(size(winning_places))",
     f"tier_{TOP_TIER}_winning_locations": location_list("winning_places"),
 }
+_TOP_WINNERS = {
+    f"tier_{TOP_TIER}_winner_qtty": f"bigint({tier(TOP_TIER)}.winner_count)",
+    **_WINNING_PLACES,
+}
 
 
 def cube_contest(records: DataFrame, holidays: DataFrame) -> DataFrame:
@@ -66,24 +70,28 @@ def cube_contest(records: DataFrame, holidays: DataFrame) -> DataFrame:
     )
 
 
-def similar_contests(records: DataFrame, min_shared: int = MIN_SHARED_BALLS) -> DataFrame:
-    """Every pair of contests with a top tier that share at least `min_shared` balls."""
-    winners = {f"tier_{TOP_TIER}_winner_qtty": f"bigint({tier(TOP_TIER)}.winner_count)"}
-    winners |= _WINNING_PLACES
-    member = {"id": "contest_nbr", **{name: name for name in ("draw_dt", *PLACE)}, **winners}
-    draws = project(
+def pair_sides(records: DataFrame) -> DataFrame:
+    """The contests with a top tier: their `ball_set`, and in `member` what a pair shows of them."""
+    member = {"id": "contest_nbr", **{name: name for name in ("draw_dt", *PLACE)}, **_TOP_WINNERS}
+    return project(
         records.where(f"array_contains(tiers.prize_tier_number, {TOP_TIER})"),
         ball_set=to_ball_set("balls"),
         member=struct_of(member),
     )
+
+
+def unfolded_pairs(
+    sides: DataFrame, min_shared: int = MIN_SHARED_BALLS, settled: str | None = None
+) -> DataFrame:
+    """The similar pairs of `pair_sides`, unless both are `settled`, with each side's columns."""
     both_sides = {
         f"contest_{side}_{name}": f"{side}.{name}"
-        for group in (["draw_dt"], PLACE, winners)
+        for group in (["draw_dt"], PLACE, _TOP_WINNERS)
         for side in "ab"
         for name in group
     }
     return project(
-        similar_pairs(draws, min_shared),
+        similar_pairs(sides, min_shared, settled),
         contest_a_nbr="a.id",
         contest_b_nbr="b.id",
         shared_ball_qtty="bit_count(shared)",
@@ -92,6 +100,11 @@ def similar_contests(records: DataFrame, min_shared: int = MIN_SHARED_BALLS) ->
     )
 
 
+def similar_contests(records: DataFrame, min_shared: int = MIN_SHARED_BALLS) -> DataFrame:
+    """Every pair of contests with a top tier that share at least `min_shared` balls."""
+    return unfolded_pairs(pair_sides(records), min_shared)
+
+
 def _baskets(records: DataFrame) -> DataFrame:
     return project(records, basket="contest_nbr", day="draw_dt", items="balls")
 

@@ -17,7 +17,7 @@ from drawhouse.plans.contests import AMOUNTS, DATE_AND_PLACE, RECORD_MEMBERS
 from drawhouse.plans.dictionaries import read_dictionaries, read_holidays
 from drawhouse.plans.landing import Landing, loaded_documents
 from drawhouse.plans.rebuild import rebuild
-from drawhouse.plans.refresh import StoredCube, StoredQuintets
+from drawhouse.plans.refresh import StoredCube, StoredPairs, StoredQuintets
 from drawhouse.plans.warehouse import AUDIT_LAYER, Warehouse, verify_keys, write_dictionary
 from drawhouse.sources.documents import SCALARS, read_documents, typed_members
 from drawhouse.sources.draw_folder import read_draw_folder, write_draw_folder
@@ -291,3 +291,12 @@ def refresh_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.select(
         "contest_nbr", "change_cd", "changed_columns", "draw_dt", "balls_sorted", "collected_amt"
     )
+
+
+def refresh_similar_contests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Update the stored pairs of similar contests from the download folder."""
+    aliases = read_table(spark, data_dir, "venue_aliases")
+    pairs = StoredPairs(spark, scratch_folder(spark, "marts"), aliases)
+    pairs.build(read_landed(spark, data_dir))
+    pairs.merge(loaded_documents(read_saves(spark, data_dir)))
+    return pairs.mart.read()

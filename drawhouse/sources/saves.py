@@ -35,7 +35,8 @@ def _strictly_parsed(schema: str) -> str:
             'allowSingleQuotes', 'false',
             'allowNonNumericNumbers', 'false'))"""
     intact = "e._malformed IS NULL AND size(e.documents) = 1 AND e.size = octet_length(body)"
-    return f"transform(array({envelope}), e -> if({intact}, e.documents[0], NULL))[0]"
+    document = f"if({intact} AND is_valid_utf8(body), e.documents[0], NULL)"
+    return f"transform(array({envelope}), e -> {document})[0]"
 
 
 def _classify(saves: DataFrame, document: str) -> DataFrame:

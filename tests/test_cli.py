@@ -73,3 +73,9 @@ def test_a_query_that_is_a_check_sets_the_exit_status(run, awkward_dir):
     assert "check_unique_keys" in run("list")[1]
     assert run("query check_unique_keys --data {}/data")[0] == 0
     assert run("query check_unique_keys --data", awkward_dir)[0] == 1
+
+
+def test_a_missing_input_is_told_apart_from_a_failed_check(run, tmp_path):
+    assert run("build --warehouse {}/w --data {}/data")[0] == 2
+    assert run("query ball_gap --data {}/nowhere")[0] == 2
+    assert not (tmp_path / "w").exists()

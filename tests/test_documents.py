@@ -98,6 +98,12 @@ def test_draw_folder_returns_the_bytes_that_were_written(spark, tmp_path):
     assert_rows(files, [*expected, ("1 cópia+.json", "{ }")])
 
 
+def test_a_file_in_another_encoding_is_not_readable(spark, tmp_path):
+    (tmp_path / "1.json").write_bytes('{"numero": 1, "observacao": "pão"}'.encode("latin-1"))
+    files = classify_saves(read_draw_folder(spark, str(tmp_path)))
+    assert_rows(files.select("reason_cd"), [("not_a_json_object",)])
+
+
 def test_member_profile_compares_numbers_by_value_and_types_never(spark):
     values = ["100", "100.00", "1e2", '"100"', "true", '"true"', "null", "[]", "12e6", "12000000"]
     texts = [f'{{"a": {value}, "same": 0.10}}' for value in values]

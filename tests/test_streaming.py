@@ -67,3 +67,22 @@ def test_a_correction_can_empty_a_month(spark, tmp_path):
         write_table(source / f"{number}.parquet", "draw_files", [correction])
         result = job.catch_up(save_stream(spark, str(source), files_per_batch=1))
         assert_rows(result.select("year_month_nbr"), months)
+
+
+def test_a_running_job_lets_a_late_save_join_two_bursts(spark, tmp_path):
+    def arrive(name, *times):
+        saves = [save(hour, 1, hour) for hour in times]
+        write_table(tmp_path / name, "draw_files", saves)
+        (tmp_path / name).rename(source / name)
+        query.processAllAvailable()
+        return job.result().select("save_qtty")
+
+    source = tmp_path / "saves"
+    source.mkdir()
+    job = RefetchBursts(spark, str(tmp_path / "job"))
+    query = job.start(save_stream(spark, str(source)), interval="200 milliseconds")
+    try:
+        assert_rows(arrive("early.parquet", 0, 1, 49, 50), [(2,), (2,)])
+        assert_rows(arrive("late.parquet", 25), [(5,)])
+    finally:
+        query.stop()
