@@ -25,9 +25,17 @@ def _packed(picks: DataFrame) -> DataFrame:
 
 def contests_with_balls(draws: DataFrame, picks: DataFrame) -> DataFrame:
     """For each pick: how many draws held all of its balls, and which did so first and last."""
-    draws = materialize(draws)
+    per_set = summarize(
+        draws,
+        "ball_set",
+        found="count(*)",
+        first="min(contest_nbr)",
+        last="max(contest_nbr)",
+        last_draw_dt="max_by(draw_date, contest_nbr)",
+    )
+    sets = materialize(per_set)
     totals = superset_totals(
-        project(draws, "ball_set", found="1L", first="contest_nbr", last="contest_nbr"),
+        sets,
         project(_packed(picks), "*", subset=f"coalesce(pick, {ALL_BALLS})"),
         {"found": "sum", "first": "min", "last": "max"},
     )
@@ -39,7 +47,7 @@ def contests_with_balls(draws: DataFrame, picks: DataFrame) -> DataFrame:
         first_contest_nbr="if(found > 0, first, NULL)",
         last_contest_nbr="if(found > 0, last, NULL)",
     )
-    days = project(draws, last_contest_nbr="contest_nbr", last_draw_dt="draw_date")
+    days = project(sets, "last_draw_dt", last_contest_nbr="last")
     return answers.join(days, "last_contest_nbr", "left").select(*answers.columns, "last_draw_dt")
 
 

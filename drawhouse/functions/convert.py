@@ -6,7 +6,7 @@ _DATE_PATTERN = r"^ *[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4} *\z"
 
 def without_nuls(text: str) -> str:
     """The publisher pads some values with NUL characters, which are no part of them."""
-    return f"replace({text}, chr(0), '')"
+    return rf"regexp_replace({text}, r'\x00', '')"
 
 
 def _to_whole_number(text: str, sql_type: str) -> str:

@@ -16,7 +16,7 @@ from drawhouse.operators.frames import project, spread, summarize
 from drawhouse.operators.latest import top_per_key
 from drawhouse.operators.lattice import near_subsets, subset_neighbours
 from drawhouse.operators.pairs import key_sizes, linked_pairs
-from drawhouse.sources.scratch import materialize
+from drawhouse.sources.scratch import join_side, materialize
 
 
 def similar_pairs(draws: DataFrame, min_shared: int, settled: str | None = None) -> DataFrame:
@@ -43,7 +43,7 @@ def similar_pairs(draws: DataFrame, min_shared: int, settled: str | None = None)
     # Catalyst does not see that the subsets multiply the rows, and might broadcast them.
     links = left.join(right.hint("merge"), "subset").where(f"({once}) AND {first_meeting}")
 
-    hot = sizes.where("tiles > 1").select("key", "tiles")
+    hot = join_side(sizes.where("tiles > 1").select("key", "tiles"))
     tiled = project(members.join(hot, "key", "left"), "key", "member", tiles="coalesce(tiles, 1)")
     return project(linked_pairs(links, tiled), "a", "b", shared="key_a & key_b")
 

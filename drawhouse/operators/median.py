@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from drawhouse.operators.frames import summarize
 from drawhouse.operators.ordering import order_by_key
+from drawhouse.sources.scratch import join_side
 
 
 def exact_medians(histogram: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -23,7 +24,7 @@ def exact_medians(histogram: DataFrame, by: Sequence[str]) -> DataFrame:
     )
     ranked = ordered.with_preceding(by=by, sums={"below": "row_qtty"})
     # A middle value has at most half of the rows below it and at most half above it.
-    middle = ranked.join(groups, list(by)).where(
+    middle = ranked.join(join_side(groups), list(by)).where(
         "2 * below <= group_qtty AND 2 * (below + row_qtty) >= group_qtty"
     )
     return summarize(

@@ -15,13 +15,15 @@ from drawhouse.functions.literals import struct_of
 from drawhouse.operators.frames import evaluate_once
 from drawhouse.sources.tables import read_landed
 
+Conversion = Callable[[str], str]
+
 
 @dataclass(frozen=True)
 class Scalar:
     """A single value: its name in the document and its conversion."""
 
     source: str
-    conversion: Callable[[str], str]
+    conversion: Conversion
 
     @property
     def json_type(self) -> str:
@@ -31,8 +33,8 @@ class Scalar:
     def as_sent(self, value: str) -> str:
         return f"try_cast({value} AS string)"
 
-    def typed(self, sent: str) -> str:
-        return self.conversion(convert.without_nuls(sent))
+    def typed(self, sent: str, clean: Conversion = convert.to_text) -> str:
+        return self.conversion(clean(sent))
 
 
 @dataclass(frozen=True)
@@ -40,14 +42,14 @@ class ScalarList:
     """A list of values of one type. Anything but a list reads as an empty one."""
 
     source: str
-    conversion: Callable[[str], str]
+    conversion: Conversion
     json_type = "array<string>"
 
     def as_sent(self, value: str) -> str:
         return f"coalesce({value}, array())"
 
-    def typed(self, sent: str) -> str:
-        return f"transform({sent}, element -> {self.conversion(convert.without_nuls('element'))})"
+    def typed(self, sent: str, clean: Conversion = convert.to_text) -> str:
+        return f"transform({sent}, element -> {self.conversion(clean('element'))})"
 
 
 @dataclass(frozen=True)
@@ -68,9 +70,9 @@ class ObjectList:
         lenient = f"from_json(payload, '{self.source} variant').{self.source}"
         return f"coalesce({value}, try_cast({lenient} AS {self.json_type}), array())"
 
-    def typed(self, sent: str) -> str:
+    def typed(self, sent: str, clean: Conversion = convert.to_text) -> str:
         fields = {
-            name: field.typed(field.as_sent(f"element.{field.source}"))
+            name: field.typed(field.as_sent(f"element.{field.source}"), clean)
             for name, field in self.fields.items()
         }
         return f"transform({sent}, element -> {struct_of(fields)})"
@@ -141,9 +143,14 @@ def sent_members(rows: DataFrame, *members: str) -> DataFrame:
     return evaluate_once(_parse(rows, members), **sent).drop("payload", "document")
 
 
-def convert_members(parsed: DataFrame, members: Iterable[str]) -> DataFrame:
-    """Replace `payload`, and the `document` read from it by `json_schema`, by typed members."""
-    typed = {name: MEMBERS[name].typed(_as_sent(name)) for name in members}
+def convert_members(
+    parsed: DataFrame, members: Iterable[str], clean: Conversion = convert.to_text
+) -> DataFrame:
+    """Replace `payload`, and the `document` read from it by `json_schema`, by typed members.
+
+    `clean` is applied to the text of every value before it is converted.
+    """
+    typed = {name: MEMBERS[name].typed(_as_sent(name), clean) for name in members}
     return evaluate_once(parsed, **typed).drop("payload", "document")
 
 

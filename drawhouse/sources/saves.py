@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from drawhouse.functions.convert import to_bigint
+from drawhouse.functions.convert import to_bigint, without_nuls
 from drawhouse.functions.json_text import strip_nuls
 from drawhouse.operators.frames import evaluate_once, project
 from drawhouse.operators.latest import latest_per_key
@@ -62,7 +62,7 @@ def typed_saves(saves: DataFrame, *members: str) -> DataFrame:
     schema = f"{_NUMERO}, {json_schema(members)}"
     lenient = f"if({_strictly_parsed(_NUMERO)} IS NULL, NULL, from_json(body, '{schema}'))"
     parsed = readable(_classify(saves, f"coalesce({_strictly_parsed(schema)}, {lenient})"))
-    return convert_members(parsed.withColumnRenamed("body", "payload"), members)
+    return convert_members(parsed.withColumnRenamed("body", "payload"), members, without_nuls)
 
 
 def readable(classified: DataFrame) -> DataFrame:

@@ -51,10 +51,15 @@ def materialize_measured(rows: DataFrame, **measures: str) -> tuple[DataFrame, d
     return stored, observation.get
 
 
+def broadcast_if_few(rows: DataFrame, row_qtty: int) -> DataFrame:
+    """Mark rows of a few numbers each for broadcast, unless they are too many."""
+    return F.broadcast(rows) if row_qtty <= BROADCAST_ROWS else rows
+
+
 def join_side(rows: DataFrame) -> DataFrame:
-    """Materialise rows of a few numbers each, marked for broadcast if they turn out to be few."""
+    """`materialize`, and `broadcast_if_few` by the count that this finds."""
     stored, seen = materialize_measured(rows, row_qtty="count(*)")
-    return F.broadcast(stored) if seen["row_qtty"] <= BROADCAST_ROWS else stored
+    return broadcast_if_few(stored, seen["row_qtty"])
 
 
 def stage(rows: DataFrame) -> DataFrame:

@@ -1,14 +1,16 @@
 """Alerts for arriving results that repeat a landed contest's balls exactly or but for one."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from drawhouse.game import DRAW_SIZE
-from drawhouse.operators.ball_similarity import distinct_draws, join_per_draw
+from drawhouse.operators.ball_similarity import distinct_draws
 from drawhouse.operators.frames import project, summarize
 from drawhouse.operators.lattice import near_subsets
 from drawhouse.sources.documents import with_ball_set
 from drawhouse.sources.saves import typed_saves
-from drawhouse.sources.scratch import cached, materialize
+from drawhouse.sources.scratch import broadcast_if_few, cached, materialize
 from drawhouse.sources.store import KeyedTable
 from drawhouse.streaming.job import StreamJob
 
@@ -39,15 +41,22 @@ class SimilarAlerts(StreamJob):
 
     def write_batch(self, batch: DataFrame) -> None:
         with cached(batch.distinct()) as saves:
-            matched = join_per_draw(saves, self._matches(saves.select("ball_set").distinct()))
-            self.alerts.upsert(self._without_own_contest(matched))
+            # A small batch is sent to the landed side, which is then scanned but not shuffled.
+            batch_side = partial(broadcast_if_few, row_qtty=saves.count() * (DRAW_SIZE + 1))
+            probes = near_subsets(saves.select("ball_set").distinct(), "ball_set", 1)
+            matched = saves.join(batch_side(self._matches(batch_side(probes))), "ball_set")
+
+            landed = project(self._landed, contest_number="contest_nbr", own_set="ball_set")
+            numbers = batch_side(saves.select("contest_number").distinct())
+            own = landed.join(numbers, "contest_number", "semi")
+            self.alerts.upsert(_without_own_contest(matched.join(own, "contest_number", "left")))
 
     def result(self) -> DataFrame:
         return self.alerts.read()
 
-    def _matches(self, ball_sets: DataFrame) -> DataFrame:
-        # Catalyst does not see that the subsets multiply the rows, and might broadcast them.
-        found = near_subsets(ball_sets, "ball_set", 1).join(self._index.hint("merge"), "subset")
+    def _matches(self, probes: DataFrame) -> DataFrame:
+        # Catalyst does not see that the subsets multiply the rows, and might broadcast the index.
+        found = probes.join(self._index.hint("merge"), "subset")
         # An identical draw is found under the set itself and under all 15 subsets, any other once.
         return summarize(
             found,
@@ -57,19 +66,19 @@ class SimilarAlerts(StreamJob):
             earliest_near=_two_earliest(),
         )
 
-    def _without_own_contest(self, matched: DataFrame) -> DataFrame:
-        own = project(self._landed, contest_number="contest_nbr", own_set="ball_set")
-        own_matches = f"(bit_count(own_set & ball_set) >= {DRAW_SIZE - 1}) IS TRUE"
-        equal, near = (
-            f"get(array_remove({earliest}, contest_number), 0)"
-            for earliest in ("earliest_equal", "earliest_near")
-        )
-        alerts = project(
-            matched.join(own, "contest_number", "left"),
-            "save_id",
-            "contest_number",
-            match_qtty=f"matches - int({own_matches})",
-            best_match_nbr=f"coalesce({equal}, {near})",
-            shared_ball_qtty=f"if({equal} IS NULL, {DRAW_SIZE - 1}, {DRAW_SIZE})",
-        )
-        return alerts.where("match_qtty > 0")
+
+def _without_own_contest(matched: DataFrame) -> DataFrame:
+    own_matches = f"(bit_count(own_set & ball_set) >= {DRAW_SIZE - 1}) IS TRUE"
+    equal, near = (
+        f"get(array_remove({earliest}, contest_number), 0)"
+        for earliest in ("earliest_equal", "earliest_near")
+    )
+    alerts = project(
+        matched,
+        "save_id",
+        "contest_number",
+        match_qtty=f"matches - int({own_matches})",
+        best_match_nbr=f"coalesce({equal}, {near})",
+        shared_ball_qtty=f"if({equal} IS NULL, {DRAW_SIZE - 1}, {DRAW_SIZE})",
+    )
+    return alerts.where("match_qtty > 0")
