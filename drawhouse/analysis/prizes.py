@@ -34,13 +34,23 @@ def odds_against_winners(documents: DataFrame, bet_prices: DataFrame) -> DataFra
     """Per year and tier: the winners beside those expected from the odds and the bets sold."""
     priced = join_period(documents.where("collected_amount > 0"), "draw_date", bet_prices)
     chances = f"array({listed(map(hit_probability, PRIZE_TIERS))})"
-    totals = summarize(
+    # Sales are summed exactly per price before they are divided, so no error piles up.
+    per_price = summarize(
         _paying_tiers(priced).where("winner_count IS NOT NULL"),
         "year_nbr",
         "prize_tier_nbr",
-        contest_qtty="count(*)",
-        bet_qtty="sum(double(collected_amount) / double(bet_price))",
-        winner_qtty="sum(winner_count)",
+        "bet_price",
+        contests="count(*)",
+        sales="sum(collected_amount)",
+        winners="sum(winner_count)",
+    )
+    totals = summarize(
+        per_price,
+        "year_nbr",
+        "prize_tier_nbr",
+        contest_qtty="sum(contests)",
+        bet_qtty="sum(double(sales) / double(bet_price))",
+        winner_qtty="sum(winners)",
         probability=f"{chances}[prize_tier_nbr - {PRIZE_TIERS.start}]",
     )
     return project(

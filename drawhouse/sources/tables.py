@@ -22,6 +22,7 @@ _KEPT_BY_HAND = {"holiday_feed", "ball_names", "ball_orders", "venue_aliases", "
 # split by its bytes is still worth spreading over the cores.
 _SPREAD_ABOVE_BYTES = 1 << 20
 _SPREAD_BELOW_BYTES = 16 << 20
+_SPREAD_TASKS = 32
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -37,12 +38,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def spread_if_small(documents: DataFrame, path: str, key: str) -> DataFrame:
-    """Use all cores for the JSON documents read from `path`, if Spark would give them too few."""
+    """Use more cores for the JSON documents read from `path`, if Spark would give them too few."""
     spark = documents.sparkSession
     files = Location(spark, path)
     if files.is_smaller_than(_SPREAD_ABOVE_BYTES) or not files.is_smaller_than(_SPREAD_BELOW_BYTES):
         return documents
-    return documents.repartition(spark.sparkContext.defaultParallelism, key)
+    return documents.repartition(min(spark.sparkContext.defaultParallelism, _SPREAD_TASKS), key)
 
 
 def read_landed(spark: SparkSession, data_dir: str) -> DataFrame:
