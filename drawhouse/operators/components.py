@@ -1,54 +1,58 @@
 """Connected components of an undirected graph."""
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from drawhouse.operators.frames import project, summarize
-from drawhouse.operators.kernels import label_components
+from drawhouse.operators.skew import join_hot
 from drawhouse.sources.scratch import materialize, materialize_measured
 
-# Contraction goes on until no more than this many edges, 16 MB, are left for one task to finish.
-FINISH_EDGES = 2_000_000
+# Families of near copies are shallow, and collapse fastest when all nodes head for the smallest.
+_STEPS_BY_ID = 4
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Each `node` of the edges `a` - `b`, with a `component`: one of the nodes it is connected to.
+    """Each `node` of the edges `a` - `b`, with its `component`: the smallest node that it reaches.
 
-    Randomised contraction (Boegeholz, Brand and Todor, 2020): in each step every node joins the
-    neighbour with the smallest hash. That shrinks a graph by a constant factor whatever its shape,
-    so even one long chain needs only logarithmically many steps.
+    In each step every node joins its best neighbour, until no edge is left. At first the best is
+    the smallest. After that it is the one with the smallest hash (randomised contraction;
+    Boegeholz, Brand and Todor, 2020), which shrinks a graph by a constant factor whatever its
+    shape, so even one long chain needs only logarithmically many steps.
     """
     steps = []
-    edges, left = materialize_measured(edges.select("a", "b"), edge_qtty="count(*)")
-    while left["edge_qtty"] > FINISH_EDGES:
-        leaders = materialize(_choose_leaders(edges, seed=len(steps)))
+    edges, edge_qtty = materialize(edges.select("a", "b")), None
+    while edge_qtty != 0:
+        leaders = materialize(_choose_leaders(edges, len(steps)))
         edges, left = materialize_measured(_contract(edges, leaders), edge_qtty="count(*)")
-        steps.append(leaders)
+        edge_qtty = left["edge_qtty"]
+        steps.append(leaders.select("node", "leader"))
 
-    labels = _finish(edges)
-    for leaders in reversed(steps):
-        resolved = leaders.join(labels.toDF("leader", "component"), "leader", "left")
-        labels = project(resolved, "node", component="coalesce(component, leader)")
-    return labels
+    labels = steps[-1]
+    for leaders in reversed(steps[:-1]):
+        labels = materialize(_follow(leaders, labels))
+    if len(steps) > _STEPS_BY_ID:
+        labels = materialize(_follow(labels, summarize(labels, "leader", smallest="min(node)")))
+    return labels.toDF("node", "component")
 
 
-def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    winner = f"if(xxhash64({seed}, a) < xxhash64({seed}, b), a, b)"
+def _choose_leaders(edges: DataFrame, step: int) -> DataFrame:
+    # Each order serves two steps in a row, which is what it takes to collapse any star.
+    merit = "{}" if step < _STEPS_BY_ID else f"xxhash64({step // 2}, {{}})"
+    winner = f"if({merit.format('a')} < {merit.format('b')}, a, b)"
     offers = edges.selectExpr("explode(array(a, b)) AS node", f"{winner} AS offer")
-    return summarize(offers, "node", leader=f"min_by(offer, xxhash64({seed}, offer))")
+    best = f"min_by(offer, {merit.format('offer')})"
+    return summarize(offers, "node", leader=best, row_qtty="count(*)")
 
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     for end in "ab":
-        edges = edges.join(leaders.toDF(end, f"leader_{end}"), end)
+        known = leaders.toDF(end, f"leader_{end}", "row_qtty")
+        edges = join_hot(edges, known.drop("row_qtty"), [end], spread_by="a, b", counts=known)
     merged = project(edges, a="least(leader_a, leader_b)", b="greatest(leader_a, leader_b)")
     return merged.where("a != b").distinct()
 
 
-def _finish(edges: DataFrame) -> DataFrame:
-    def label(remainder):
-        nodes, components = label_components(remainder["a"].to_numpy(), remainder["b"].to_numpy())
-        return pa.table({"node": nodes, "component": components})
-
-    node_type = edges.schema["a"].dataType.simpleString()
-    return edges.groupBy().applyInArrow(label, f"node {node_type}, component {node_type}")
+def _follow(leaders: DataFrame, successors: DataFrame) -> DataFrame:
+    """Replace each leader that has a successor by it."""
+    successors = successors.toDF("leader", "successor")
+    resolved = join_hot(leaders, successors, ["leader"], "left", spread_by="node")
+    return project(resolved, "node", leader="coalesce(successor, leader)")

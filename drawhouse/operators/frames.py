@@ -33,12 +33,16 @@ def evaluate_once(rows: DataFrame, /, **columns: str) -> DataFrame:
     return rows.selectExpr("*", f"inline(array({struct_of(columns)}))")
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Partition, by keys or evenly, ahead of a step whose cost is far above the size of its input.
 
     Adaptive execution sizes tasks by their input bytes and would leave such a step to one task.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
 
 
 def literal_frame(

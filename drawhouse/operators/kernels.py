@@ -101,16 +101,3 @@ def sum_of_pairs(counts: np.ndarray) -> int:
     high, low = counts >> 20, counts & ((1 << 20) - 1)
     squares = (int(high @ high) << 40) + (int(high @ low) << 21) + int(low @ low)
     return (squares - int(counts.sum())) // 2
-
-
-def label_components(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The nodes of the edges a[i] - b[i], and the smallest node that each is connected to."""
-    nodes, ends = np.unique(np.concatenate([a, b]), return_inverse=True)
-    ends = ends.reshape(2, len(a))
-    root = np.arange(len(nodes))
-    while (ends := ends[:, ends[0] != ends[1]]).size:
-        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
-        while not np.array_equal(root[root], root):
-            root = root[root]
-        ends = root[ends]
-    return nodes, nodes[root]

@@ -127,12 +127,12 @@ def test_itemset_counts_of_other_sizes(spark, size):
     assert_rows(counts, [(*items, count, 25.0 * count) for items, count in held.items()])
 
 
-@pytest.mark.parametrize("finish_edges", [0, 40, 1000])
-def test_components_of_a_chain_a_star_and_a_pair(spark, monkeypatch, finish_edges):
-    monkeypatch.setattr(components, "FINISH_EDGES", finish_edges)
-    edges = [(n, n + 1) for n in range(99)] + [(n, 150) for n in range(100, 150)] + [(201, 200)] * 2
-    labels = components.connected_components(frame(spark, edges, "a int, b int")).collect()
-    found = {}
-    for node, component in sorted(labels):
-        found.setdefault(component, []).append(node)
-    assert list(found.values()) == [list(range(100)), list(range(100, 151)), [200, 201]]
+def test_components_of_a_chain_a_star_and_a_pair(spark):
+    edges = [(n, n + 1) for n in range(99)] + [(n, 500) for n in range(100, 500)] + [(601, 600)] * 2
+    labels = components.connected_components(frame(spark, edges, "a int, b int"))
+    families = [range(100), range(100, 501), (600, 601)]
+    assert_rows(labels, [(node, min(family)) for family in families for node in family])
+
+
+def test_components_of_no_edges(spark):
+    assert_rows(components.connected_components(frame(spark, [], "a int, b int")), [])
