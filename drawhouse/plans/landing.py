@@ -25,7 +25,6 @@ from drawhouse.sources.saves import (
 )
 from drawhouse.sources.scratch import cached, materialize
 from drawhouse.sources.store import KeyedTable, Table, Version
-from drawhouse.sources.tables import spread_if_small
 
 log = logging.getLogger(__name__)
 
@@ -92,7 +91,7 @@ class Landing:
 
     def documents(self) -> DataFrame:
         """The table's rows, partitioned for parsing."""
-        return spread_if_small(self.table.read(), self.table.path, "contest_number")
+        return self.table.read()
 
     def high_water_mark(self) -> int:
         """The greatest landed contest number, 0 if there is none."""

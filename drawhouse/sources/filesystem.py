@@ -21,19 +21,6 @@ class Location:
     def is_file(self) -> bool:
         return self._files.isFile(self._path)
 
-    def is_smaller_than(self, size: int) -> bool:
-        """Whether all files here hold fewer than `size` bytes. Stops listing once they do not."""
-        pending = [self._path]
-        while pending:
-            entries = self._files.listStatusIterator(pending.pop())
-            while entries.hasNext():
-                entry = entries.next()
-                if entry.isDirectory():
-                    pending.append(entry.getPath())
-                elif (size := size - entry.getLen()) <= 0:
-                    return False
-        return True
-
     def names(self) -> list[str]:
         """The names of a folder's entries; none if the folder does not exist."""
         if not self.exists():

@@ -9,12 +9,10 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from drawhouse.functions.literals import aliased
-from drawhouse.sources.filesystem import Location
+from drawhouse.session import temporary_settings
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-
-# So little data is not worth a task and a file per core in every table that is written from it.
-_TINY_BYTES = 4 << 20
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 BROADCAST_ROWS = 1_000_000
 
@@ -66,9 +64,16 @@ def stage(rows: DataFrame) -> DataFrame:
     """`materialize` as Parquet: dearer to write, but each reader pays only for its own columns."""
     folder = scratch_folder(rows.sparkSession, "staged")
     rows.write.parquet(folder)
-    staged = rows.sparkSession.read.schema(rows.schema).parquet(folder)
-    is_tiny = Location(rows.sparkSession, folder).is_smaller_than(_TINY_BYTES)
-    return staged.coalesce(2) if is_tiny else staged
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def stage_step(rows: DataFrame) -> DataFrame:
+    """`stage` one of many large steps, and have Spark free its shuffle files at once.
+
+    They would otherwise fill the executors' disks until some garbage collection finds them.
+    """
+    with temporary_settings(rows.sparkSession, {_SHUFFLE_CLEANUP_SETTING: "true"}):
+        return stage(rows)
 
 
 @contextmanager

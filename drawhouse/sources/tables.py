@@ -18,12 +18,6 @@ SCHEMAS = {
 # These may instead be `<name>.csv`, with a header of any wording and the columns in this order.
 _KEPT_BY_HAND = {"holiday_feed", "ball_names", "ball_orders", "venue_aliases", "bet_prices"}
 
-# JSON packs well and is slow to parse, so a table of documents that is too small for Spark to
-# split by its bytes is still worth spreading over the cores.
-_SPREAD_ABOVE_BYTES = 1 << 20
-_SPREAD_BELOW_BYTES = 16 << 20
-_SPREAD_TASKS = 32
-
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
@@ -37,22 +31,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(data_dir, name))
 
 
-def spread_if_small(documents: DataFrame, path: str, key: str) -> DataFrame:
-    """Use more cores for the JSON documents read from `path`, if Spark would give them too few."""
-    spark = documents.sparkSession
-    files = Location(spark, path)
-    if files.is_smaller_than(_SPREAD_ABOVE_BYTES) or not files.is_smaller_than(_SPREAD_BELOW_BYTES):
-        return documents
-    return documents.repartition(min(spark.sparkContext.defaultParallelism, _SPREAD_TASKS), key)
-
-
 def read_landed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landing table as earlier loads left it: one JSON document per contest."""
-    rows = read_table(spark, data_dir, "landed_draws")
-    return spread_if_small(rows, table_path(data_dir, "landed_draws"), "contest_number")
+    return read_table(spark, data_dir, "landed_draws")
 
 
 def read_saves(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log of every save of a file into the download folder."""
-    rows = read_table(spark, data_dir, "draw_files")
-    return spread_if_small(rows, table_path(data_dir, "draw_files"), "save_id")
+    return read_table(spark, data_dir, "draw_files")

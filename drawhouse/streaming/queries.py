@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from drawhouse.sources.documents import read_complete_draws, typed_members
 from drawhouse.sources.scratch import scratch_folder
-from drawhouse.sources.tables import spread_if_small, table_path
+from drawhouse.sources.tables import table_path
 from drawhouse.streaming.alerts import SimilarAlerts
 from drawhouse.streaming.health import DailyIntake, RefetchBursts
 from drawhouse.streaming.job import StreamJob, save_stream
@@ -18,7 +18,7 @@ from drawhouse.streaming.summaries import BallCounts, MonthlySales
 
 def _run(job: type[StreamJob], spark: SparkSession, data_dir: str, *inputs: DataFrame) -> DataFrame:
     path = table_path(data_dir, "draw_files")
-    saves = spread_if_small(save_stream(spark, path), path, "save_id")
+    saves = save_stream(spark, path)
     return job(spark, scratch_folder(spark, "stream"), *inputs).catch_up(saves)
 
 
