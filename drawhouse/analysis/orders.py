@@ -1,18 +1,15 @@
 """The marts' operators on retail orders: baskets of varying size, and a large item domain."""
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 
-from drawhouse.functions.literals import listed
 from drawhouse.operators.basket_similarity import similar_baskets
 from drawhouse.operators.frames import project, summarize
 from drawhouse.operators.frequency import Windows, item_frequency
 from drawhouse.operators.gaps import item_gaps, with_segment
 from drawhouse.operators.itemsets import item_columns, itemset_counts
 from drawhouse.operators.ordering import order_by_key
-
-MAX_PACKED_BRANDS = 64
+from drawhouse.operators.skew import join_hot, key_counts
+from drawhouse.sources.scratch import materialize
 
 # Most parts are rare, so segments must be long for their summaries to be fewer than the lines.
 _SEGMENT_ORDERS = 1 << 18
@@ -30,40 +27,18 @@ def _brands(part: DataFrame) -> DataFrame:
     return project(part.where("p_brand IS NOT NULL"), item="p_brand").distinct()
 
 
-@dataclass(frozen=True)
-class BrandBaskets:
-    """`rows` of `basket`, `day` and `brands`, with the expressions that unpack `brands`."""
-
-    rows: DataFrame
-    items: str
-    size: str
-
-
-def brand_baskets(orders: DataFrame, lineitem: DataFrame, part: DataFrame) -> BrandBaskets:
-    """Each order that has brands, with their set, which is small however many lines it has."""
-
-    def gather(brand: str, union: str) -> DataFrame:
-        branded = project(part.where("p_brand IS NOT NULL"), item="p_partkey", brand=brand)
-        lines = _part_lines(lineitem).join(branded, "item")
-        baskets = summarize(lines, "basket", brands=f"{union}(brand)")
-        return baskets.join(_order_days(orders), "basket")
-
-    brands = sorted(row.item for row in _brands(part).take(MAX_PACKED_BRANDS + 1))
-    if not 0 < len(brands) <= MAX_PACKED_BRANDS:
-        return BrandBaskets(gather("p_brand", "collect_set"), "sort_array(brands)", "size(brands)")
-    # Bits are combined in a plain hash aggregate, several times faster than sets of strings.
-    names = f"array({listed(brands)})"
-    return BrandBaskets(
-        gather(f"shiftleft(1L, int(array_position({names}, p_brand)) - 1)", "bit_or"),
-        items=f"filter({names}, (name, i) -> bit_get(brands, i) = 1)",
-        size="bit_count(brands)",
-    )
+def brand_baskets(orders: DataFrame, lineitem: DataFrame, part: DataFrame) -> DataFrame:
+    """Each order that has brands, with their set as `items`: small however many lines it has."""
+    branded = project(part.where("p_brand IS NOT NULL"), item="p_partkey", brand="p_brand")
+    lines = join_hot(_part_lines(lineitem), branded, ["item"], spread_by="basket")
+    baskets = summarize(lines, "basket", items="sort_array(collect_set(brand))")
+    return baskets.join(_order_days(orders), "basket")
 
 
 def brand_frequency(orders: DataFrame, lineitem: DataFrame, part: DataFrame) -> DataFrame:
     """Each brand's share of the orders' brands over recent orders, recent years and all time."""
     baskets = brand_baskets(orders, lineitem, part)
-    shares = item_frequency(baskets.rows, _brands(part), Windows(), baskets.items, baskets.size)
+    shares = item_frequency(baskets, _brands(part), Windows())
     return shares.withColumnRenamed("item", "p_brand")
 
 
@@ -72,7 +47,7 @@ def brand_combinations(
 ) -> DataFrame:
     """Every combination of `size` brands, with the orders that hold them all."""
     baskets = brand_baskets(orders, lineitem, part)
-    counts = itemset_counts(baskets.rows.select("brands"), _brands(part), size, baskets.items)
+    counts = itemset_counts(baskets.select("items"), _brands(part), size)
     return counts.withColumnsRenamed({c: c.replace("item", "brand") for c in item_columns(size)})
 
 

@@ -1,36 +1,45 @@
 """Combinations of the items of a basket, for items of any sortable type."""
 
-from math import comb
-
 from pyspark.sql import DataFrame
 
 from drawhouse.functions.numbers import percentage
 from drawhouse.operators.frames import project, spread, summarize
-from drawhouse.sources.scratch import materialize_measured
-
-# The list of all items is one array. This many items already have 5 * 10^11 pairs.
-MAX_UNIVERSE = 1_000_000
+from drawhouse.operators.ordering import order_by_range
+from drawhouse.sources.scratch import broadcast_if_few, materialize_measured
 
 
 def item_columns(size: int) -> list[str]:
     return [f"item_{place}" for place in range(1, size + 1)]
 
 
-def combinations(baskets: DataFrame, size: int, rebalance: bool = False) -> DataFrame:
-    """One row per basket and `size` of its sorted, distinct `items`: `item_1` < `item_2` < ...
-
-    With `rebalance`, the combinations of one huge basket are generated by many tasks.
-    """
+def combinations(baskets: DataFrame, size: int) -> DataFrame:
+    """One row per basket and `size` of its sorted, distinct `items`: `item_1` < `item_2` < ..."""
     rows = project(baskets, "*", remaining="items")
-    for place, column in enumerate(item_columns(size)):
-        if rebalance and place:
-            rows = spread(rows, *item_columns(place))
+    for column in item_columns(size):
         rows = rows.selectExpr("*", f"posexplode(remaining) AS (taken, {column})")
         later = "slice(remaining, taken + 2, size(remaining))"
         rows = project(rows, "* EXCEPT (remaining, taken)", remaining=later)
     return rows.drop("remaining")
 
 
+def all_combinations(universe: DataFrame, size: int) -> DataFrame:
+    """Every `size` of the values of `item`, in the columns of `combinations`.
+
+    The items are numbered, many tasks count through the combinations of numbers, and the items are
+    joined back, so they never have to fit into one row.
+    """
+    ordered = order_by_range(universe.select("item").dropna().distinct(), "item")
+    item_qtty, places = ordered.row_qtty, [f"{column}_place" for column in item_columns(size)]
+    rows = universe.sparkSession.range(1, item_qtty + 1).toDF(places[0])
+    for last, place in zip(places, places[1:]):
+        open_ended = spread(rows.where(f"{last} < {item_qtty}"), *rows.columns)
+        rows = open_ended.selectExpr("*", f"explode(sequence({last} + 1, {item_qtty}L)) AS {place}")
+    items = ordered.numbered("place")
+    for column, place in zip(item_columns(size), places):
+        rows = rows.join(broadcast_if_few(items.toDF(column, place), item_qtty), place)
+    return rows.select(*item_columns(size))
+
+
 def itemset_counts(
     baskets: DataFrame, universe: DataFrame, size: int, items: str = "items"
 ) -> DataFrame:
@@ -39,17 +48,12 @@ def itemset_counts(
     `together_qtty` counts them, 0 included, and `together_pct` is their share of all baskets.
     The expression `items` gives a basket's sorted array; identical rows are expanded only once.
     """
-    everything, known = materialize_measured(
-        summarize(universe, items="sort_array(collect_set(item))"), item_qtty="max(size(items))"
-    )
-    if known["item_qtty"] > MAX_UNIVERSE:
-        raise ValueError(f"refusing to list {comb(known['item_qtty'], size)} combinations")
     distinct, seen = materialize_measured(
         summarize(baskets, *baskets.columns, held="count(*)"), basket_qtty="coalesce(sum(held), 0)"
     )
 
     keys = item_columns(size)
-    possible = project(combinations(everything, size, rebalance=True), *keys, held="0L")
+    possible = project(all_combinations(universe, size), *keys, held="0L")
     observed = combinations(project(distinct, "held", items=items), size).select(*keys, "held")
     counts = summarize(observed.union(possible), *keys, together_qtty="sum(held)")
     return project(counts, "*", together_pct=percentage("together_qtty", str(seen["basket_qtty"])))

@@ -11,9 +11,6 @@ from drawhouse.sources.tables import read_table
 FIRST_HOLIDAY_YEAR = 2003
 LAST_HOLIDAY_YEAR = 2027
 
-# The canonical venues are kept by hand and are written into query plans as constants.
-MAX_VENUES = 10_000
-
 
 @dataclass(frozen=True)
 class Dictionaries:
@@ -47,12 +44,9 @@ def holiday_dictionary(
     )
 
 
-def canonical_venues(venue_aliases: DataFrame) -> list[str]:
-    """The distinct canonical venue names, in code-point order."""
-    names = venue_aliases.select("venue_nm").distinct().take(MAX_VENUES + 1)
-    if len(names) > MAX_VENUES:
-        raise ValueError(f"the alias list names more than {MAX_VENUES} canonical venues")
-    return sorted(row.venue_nm for row in names)
+def canonical_venues(venue_aliases: DataFrame) -> DataFrame:
+    """Each `venue_nm` that an alias stands for, once."""
+    return venue_aliases.select("venue_nm").distinct()
 
 
 def read_holidays(spark: SparkSession, data_dir: str) -> DataFrame:

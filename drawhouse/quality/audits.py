@@ -5,15 +5,18 @@ from collections.abc import Iterator, Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from drawhouse.functions import convert
-from drawhouse.functions.literals import listed, literal, struct_of
+from drawhouse.functions.literals import literal, struct_of
 from drawhouse.functions.text import normalize_text
 from drawhouse.game import TOP_TIER
 from drawhouse.operators.diff import diff_rows
 from drawhouse.operators.frames import evaluate_once, overall, project, summarize
+from drawhouse.operators.skew import join_hot
 from drawhouse.plans.bronze import tier
 from drawhouse.plans.dictionaries import canonical_venues
 from drawhouse.sources.documents import LISTS, MEMBERS, SCALARS, Scalar, sent_members, typed_members
+from drawhouse.sources.scratch import materialize
 
+_BLOCK_VENUES = 1000
 _JSON_KINDS = ("null", "text", "number", "boolean", "nested")
 
 # The numbers inside lists that the warehouse keeps.
@@ -137,13 +140,22 @@ def unmapped_venues(documents: DataFrame, venue_aliases: DataFrame) -> DataFrame
         last_contest_nbr="max(contest_number)",
     )
     mapped = venue_aliases.selectExpr("explode(array(alias_nm, venue_nm)) AS location_nm")
-    unmapped = spellings.where("location_nm != ''").join(mapped, "location_nm", "anti")
-
-    venues = f"cast(array({listed(canonical_venues(venue_aliases))}) AS array<string>)"
+    unmapped = materialize(spellings.where("location_nm != ''").join(mapped, "location_nm", "anti"))
+
+    # Each spelling meets the known names a block at a time, however many there are.
+    venues = canonical_venues(venue_aliases)
+    block_qtty = 1 + venues.count() // _BLOCK_VENUES
+    block = f"pmod(xxhash64(venue_nm), {block_qtty}) AS block"
+    blocks = summarize(venues, block, venues="collect_list(venue_nm)")
+    offered = project(unmapped, "*", block=f"explode(sequence(0L, {block_qtty - 1}L))")
     candidate = struct_of({"distance": "levenshtein(location_nm, venue)", "name": "venue"})
-    distances = f"transform({venues}, venue -> {candidate})"
+    compared = summarize(
+        join_hot(offered, blocks, ["block"], "left", spread_by="location_nm"),
+        *unmapped.columns,
+        nearest=f"min(array_min(transform(venues, venue -> {candidate})))",
+    )
     return project(
-        evaluate_once(unmapped, nearest=f"array_min({distances})"),
+        compared,
         "* EXCEPT (nearest)",
         nearest_venue_nm="nearest.name",
         distance_qtty="nearest.distance",

@@ -19,7 +19,7 @@ from drawhouse.plans.dictionaries import read_dictionaries, read_holidays
 from drawhouse.plans.landing import loaded_documents
 from drawhouse.plans.warehouse import Warehouse
 from drawhouse.quality import audits, invariants
-from drawhouse.quality.suite import known_venue_rule, run_suite
+from drawhouse.quality.suite import KNOWN_VENUE_RULE, known_venues, run_suite
 from drawhouse.sources.documents import SCALARS, read_documents
 from drawhouse.sources.saves import current_files, typed_saves, unreadable
 from drawhouse.sources.scratch import materialize, scratch_folder
@@ -86,10 +86,11 @@ def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
     declared = [
         rules.accepted_values("bronze_prize_tiers", "prize_tier_number", PRIZE_TIERS),
         rules.accepted_values("dim_prize_tier", "prize_tier_nbr", PRIZE_TIERS),
-        known_venue_rule(dictionaries.venue_aliases),
+        KNOWN_VENUE_RULE,
     ]
     plans = layers.typed_tables(documents, dictionaries)
-    found = rules.violations({rule.table: plans[rule.table]() for rule in declared}, declared)
+    tables = {rule.table: plans[rule.table]() for rule in declared}
+    found = rules.violations(tables | known_venues(dictionaries.venue_aliases), declared)
     rows = found.selectExpr("table_nm", "column_nm", "key_desc AS value_desc", "row_qtty")
     return run_check("accepted values", rows).signal()
 

@@ -3,7 +3,6 @@
 import pytest
 
 from drawhouse import plain_sql
-from drawhouse.analysis.orders import MAX_PACKED_BRANDS
 from drawhouse.plans.catalog import select_tables
 from drawhouse.registry import QUERIES
 from tests.building import awkward_tables, write_tables
@@ -25,8 +24,14 @@ def test_marts_on_sample_tables(spark, sample_dir, name):
 
 
 @pytest.mark.parametrize("name", ["order_brand_frequency", "order_brand_triples"])
-@pytest.mark.parametrize("brand_qtty", [MAX_PACKED_BRANDS, MAX_PACKED_BRANDS + 1])
-def test_as_many_brands_as_fit_into_bits_and_one_more(spark, tmp_path, name, brand_qtty):
-    parts = [(part, f"brand {part % brand_qtty}") for part in range(200)]
+def test_many_brands(spark, tmp_path, name):
+    parts = [(part, f"brand {part % 65}") for part in range(200)]
     data_dir = write_tables(tmp_path, **awkward_tables() | {"part": parts})
     assert_matches_sql(QUERIES[name](spark, data_dir), name, data_dir)
+
+
+@pytest.mark.parametrize("name", ["check_accepted_values", "unmapped_venues"])
+def test_many_venues(spark, tmp_path, name):
+    aliases = [(f"SALA {number}", f"GALPAO {number}") for number in range(10_001)]
+    data_dir = write_tables(tmp_path, **awkward_tables() | {"venue_aliases": aliases})
+    assert_matches_sql(QUERIES[name](spark, data_dir), name, data_dir)
