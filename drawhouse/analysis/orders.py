@@ -55,7 +55,10 @@ def part_gaps(orders: DataFrame, lineitem: DataFrame, part: DataFrame) -> DataFr
     """For each part: how many orders pass between those that hold it."""
     ordered = order_by_key(_order_days(orders), "basket")
     baskets = with_segment(ordered.numbered("position"), _SEGMENT_ORDERS)
-    appearances = _part_lines(lineitem).distinct().join(baskets, "basket")
+    lines = _part_lines(lineitem)
+    appearances = join_hot(
+        lines.distinct(), baskets, ["basket"], spread_by="item", counts=key_counts(lines, "basket")
+    )
     gaps = item_gaps(appearances, project(part, item="p_partkey"), ordered.row_qtty)
     return gaps.withColumnsRenamed(
         {"item": "p_partkey", "basket": "last_orderkey", "day": "last_order_dt"}
@@ -64,11 +67,14 @@ def part_gaps(orders: DataFrame, lineitem: DataFrame, part: DataFrame) -> DataFr
 
 def similar_orders(orders: DataFrame, lineitem: DataFrame, min_shared: int = 2) -> DataFrame:
     """Every pair of orders with at least `min_shared` parts in common."""
-    pairs = similar_baskets(_part_lines(lineitem), min_shared)
+    known = project(orders, basket="o_orderkey")
+    pairs = found = materialize(similar_baskets(_part_lines(lineitem), min_shared, known))
     details = orders.selectExpr("o_orderkey", "o_custkey", "date(o_orderdate)")
     for side in "ab":
         key = f"basket_{side}"
-        pairs = pairs.join(details.toDF(key, f"order_{side}_custkey", f"order_{side}_dt"), key)
+        own = details.toDF(key, f"order_{side}_custkey", f"order_{side}_dt")
+        counts = key_counts(found, key)
+        pairs = join_hot(pairs, own, [key], spread_by="basket_a, basket_b", counts=counts)
     return pairs.selectExpr(
         "basket_a AS order_a_key",
         "basket_b AS order_b_key",

@@ -9,6 +9,8 @@ from drawhouse.operators.ball_similarity import join_per_draw
 from drawhouse.operators.components import connected_components
 from drawhouse.operators.frames import literal_frame, project, spread, summarize
 from drawhouse.operators.lattice import near_subsets, shared_subset_counts
+from drawhouse.operators.ordering import BLOCK_BITS
+from drawhouse.operators.skew import key_counts
 from drawhouse.sources.scratch import materialize
 
 
@@ -58,16 +60,27 @@ def similarity_mart_sizes(draws: DataFrame, min_shared: int = PRIZE_TIERS.start)
 def repeated_draws(draws: DataFrame) -> DataFrame:
     """The sets of balls drawn more than once, each with the list of its contests.
 
-    The list is one value and must fit into a row; `repeated_draw_members` has no such limit.
+    Sets drawn once are counted out first, and lists are sorted per block of contest numbers. The
+    final list is one value and must fit into a row; `repeated_draw_members` has no such limit.
     """
+    draws = materialize(draws)
+    blocks = summarize(
+        join_per_draw(draws, key_counts(draws, "ball_set").where("row_qtty > 1")),
+        "ball_set",
+        "row_qtty",
+        f"shiftright(contest_nbr, {BLOCK_BITS}) AS block",
+        numbers="sort_array(collect_list(contest_nbr))",
+        first_day="min(draw_date)",
+        last_day="max(draw_date)",
+    )
     repeated = summarize(
-        draws,
+        blocks,
         "ball_set",
-        contest_qtty="count(*)",
-        contest_nbrs="sort_array(collect_list(contest_nbr))",
-        first_draw_dt="min(draw_date)",
-        last_draw_dt="max(draw_date)",
-    ).where("contest_qtty > 1")
+        "row_qtty AS contest_qtty",
+        contest_nbrs="flatten(sort_array(collect_list(numbers)))",
+        first_draw_dt="min(first_day)",
+        last_draw_dt="max(last_day)",
+    )
     return repeated.selectExpr(
         "contest_nbrs[0] AS first_contest_nbr",
         f"{balls_of('ball_set')} AS balls_sorted",

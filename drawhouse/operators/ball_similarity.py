@@ -7,7 +7,6 @@ given 13-ball subset, so no key is hot however often a draw repeats.
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from drawhouse.functions.ball_sets import ALL_BALLS
 from drawhouse.functions.counting import exactly_shared
@@ -16,6 +15,7 @@ from drawhouse.operators.frames import project, spread, summarize
 from drawhouse.operators.latest import top_per_key
 from drawhouse.operators.lattice import near_subsets, subset_neighbours
 from drawhouse.operators.pairs import key_sizes, linked_pairs
+from drawhouse.operators.skew import join_hot
 from drawhouse.sources.scratch import join_side, materialize
 
 
@@ -95,9 +95,5 @@ def neighbour_counts(draws: DataFrame, min_shared: int) -> DataFrame:
 
 
 def join_per_draw(draws: DataFrame, per_set: DataFrame) -> DataFrame:
-    """Attach a few numbers per complete `ball_set` to the contests that drew it.
-
-    The game has only 3,268,760 complete draws, so the broadcast is bounded whatever the number of
-    contests, and a set that a third of them drew causes no skew.
-    """
-    return draws.join(F.broadcast(per_set), "ball_set")
+    """Attach what is known per `ball_set` to the contests that drew it, however many did."""
+    return join_hot(draws, per_set, ["ball_set"], spread_by="contest_nbr")

@@ -5,6 +5,7 @@ subsets, so an item that is in a third of all baskets creates no pair unless the
 A large basket has too many subsets and is never gathered into an array: it is joined item by item.
 """
 
+from itertools import permutations
 from math import comb
 
 from pyspark.sql import DataFrame
@@ -13,16 +14,18 @@ from drawhouse.operators.frames import project, summarize
 from drawhouse.operators.itemsets import combinations, item_columns
 from drawhouse.operators.latest import top_per_key
 from drawhouse.operators.pairs import key_sizes, linked_pairs
+from drawhouse.operators.skew import join_hot, key_counts
 from drawhouse.sources.scratch import join_side, materialize
 
 # A basket is small while it has at most this many subsets of t items.
 MAX_SUBSETS = 4096
 
 
-def similar_baskets(lines: DataFrame, min_shared: int) -> DataFrame:
+def similar_baskets(lines: DataFrame, min_shared: int, known: DataFrame | None = None) -> DataFrame:
     """`basket_a` < `basket_b` and their ascending `shared` items, for every pair with enough.
 
-    `lines` has a `basket` and a non-null `item`; repeated lines count once.
+    `lines` has a `basket` and a non-null `item`; repeated lines count once. With `known`, only the
+    baskets in that table are paired.
     """
     if min_shared < 1:
         raise ValueError("baskets must share at least one item")
@@ -30,17 +33,28 @@ def similar_baskets(lines: DataFrame, min_shared: int) -> DataFrame:
     while comb(small_size + 1, min_shared) <= MAX_SUBSETS:
         small_size += 1
 
-    sizes = summarize(lines, "basket", line_qtty="count(*)")
-    large = join_side(sizes.where(f"line_qtty > {small_size}").select("basket"))
-    if large.isEmpty():
-        return _small_pairs(lines, min_shared)
-    small_pairs = _small_pairs(lines.join(large, "basket", "anti"), min_shared)
-    return small_pairs.unionByName(_large_pairs(lines, large, min_shared))
+    def of_known(per_basket: DataFrame) -> DataFrame:
+        return per_basket if known is None else per_basket.join(known, "basket", "semi")
 
+    def with_many(rows: DataFrame) -> DataFrame:
+        return key_counts(rows, "basket").where(f"row_qtty > {small_size}").select("basket")
 
-def _small_pairs(lines: DataFrame, min_shared: int) -> DataFrame:
-    gathered = summarize(lines, "basket", items="sort_array(collect_set(item))")
-    baskets = materialize(gathered.where(f"size(items) >= {min_shared}"))
+    def small_pairs(rows: DataFrame) -> DataFrame:
+        gathered = summarize(rows, "basket", items="sort_array(collect_set(item))")
+        return _small_pairs(of_known(gathered.where(f"size(items) >= {min_shared}")), min_shared)
+
+    # Counting lines is cheap, and only baskets with many lines can have many different items.
+    if with_many(lines).isEmpty():
+        return small_pairs(lines)
+    lines = materialize(lines.select("basket", "item").distinct())
+    sizes = materialize(of_known(key_counts(lines, "basket")))
+    sized = join_hot(lines, sizes, ["basket"], spread_by="item")
+    lines = materialize(project(sized, "basket", "item", is_large=f"row_qtty > {small_size}"))
+    return small_pairs(lines.where("NOT is_large")).unionByName(_large_pairs(lines, min_shared))
+
+
+def _small_pairs(baskets: DataFrame, min_shared: int) -> DataFrame:
+    baskets = materialize(baskets)
     subset = ", ".join(item_columns(min_shared))
     signatures = project(
         combinations(baskets, min_shared),
@@ -59,38 +73,44 @@ def _small_pairs(lines: DataFrame, min_shared: int) -> DataFrame:
     )
 
 
-def _large_pairs(lines: DataFrame, large: DataFrame, min_shared: int) -> DataFrame:
-    """The pairs with a large basket on at least one side.
+def large_candidates(lines: DataFrame, min_shared: int) -> tuple[DataFrame, DataFrame]:
+    """The `item`s that bring a large `basket` and a `partner` together, and the items spared.
 
-    A match must share something besides the large basket's t - 1 most frequent items. Those are
-    left out of the search for partners and looked up only for the partners found.
+    Of the items that two matching baskets share, the rarest is among neither's t - 1 most frequent
+    (the prefix filter). So both sides spare those in the search, and a basket with too few items
+    offers none. An item that is hot even so is dealt over many tasks.
     """
-    lines = materialize(lines.select("basket", "item").distinct())
-    own = lines.join(large, "basket", "semi")
-    frequency = summarize(lines, "item", basket_qtty="count(*)")
-    commonest = top_per_key(
-        own.join(frequency, "item"), ["basket"], ["basket_qtty DESC", "item"], min_shared - 1
-    )
-    commonest = join_side(commonest.select("basket", "item"))
-
-    partner_lines = lines.toDF("partner", "item")
-    large_partners = project(large, partner="basket", partner_is_large="true")
-    found = materialize(
-        own.join(commonest, ["basket", "item"], "anti")
-        .join(partner_lines.join(large_partners, "partner", "left"), "item")
-        .where("partner_is_large IS NULL OR basket < partner")
-        .select("basket", "partner", "item")
+    counted = summarize(lines, "item", row_qtty="count(*)", is_wanted="max(is_large)")
+    frequency = materialize(counted.where("is_wanted AND row_qtty > 1").drop("is_wanted"))
+    relevant = materialize(
+        join_hot(lines, frequency, ["item"], spread_by="basket", counts=frequency)
     )
-    looked_up = (
-        found.select("basket", "partner")
-        .distinct()
-        .join(commonest, "basket")
-        .join(partner_lines, ["partner", "item"], "semi")
+    spared = top_per_key(relevant, ["basket"], ["row_qtty DESC", "item"], min_shared - 1)
+    spared = materialize(spared.select("basket", "item"))
+    offered = relevant.join(spared, ["basket", "item"], "anti")
+    met = join_hot(
+        project(offered, "item", "is_large", partner="basket"),
+        offered.where("is_large").select("basket", "item"),
+        ["item"],
+        spread_by="partner",
+        counts=frequency,
     )
+    return met.where("NOT is_large OR basket < partner").select("basket", "partner", "item"), spared
+
+
+def _large_pairs(lines: DataFrame, min_shared: int) -> DataFrame:
+    """The pairs with a large basket: the candidates, with each side's spared items looked up."""
+    found, spared = large_candidates(lines, min_shared)
+    found, both = materialize(found), "basket, partner"
+    candidates = found.select("basket", "partner").distinct()
+    for own, other in permutations(("basket", "partner")):
+        asked = materialize(join_hot(candidates, spared.toDF(own, "item"), [own], spread_by=both))
+        held = lines.select("basket", "item").toDF(other, "item")
+        found = found.unionByName(join_hot(asked, held, [other, "item"], spread_by=both))
     pairs = summarize(
-        found.unionByName(looked_up),
-        "least(basket, partner) AS basket_a",
-        "greatest(basket, partner) AS basket_b",
-        shared="sort_array(collect_list(item))",
+        found,
+        f"least({both}) AS basket_a",
+        f"greatest({both}) AS basket_b",
+        shared="sort_array(collect_set(item))",
     )
     return pairs.where(f"size(shared) >= {min_shared}")

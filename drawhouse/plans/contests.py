@@ -15,6 +15,7 @@ from drawhouse.game import DRAW_SIZE
 from drawhouse.operators.frames import evaluate_once, overall, project
 from drawhouse.plans.bronze import KEPT_TIERS
 from drawhouse.sources.documents import SCALARS, read_documents
+from drawhouse.sources.scratch import broadcast_if_few, materialize_measured
 
 # Without a date or a place a document has no row in the star schema. Blank text counts as present.
 DATE_AND_PLACE = ("draw_date", "draw_location", "draw_city_state")
@@ -82,8 +83,9 @@ def with_draw_place(documents: DataFrame, venue_aliases: DataFrame) -> DataFrame
         city_nm=place_name("split_part(draw_city_state, ',', 1)"),
         sent_state=normalize_text("split_part(draw_city_state, ',', 2)"),
     )
+    aliases = broadcast_if_few(venue_aliases, venue_aliases.count())
     return project(
-        cleaned.join(venue_aliases, F.expr("spelling = alias_nm"), "left"),
+        cleaned.join(aliases, F.expr("spelling = alias_nm"), "left"),
         "* EXCEPT (spelling, sent_state, alias_nm, venue_nm)",
         location_nm="coalesce(venue_nm, spelling)",
         state_cd=state_code("sent_state", "city_nm"),

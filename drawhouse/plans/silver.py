@@ -16,6 +16,7 @@ from drawhouse.functions.places import NOT_APPLICABLE, location_id
 from drawhouse.functions.text import normalize_text
 from drawhouse.operators.calendar import calendar
 from drawhouse.operators.frames import project, summarize
+from drawhouse.operators.skew import join_hot
 from drawhouse.plans import bronze, contests
 from drawhouse.plans.contests import AMOUNTS, DESCRIPTORS, PLACE
 
@@ -171,6 +172,11 @@ def records_from_star(read: Callable[[str], DataFrame]) -> DataFrame:
         days = read("dim_date").select("dim_date_id", "date_dt")
         return F.broadcast(days.toDF(f"{role}_dim_date_id", f"{role}_dt"))
 
+    def with_place(name: str) -> DataFrame:
+        # One venue hosts half of the draws, and a tenth of the winning bets are placed online.
+        places = read("dim_location")
+        return join_hot(read(name), places, ["dim_location_id"], spread_by="dim_contest_id")
+
     balls = gathered(
         read("fact_ball_draws"), "drawn", position="dim_draw_position_id", ball="dim_ball_id"
     )
@@ -182,15 +188,14 @@ def records_from_star(read: Callable[[str], DataFrame]) -> DataFrame:
         prize_amount="prize_amt",
     )
     places = gathered(
-        read("fact_winning_municipalities").join(read("dim_location"), "dim_location_id"),
+        with_place("fact_winning_municipalities"),
         "winning_places",
         **{name: name for name in ("winner_index_nbr", "city_nm", "state_cd", "winner_qtty")},
     )
     star = (
-        read("dim_contest")
+        with_place("dim_contest")
         .join(date_role("draw"), "draw_dim_date_id")
         .join(date_role("next_draw"), "next_draw_dim_date_id", "left")
-        .join(read("dim_location"), "dim_location_id")
     )
     for per_contest in (read("fact_contest_summary"), balls, tiers, places):
         star = star.join(per_contest, "dim_contest_id", "left")

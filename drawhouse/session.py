@@ -12,11 +12,6 @@ SETTINGS = {
     # One venue or part can hold a third of a join's rows: split it even if that costs a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # No save is ever too late, so stream state grows with the history and must stay off the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording the Python call site of every expression triples the time spent building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

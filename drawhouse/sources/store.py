@@ -13,8 +13,11 @@ a retention job may remove. A table has one writer at a time.
 import json
 import uuid
 from bisect import bisect_left
+from collections import Counter, defaultdict
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass
+from functools import partial, reduce
+from itertools import zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -32,6 +35,9 @@ _RANGE = "key_range"
 RANGE_BITS = 16
 _MAX_RANGES = 1 << 14
 
+# Reading costs a join per patch, so a range is rewritten instead of getting more than this many.
+MAX_PATCHES = 3
+
 
 @dataclass(frozen=True)
 class Version:
@@ -141,7 +147,8 @@ class CsvTable(Table):
 class KeyedTable(Table):
     """A table partitioned by ranges of an integer key.
 
-    A change reads and rewrites only the ranges that its keys fall in.
+    A change reads and rewrites only the ranges that its keys fall in. A range can have several
+    folders, of which a later one is a patch: its rows replace the earlier ones with their keys.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: str):
@@ -184,13 +191,48 @@ class KeyedTable(Table):
             if newer:
                 merged = latest_per_key(stored.unionByName(rows), [self.key], newer)
             else:
-                merged = stored.join(rows.select(self.key), self.key, "anti").unionByName(rows)
+                merged = self._overlay(stored, rows)
             self.replace_ranges(ranges, merged, **notes)
 
+    def patch(self, rows: DataFrame, newer: Sequence[str] = ()) -> None:
+        """`upsert` for frequent small changes: only the rows themselves are written.
+
+        A range that has `MAX_PATCHES` already is compacted into one folder instead.
+        """
+        version = self.version()
+        if version is None or not version.folders:
+            self.replace_ranges((), rows)
+            return
+        with cached(rows):
+            touched, winners = self.ranges_of(rows), rows
+            if newer:
+                age = f"struct({', '.join(newer)})"
+                ages = self.read_ranges(touched).selectExpr(self.key, f"{age} AS stored_age")
+                compared = rows.join(ages, self.key, "left")
+                winners = compared.where(f"({age} > stored_age) IS NOT FALSE").drop("stored_age")
+            depths = Counter(map(_range_of, version.folders))
+            full = {number for number in touched if depths[number] > MAX_PATCHES}
+            self.replace_ranges(full, self._overlay(self.read_ranges(full), winners))
+
     def changes(self, old: Version | None, new: Version) -> tuple[DataFrame, DataFrame]:
-        """The rows of the ranges that were rewritten between two versions: before and after."""
-        before, after = set(old.folders if old else ()), set(new.folders)
-        return self._scan(new, sorted(before - after)), self._scan(new, sorted(after - before))
+        """The rows of the ranges that were changed between two versions: before and after."""
+        before, after = old.folders if old else [], new.folders
+        changed = set(map(_range_of, set(before) ^ set(after)))
+        return tuple(
+            self._scan(new, (f for f in folders if _range_of(f) in changed))
+            for folders in (before, after)
+        )
+
+    def _scan(self, version: Version, folders: Iterable[str]) -> DataFrame:
+        by_range = defaultdict(list)
+        for folder in folders:
+            by_range[_range_of(folder)].append(folder)
+        layers = [filter(None, layer) for layer in zip_longest(*by_range.values())] or [()]
+        return reduce(self._overlay, map(partial(super()._scan, version), layers))
+
+    def _overlay(self, below: DataFrame, above: DataFrame) -> DataFrame:
+        kept = below.join(above.select(self.key), self.key, "anti")
+        return kept.select(*below.columns).unionByName(above)
 
     def _write(self, rows: DataFrame) -> list[str]:
         folder = _new_folder()

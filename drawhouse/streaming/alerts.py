@@ -8,6 +8,7 @@ from drawhouse.game import DRAW_SIZE
 from drawhouse.operators.ball_similarity import distinct_draws
 from drawhouse.operators.frames import project, summarize
 from drawhouse.operators.lattice import near_subsets
+from drawhouse.operators.skew import join_hot, key_counts
 from drawhouse.sources.documents import with_ball_set
 from drawhouse.sources.saves import typed_saves
 from drawhouse.sources.scratch import broadcast_if_few, cached, materialize
@@ -40,20 +41,29 @@ class SimilarAlerts(StreamJob):
         return draws.select("save_id", "contest_number", "ball_set")
 
     def write_batch(self, batch: DataFrame) -> None:
-        with cached(batch.distinct()) as saves:
-            # A small batch is sent to the landed side, which is then scanned but not shuffled.
-            batch_side = partial(broadcast_if_few, row_qtty=saves.count() * (DRAW_SIZE + 1))
-            probes = near_subsets(saves.select("ball_set").distinct(), "ball_set", 1)
-            matched = saves.join(batch_side(self._matches(batch_side(probes))), "ball_set")
-
-            landed = project(self._landed, contest_number="contest_nbr", own_set="ball_set")
-            numbers = batch_side(saves.select("contest_number").distinct())
-            own = landed.join(numbers, "contest_number", "semi")
-            self.alerts.upsert(_without_own_contest(matched.join(own, "contest_number", "left")))
+        key = ["contest_number", "ball_set"]
+        with cached(batch.distinct()) as saves, cached(key_counts(saves, *key)) as draws:
+            answers = _without_own_contest(self._looked_up(draws))
+            alerts = join_hot(saves, answers, key, spread_by="save_id", counts=draws)
+            self.alerts.patch(alerts.selectExpr("save_id", "* EXCEPT (save_id, ball_set)"))
 
     def result(self) -> DataFrame:
         return self.alerts.read()
 
+    def _looked_up(self, draws: DataFrame) -> DataFrame:
+        """Each distinct contest and set with its matches, and the contest's landed `own_set`."""
+        # A small batch is sent to the landed side, which is then scanned but not shuffled.
+        batch_side = partial(broadcast_if_few, row_qtty=draws.count() * (DRAW_SIZE + 1))
+        sets, numbers = key_counts(draws, "ball_set"), key_counts(draws, "contest_number")
+        matches = self._matches(batch_side(near_subsets(sets.select("ball_set"), "ball_set", 1)))
+        matched = join_hot(draws, matches, ["ball_set"], spread_by="contest_number", counts=sets)
+
+        landed = project(self._landed, contest_number="contest_nbr", own_set="ball_set")
+        own = landed.join(batch_side(numbers), "contest_number", "semi")
+        return join_hot(
+            matched, own, ["contest_number"], "left", spread_by="ball_set", counts=numbers
+        )
+
     def _matches(self, probes: DataFrame) -> DataFrame:
         # Catalyst does not see that the subsets multiply the rows, and might broadcast the index.
         found = probes.join(self._index.hint("merge"), "subset")
@@ -75,8 +85,8 @@ def _without_own_contest(matched: DataFrame) -> DataFrame:
     )
     alerts = project(
         matched,
-        "save_id",
         "contest_number",
+        "ball_set",
         match_qtty=f"matches - int({own_matches})",
         best_match_nbr=f"coalesce({equal}, {near})",
         shared_ball_qtty=f"if({equal} IS NULL, {DRAW_SIZE - 1}, {DRAW_SIZE})",

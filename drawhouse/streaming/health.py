@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from drawhouse.functions.dates import utc_day
 from drawhouse.functions.literals import struct_of
 from drawhouse.operators.frames import project, summarize
-from drawhouse.sources.filesystem import Location
 from drawhouse.sources.saves import IS_READABLE, classify_saves
-from drawhouse.sources.store import Table
+from drawhouse.sources.scratch import cached
+from drawhouse.sources.store import RANGE_BITS, KeyedTable, Table
 from drawhouse.streaming.job import StreamJob
 
 # A longer pause ends a burst. It is no shorter than a day, so one day's saves are in one burst.
@@ -66,11 +66,12 @@ class RefetchBursts(StreamJob):
 
     output_mode = "update"
 
-    _DAY_SCHEMA = "file_name string, day date, first_at timestamp, last_at timestamp, saves bigint"
+    # Puts 64 consecutive days into one key range.
+    _DAY_KEY = f"shiftleft(bigint(unix_date(day)), {RANGE_BITS - 6})"
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._day_log = f"{folder}/file_days"
+        self.days = KeyedTable(spark, f"{folder}/file_days", "day_key")
 
     def transform(self, saves: DataFrame) -> DataFrame:
         return summarize(
@@ -83,19 +84,23 @@ class RefetchBursts(StreamJob):
         )
 
     def write_batch(self, batch: DataFrame) -> None:
-        # Reading takes each day's extremes, which outdated or repeated rows cannot change.
-        batch.write.parquet(self._day_log, mode="append")
+        with cached(project(batch, "*", day_key=self._DAY_KEY)) as arrived:
+            touched = self.days.ranges_of(arrived)
+            self.days.create(arrived.schema)
+            # Each day keeps its extremes, which outdated or repeated rows cannot change.
+            days = summarize(
+                arrived.unionByName(self.days.read_ranges(touched)),
+                "file_name",
+                "day",
+                "day_key",
+                first_at="min(first_at)",
+                last_at="max(last_at)",
+                saves="max(saves)",
+            )
+            self.days.replace_ranges(touched, days)
 
     def result(self) -> DataFrame:
-        Location(self.spark, self._day_log).make_folder()
-        days = summarize(
-            self.spark.read.schema(self._DAY_SCHEMA).parquet(self._day_log),
-            "file_name",
-            "day",
-            first_at="min(first_at)",
-            last_at="max(last_at)",
-            saves="max(saves)",
-        )
+        days = self.days.read()
         in_order = "OVER (PARTITION BY file_name ORDER BY day)"
         pause = f"unix_micros(first_at) - unix_micros(lag(last_at) {in_order})"
         marked = project(days, "*", after_pause=f"{pause} > {_BURST_PAUSE_MICROS}")

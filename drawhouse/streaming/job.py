@@ -6,15 +6,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from drawhouse.operators.frames import empty_frame
+from drawhouse.session import temporary_settings
 from drawhouse.sources.filesystem import Location
 from drawhouse.sources.tables import SCHEMAS
 
+# A backlog is worked off in batches of whole files with about this many bytes between them.
+BATCH_BYTES = 8 << 30
+
+# No save is ever too late, so stream state grows with the history and must stay off the heap.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def save_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """The save log as a stream, from one Parquet file or from a folder that files arrive in."""
     reader = spark.readStream.schema(SCHEMAS["draw_files"])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
     if Location(spark, path).is_file():
         # The file source takes a folder or a pattern, so the file is named by a pattern.
         folder, separator, name = path.rpartition("/")
@@ -46,14 +60,15 @@ class StreamJob(ABC):
     def start(self, saves: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Look for saves every `interval`, or without one take what is available and stop."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return (
+        writer = (
             self.transform(saves)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .foreachBatch(lambda batch, _batch_id: self.write_batch(batch))
             .trigger(**trigger)
-            .start()
         )
+        with temporary_settings(self.spark, _STATE_SETTINGS):
+            return writer.start()
 
     def catch_up(self, saves: DataFrame) -> DataFrame:
         """Take the saves that this job has not seen yet, and return the result."""

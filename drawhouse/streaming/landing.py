@@ -26,8 +26,8 @@ class LandingStream(StreamJob):
     def write_batch(self, batch: DataFrame) -> None:
         self.landing.create()
         with cached(batch):
-            self.unreadable.upsert(unreadable(batch).distinct())
-            self.landing.table.upsert(landing_rows(latest_readable(batch)), newer=SAVE_ORDER)
+            self.unreadable.patch(unreadable(batch).distinct())
+            self.landing.table.patch(landing_rows(latest_readable(batch)), newer=SAVE_ORDER)
 
     def result(self) -> DataFrame:
         return self.landing.table.read()

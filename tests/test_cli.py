@@ -52,7 +52,7 @@ def test_the_ways_of_landing(run, tmp_path):
 
     write_table(tmp_path / "arriving" / "1.parquet", "draw_files", [save(9, 77, 9)])
     assert "77.json" in run("stream landing --warehouse {}/w --saves {}/arriving")[1]
-    assert len(run("unused --table {}/w/landing/raw")[1].splitlines()) == 2
+    assert len(run("unused --table {}/w/landing/raw")[1].splitlines()) == 1
 
     run("export --saves {}/data/draw_files.parquet --to {}/latest --latest")
     assert [file.name for file in (tmp_path / "latest").iterdir()] == ["4.json"]
