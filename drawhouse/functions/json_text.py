@@ -2,6 +2,8 @@
 
 _NUL = r"\\u0000"
 
+_CONTENT = r'(?:[^"\\]++|\\.)*+'
+
 # The inside of a string, up to its end or its next NUL.
 _CLEAN = r'(?:[^"\\]++|\\(?!u0000).)*+'
 _NAME_END = r'"\s*+:'
@@ -20,3 +22,17 @@ def strip_nuls(document: str) -> str:
     careful = f"regexp_replace({document}, r'{_THROUGH_NULS}', '$1')"
     quick = rf"replace({document}, r'\u0000', '')"
     return f"if({document} RLIKE r'{_AMBIGUOUS}', {careful}, {quick})"
+
+
+def mark_strings(document: str) -> str:
+    """Begin every name and string value with a quote, so that its text shows it to be a string."""
+    return rf"""regexp_replace({document}, r'"({_CONTENT})"', r'"\\"$1"')"""
+
+
+def quote_fractions(document: str, mark: str = "") -> str:
+    """Turn each number with a point or an exponent into a string, which begins with `mark`.
+
+    Spark's parser would pass such a number through a double, and change its digits.
+    """
+    others = rf'(?:"{_CONTENT}"|[^"0-9-]++|-?[0-9]++(?![.eE]))*+'
+    return rf"""regexp_replace({document}, r'\G({others})([0-9.eE+-]++)', r'$1"{mark}$2"')"""

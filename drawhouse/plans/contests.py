@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from drawhouse.functions.ball_sets import is_ball
-from drawhouse.functions.literals import struct_of
+from drawhouse.functions.literals import literal, struct_of
 from drawhouse.functions.places import place_name, state_code
 from drawhouse.functions.text import normalize_text
 from drawhouse.game import DRAW_SIZE
@@ -63,6 +63,7 @@ DIMENSION_MEMBERS = tuple(
     name for name in SCALARS if name not in AMOUNTS.values() or name in SPECIAL_DRAW_MEMBERS
 )
 RECORD_MEMBERS = (*SCALARS, "balls", "tiers", "municipalities")
+PAIR_MEMBERS = (*DATE_AND_PLACE, "balls", "tiers", "municipalities")
 
 
 def contests_of(documents: DataFrame) -> DataFrame:
@@ -75,6 +76,12 @@ def first_draw_day(documents: DataFrame) -> Column:
     return overall(documents, "min(draw_date)")
 
 
+def parsed_once(documents: DataFrame) -> tuple[DataFrame, Column]:
+    """The documents, stored so that they are not parsed again, and their `first_draw_day`."""
+    stored, seen = materialize_measured(documents, first_day="string(min(draw_date))")
+    return stored, F.expr(f"date({literal(seen['first_day'])})")
+
+
 def with_draw_place(documents: DataFrame, venue_aliases: DataFrame) -> DataFrame:
     """Add the cleaned `location_nm`, `city_nm` and `state_cd` of the draw."""
     cleaned = evaluate_once(
@@ -146,6 +153,18 @@ def contest_records(documents: DataFrame, venue_aliases: DataFrame, first_day: C
     )
 
 
+def pair_records(documents: DataFrame, venue_aliases: DataFrame) -> DataFrame:
+    """What a pair of contests shows of `contest_records`; it takes only the `PAIR_MEMBERS`."""
+    return project(
+        with_draw_place(contests_of(documents), venue_aliases),
+        *PLACE,
+        contest_nbr="contest_number",
+        draw_dt="draw_date",
+        **_CLEAN_LISTS,
+        winning_places=WINNING_PLACES,
+    )
+
+
 def read_contest_lists(spark: SparkSession, data_dir: str, *lists: str) -> DataFrame:
     """Number, day and the lists 'balls' or 'tiers' of `contest_records`, from a cheaper parse."""
     return project(

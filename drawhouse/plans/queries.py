@@ -189,11 +189,9 @@ def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_contest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The contest dimension: two date roles, the place, and the special-draw flag."""
-    return silver.dim_contest(
-        read_documents(spark, data_dir, *contests.DIMENSION_MEMBERS),
-        read_table(spark, data_dir, "venue_aliases"),
-        contests.first_draw_day(read_documents(spark, data_dir, "draw_date")),
-    )
+    documents = read_documents(spark, data_dir, *contests.DIMENSION_MEMBERS)
+    documents, first_day = contests.parsed_once(documents)
+    return silver.dim_contest(documents, read_table(spark, data_dir, "venue_aliases"), first_day)
 
 
 def fact_contest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -222,22 +220,19 @@ def fact_winning_municipalities(spark: SparkSession, data_dir: str) -> DataFrame
     return silver.fact_winning_municipalities(documents)
 
 
-def _contest_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return contests.contest_records(
-        read_documents(spark, data_dir, *RECORD_MEMBERS),
-        read_table(spark, data_dir, "venue_aliases"),
-        contests.first_draw_day(read_documents(spark, data_dir, "draw_date")),
-    )
-
-
 def cube_contest(spark: SparkSession, data_dir: str) -> DataFrame:
     """One wide row per contest: date, place, balls, tiers, winning places and money."""
-    return gold.cube_contest(_contest_records(spark, data_dir), read_holidays(spark, data_dir))
+    documents, first_day = contests.parsed_once(read_documents(spark, data_dir, *RECORD_MEMBERS))
+    aliases = read_table(spark, data_dir, "venue_aliases")
+    records = contests.contest_records(documents, aliases, first_day)
+    return gold.cube_contest(records, read_holidays(spark, data_dir))
 
 
 def similar_contests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pair of contests that share at least 13 balls, with both sides' details."""
-    return gold.similar_contests(_contest_records(spark, data_dir))
+    documents = read_documents(spark, data_dir, *contests.PAIR_MEMBERS)
+    aliases = read_table(spark, data_dir, "venue_aliases")
+    return gold.similar_contests(contests.pair_records(documents, aliases))
 
 
 def ball_frequency(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from collections.abc import Iterator, Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from drawhouse.functions import convert
+from drawhouse.functions.json_text import mark_strings, quote_fractions
 from drawhouse.functions.literals import literal, struct_of
 from drawhouse.functions.text import normalize_text
 from drawhouse.game import TOP_TIER
@@ -24,15 +25,22 @@ _LIST_FIELDS = {"tiers": ("winner_count", "prize_amount"), "municipalities": ("w
 
 
 def _member_texts(landed: DataFrame) -> DataFrame:
-    """One row per document and `member_nm`, with the member's value as JSON `text`."""
-    members = evaluate_once(landed, members="from_json(payload, 'map<string,variant>')")
+    """One row per document and `member_nm`, with the value's `text`; a string's begins with `"`.
+
+    Values are read as text, because one name repeated anywhere within would void a variant.
+    """
+    marked = quote_fractions(mark_strings("payload"))
+    members = evaluate_once(landed, members=f"from_json({marked}, 'map<string,string>')")
     # Of a name that a document repeats, the last value counts, as it does for the typed columns.
     repeats = "size(array_distinct(map_keys(members))) < size(members)"
     entries = evaluate_once(members, names=f"if({repeats}, map_keys(members), NULL)").selectExpr(
-        "names", "posexplode(members) AS (index, member_nm, value)"
+        "names", "posexplode(members) AS (index, name, value)"
+    )
+    final = "names IS NULL OR NOT array_contains(slice(names, index + 2, size(names)), name)"
+    number = "if(value RLIKE '^[-0-9]', to_json(try_parse_json(value)), NULL)"
+    return evaluate_once(
+        entries.where(final), member_nm="substr(name, 2)", text=f"coalesce({number}, value, 'null')"
     )
-    final = "names IS NULL OR NOT array_contains(slice(names, index + 2, size(names)), member_nm)"
-    return evaluate_once(entries.where(final), text="coalesce(to_json(value), 'null')")
 
 
 def member_profile(landed: DataFrame) -> DataFrame:
@@ -73,7 +81,8 @@ def member_profile(landed: DataFrame) -> DataFrame:
 
 def _finding(field: Scalar, sent: str, element_nbr: str) -> str:
     finding = {"member_nm": literal(field.source), "element_nbr": element_nbr, "raw_value": sent}
-    return f"if({sent} IS NOT NULL AND ({field.typed(sent)}) IS NULL, {struct_of(finding)}, NULL)"
+    typed = field.typed(sent, convert.without_nuls)
+    return f"if({sent} IS NOT NULL AND ({typed}) IS NULL, {struct_of(finding)}, NULL)"
 
 
 def _findings(scalars: Sequence[str]) -> Iterator[str]:
@@ -89,9 +98,13 @@ def _findings(scalars: Sequence[str]) -> Iterator[str]:
 def conversion_errors(landed: DataFrame) -> DataFrame:
     """Every value that was sent but reads as null, judged by the very conversions that type it."""
     scalars = [name for name, field in SCALARS.items() if field.conversion is not convert.to_text]
-    sent = sent_members(landed, *scalars, "balls", *_LIST_FIELDS)
+    # Fractions keep their digits as strings, marked by a NUL, which no landed document contains.
+    exact = project(landed, "contest_number", payload=quote_fractions("payload", r"\\u0000"))
+    sent = sent_members(exact, *scalars, "balls", *_LIST_FIELDS)
     findings = f"array_compact(concat({', '.join(_findings(scalars))}))"
-    return sent.selectExpr("contest_number", f"inline({findings})")
+    unmarked = r"""regexp_replace(raw_value, r'"\\u0000([^"]*)"|\x00', '$1')"""
+    found = sent.selectExpr("contest_number", f"inline({findings})")
+    return project(found, "* EXCEPT (raw_value)", raw_value=unmarked)
 
 
 def _broken_rules(documents: DataFrame, broken: Mapping[str, str]) -> DataFrame:

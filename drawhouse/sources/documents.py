@@ -28,7 +28,7 @@ class Scalar:
     @property
     def json_type(self) -> str:
         # Read as a string, a JSON fraction passes through a double; a variant keeps every digit.
-        return "variant" if self.conversion is convert.to_amount else "string"
+        return "variant" if self.conversion in (convert.to_amount, convert.to_bigint) else "string"
 
     def as_sent(self, value: str) -> str:
         return f"try_cast({value} AS string)"
@@ -66,9 +66,13 @@ class ObjectList:
 
     def as_sent(self, value: str) -> str:
         # The typed parser gives up a whole list over one stray element. The slower variant parser
-        # does not, and gets only the documents in which the first found no list.
+        # does not, and gets only the documents in which the first found no list. It gives up over a
+        # repeated name in turn, and then the elements are parsed one by one.
         lenient = f"from_json(payload, '{self.source} variant').{self.source}"
-        return f"coalesce({value}, try_cast({lenient} AS {self.json_type}), array())"
+        texts = f"from_json(payload, '{self.source} array<string>').{self.source}"
+        element = f"if(startswith(sent, '{{'), from_json(sent, '{self.json_type}')[0], NULL)"
+        one_by_one = f"transform({texts}, sent -> {element})"
+        return f"coalesce({value}, try_cast({lenient} AS {self.json_type}), {one_by_one}, array())"
 
     def typed(self, sent: str, clean: Conversion = convert.to_text) -> str:
         fields = {

@@ -13,7 +13,7 @@ IS_JSON_FILE = "endswith(file_name, '.json')"
 IS_READABLE = "reason_cd IS NULL"
 
 _NUMERO = "numero string"
-_CONTEST_NUMBER = to_bigint("document.numero")
+_CONTEST_NUMBER = to_bigint(without_nuls("document.numero"))
 _REASON = f"""CASE
     WHEN NOT {IS_JSON_FILE} THEN 'not_a_json_file'
     WHEN body IS NULL OR body = '' THEN 'empty_file'
