@@ -15,11 +15,13 @@ from drawhouse.analysis import (
     winners,
 )
 from drawhouse.operators.ball_similarity import neighbour_counts
+from drawhouse.operators.frames import literal_frame
 from drawhouse.plans.contests import DATE_AND_PLACE, SPECIAL_DRAW_MEMBERS
 from drawhouse.plans.dictionaries import read_holidays
 from drawhouse.plans.gold import MIN_SHARED_BALLS
 from drawhouse.sources.documents import read_complete_draws, read_documents
-from drawhouse.sources.scratch import materialize
+from drawhouse.sources.scratch import materialize, scratch_folder
+from drawhouse.sources.store import Table
 from drawhouse.sources.tables import read_table
 
 
@@ -212,15 +214,25 @@ def sales_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.sales_regression(_sales_observations(spark, data_dir))
 
 
+def _with_stored_score(spark: SparkSession, measure: str, scored: models.Scored) -> DataFrame:
+    """The predictions. Their score is kept as a table, and in the metadata of their last column."""
+    report = Table(spark, scratch_folder(spark, measure))
+    report.replace(literal_frame(spark, [(scored.score,)], **{measure: "double"}))
+    notes = {measure: scored.score, "report": report.path}
+    return scored.rows.withMetadata(scored.rows.columns[-1], notes)
+
+
 def sales_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales of the contests from 2021 on, as predicted from the years before."""
     prices = read_table(spark, data_dir, "bet_prices")
-    return models.sales_forecast(_sales_observations(spark, data_dir), prices).rows
+    forecast = models.sales_forecast(_sales_observations(spark, data_dir), prices)
+    return _with_stored_score(spark, "mean_absolute_log_error", forecast)
 
 
 def ball_prediction_at_chance(spark: SparkSession, data_dir: str) -> DataFrame:
     """A model's picks for the last fifth of the draws, which must do no better than chance."""
-    return models.ball_prediction(read_complete_draws(spark, data_dir)).rows
+    prediction = models.ball_prediction(read_complete_draws(spark, data_dir))
+    return _with_stored_score(spark, "hits_per_draw", prediction)
 
 
 def _order_tables(spark: SparkSession, data_dir: str) -> list[DataFrame]:

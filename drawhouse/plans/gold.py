@@ -33,8 +33,8 @@ def location_list(places: str) -> str:
     return f"transform({places}, won -> struct(won.city_nm, won.state_cd, won.winner_qtty))"
 
 
-IN_CUBE = "size(balls) > 0 AND size(tiers) > 0"
-BALL_ARRAYS = {"balls_draw_order": "balls", "balls_sorted": "sort_array(balls)"}
+_IN_CUBE = "size(balls) > 0 AND size(tiers) > 0"
+_BALL_ARRAYS = {"balls_draw_order": "balls", "balls_sorted": "sort_array(balls)"}
 _WINNING_PLACES = {
     f"tier_{TOP_TIER}_winning_municipality_qtty": "bigint(size(winning_places))",
     f"tier_{TOP_TIER}_winning_locations": location_list("winning_places"),
@@ -53,7 +53,7 @@ def cube_contest(records: DataFrame, holidays: DataFrame) -> DataFrame:
         pivot[f"tier_{hits}_prize_amt"] = f"{tier(hits)}.prize_amount"
     known_winners = "array_compact(tiers.winner_count)"
     return project(
-        with_holidays(records.where(IN_CUBE), "draw_dt", holidays),
+        with_holidays(records.where(_IN_CUBE), "draw_dt", holidays),
         "contest_nbr",
         "draw_dt",
         draw_day_of_week_nm=weekday_name("draw_dt"),
@@ -62,7 +62,7 @@ def cube_contest(records: DataFrame, holidays: DataFrame) -> DataFrame:
         draw_holiday_flg="holiday_flg",
         draw_holiday_nm="holiday_nm",
         **{name: name for name in ("next_draw_dt", *PLACE, *DESCRIPTORS)},
-        **BALL_ARRAYS,
+        **_BALL_ARRAYS,
         **pivot,
         winner_total_qtty=f"aggregate({known_winners}, bigint(NULL), (sum, n) -> nvl(sum, 0) + n)",
         **_WINNING_PLACES,

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from drawhouse.operators.frames import project
+from drawhouse.operators.frames import literal_frame, project
 from drawhouse.operators.ordering import consecutive_runs, missing_runs, order_by_key
 from drawhouse.plans.catalog import LANDING
 from drawhouse.sources.documents import typed_members
@@ -65,13 +65,14 @@ def loaded_documents(saves: DataFrame) -> DataFrame:
 
 
 class Landing:
-    """The landing `table` in a folder, beside the files that the last load `rejected`."""
+    """The landing `table` in a folder, the files last `rejected`, and the `last_sync`."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
         self.table = KeyedTable(spark, f"{folder}/raw", "contest_number")
         self.rejected = Table(spark, f"{folder}/rejected_files")
+        self.last_sync = Table(spark, f"{folder}/last_sync")
 
     def create(self) -> None:
         """Create the table if it is absent."""
@@ -90,7 +91,7 @@ class Landing:
         self.table.upsert(rows)
 
     def documents(self) -> DataFrame:
-        """The table's rows, partitioned for parsing."""
+        """The table's current rows."""
         return self.table.read()
 
     def high_water_mark(self) -> int:
@@ -145,6 +146,9 @@ class Landing:
         if load and synced.numbers:
             self.create()
             self.table.upsert(landing_rows(synced.saves))
+        summary = [(mark, len(synced.numbers), load)]
+        types = {"high_water_nbr": "bigint", "contest_qtty": "bigint", "loaded_flg": "boolean"}
+        self.last_sync.replace(literal_frame(self.spark, summary, **types))
         log.info("sync: %s", synced)
         return synced
 

@@ -147,15 +147,15 @@ def check_quintet_total(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_ball_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cube rows whose ball arrays are not the same 15 different balls."""
-    records = contests.read_contest_lists(spark, data_dir, "balls", "tiers")
-    arrays = project(records.where(gold.IN_CUBE), "contest_nbr", **gold.BALL_ARRAYS)
-    return run_check("ball arrays", invariants.broken_ball_arrays(arrays)).signal()
+    cube = warehouse_queries.cube_contest(spark, data_dir)
+    return run_check("ball arrays", invariants.broken_ball_arrays(cube)).signal()
 
 
 def check_cube_complete(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed contests that drop out on the way to the cube, and why."""
     documents = read_documents(spark, data_dir, *DATE_AND_PLACE, "balls", "tiers")
-    return run_check("cube complete", invariants.dropped_contests(documents)).signal()
+    cube = warehouse_queries.cube_contest(spark, data_dir)
+    return run_check("cube complete", invariants.dropped_contests(documents, cube)).signal()
 
 
 def check_holiday_years(spark: SparkSession, data_dir: str) -> DataFrame:
