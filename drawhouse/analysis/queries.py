@@ -10,6 +10,7 @@ from drawhouse.analysis import (
     overlaps,
     picks,
     prizes,
+    report,
     sales,
     sequences,
     winners,
@@ -30,6 +31,11 @@ def fairness_chi_square(spark: SparkSession, data_dir: str) -> DataFrame:
     return fairness.chi_square_by_year(read_complete_draws(spark, data_dir, "balls", "draw_date"))
 
 
+def fairness_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the draws look fair by seven studies at once, corrected for their number."""
+    return report.fairness_report(read_complete_draws(spark, data_dir, "balls", "draw_date"))
+
+
 def ball_position_bias(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether any ball favours any position in the draw."""
     return fairness.position_bias(read_complete_draws(spark, data_dir, "balls"))

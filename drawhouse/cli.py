@@ -9,6 +9,7 @@ import inspect
 import logging
 import sys
 import warnings
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 from datetime import date
 
@@ -23,8 +24,10 @@ from drawhouse.plans.dictionaries import (
     holiday_dictionary,
     read_dictionaries,
 )
-from drawhouse.plans.rebuild import rebuild
-from drawhouse.plans.refresh import refresh
+from drawhouse.plans.expiry import expire_versions
+from drawhouse.plans.publishing import publish, register_published
+from drawhouse.plans.rebuild import rebuild, refresh
+from drawhouse.plans.refresh import merge_marts
 from drawhouse.plans.warehouse import Warehouse, verify_keys, write_dictionary
 from drawhouse.quality.suite import run_suite
 from drawhouse.registry import QUERIES
@@ -66,6 +69,8 @@ _OPTIONS = {
     "--to": {"required": True, "help": "folder to write to"},
     "--table": {"required": True, "help": "folder of one table, <warehouse>/<layer>/<name>"},
     "--select": {"nargs": "+", "default": (), "help": "layers, groups or tables (default: all)"},
+    "--hold": {"nargs": "+", "default": (), "help": "versions still needed, as <table>:<number>"},
+    "--published": {"help": "root of a publication, whose tables SQL then finds as layer.name"},
     "--interval": {"help": "keep running and look for saves this often, such as '5 minutes'"},
     "--files-per-batch": {"type": int, "help": "most source files in one batch"},
     "--output": {"help": "write the whole result as Parquet to this new folder"},
@@ -187,11 +192,36 @@ def _rebuild(spark: SparkSession, args: Arguments) -> CheckResult:
     return rebuild(warehouse, _saves(spark, args), _dictionaries(spark, args))
 
 
-@_command("refresh", "--warehouse", "--data", "--last-year")
-def _refresh(spark: SparkSession, args: Arguments) -> None:
-    """Merge what has landed since the last refresh into the incremental marts."""
-    changes = refresh(Warehouse(spark, args.warehouse), _dictionaries(spark, args))
-    changes.groupBy("change_cd").count().show()
+@_command("refresh", "--warehouse", "--data", "--saves", "--json", "--last-year")
+def _refresh(spark: SparkSession, args: Arguments) -> CheckResult:
+    """Load the download folder, make every table current, and show what changed."""
+    warehouse = Warehouse(spark, args.warehouse)
+    warehouse.landing.load(_saves(spark, args))
+    changes, keys = refresh(warehouse, warehouse.store_dictionaries(_dictionaries(spark, args)))
+    changes.show(truncate=False)
+    return keys
+
+
+@_command("merge", "--warehouse", "--data", "--to", "--last-year")
+def _merge(spark: SparkSession, args: Arguments) -> None:
+    """Keep the cube, pairs and quintets in a folder current, from the changed contests alone."""
+    landing = Warehouse(spark, args.warehouse).landing
+    merge_marts(landing, args.to, _dictionaries(spark, args)).groupBy("change_cd").count().show()
+
+
+@_command("publish", "--warehouse", "--to", "--output", "--rows")
+def _publish(spark: SparkSession, args: Arguments) -> None:
+    """Publish every table as plain Parquet at <to>/<layer>/<name>, and list its columns."""
+    _deliver(publish(Warehouse(spark, args.warehouse), args.to), args)
+
+
+@_command("versions", "--warehouse", "--hold", "--output", "--rows")
+def _versions(spark: SparkSession, args: Arguments) -> None:
+    """List every table version as current, held, expirable or expired."""
+    held = defaultdict(list)
+    for name, _, number in (hold.partition(":") for hold in args.hold):
+        held[name].append(int(number))
+    _deliver(expire_versions(Warehouse(spark, args.warehouse), held), args)
 
 
 @_command("stream", "job", "--warehouse", "--saves", "--interval", "--files-per-batch")
@@ -227,6 +257,8 @@ def _query(spark: SparkSession, args: Arguments) -> CheckResult | None:
 def _sql(spark: SparkSession, args: Arguments) -> None:
     """Run a SQL statement on the stored tables."""
     Warehouse(spark, args.warehouse).register_views()
+    if args.published:
+        register_published(spark, args.published)
     _deliver(spark.sql(args.statement), args)
 
 

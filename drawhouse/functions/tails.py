@@ -32,6 +32,20 @@ def chi_square_tail(statistic: str, degrees: int) -> str:
     return f"least(1D, exp(ln({terms}) - {half}))"
 
 
+def chi_square_tail_of(statistic: str, degrees: str) -> str:
+    """The same tail where the degrees of freedom are a column, and may be odd.
+
+    Every two degrees add a term to the tail of none or one. Terms are carried as logarithms.
+    """
+    half, odd = f"({statistic} / 2D)", f"({degrees} % 2)"
+    first = f"{odd} * (ln({half}) / 2 - ({math.lgamma(1.5)!r}D)) - {half}"
+    start = f"struct({odd} * {erfc(f'sqrt({half})')} AS tail, {first} AS term)"
+    step = f"struct(s.tail + exp(s.term) AS tail, s.term + ln({half} / (k + {odd} / 2)) AS term)"
+    steps = f"slice(sequence(1, {degrees}), 1, int({degrees} div 2))"
+    tail = f"aggregate({steps}, {start}, (s, k) -> {step}).tail"
+    return f"CASE WHEN {statistic} = 0 THEN 1D WHEN {statistic} > 0 THEN least(1D, {tail}) END"
+
+
 def bonferroni(p_value: str, test_count: int | str) -> str:
     """A p-value multiplied by the number of tests made and capped at 1; null stays null."""
     return f"if({p_value} * {test_count} > 1, 1D, {p_value} * {test_count})"

@@ -9,14 +9,16 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from drawhouse.functions.literals import literal
+from drawhouse.functions.literals import listed, literal
 from drawhouse.operators.frames import project, union_all
 from drawhouse.plans import bronze, contests, gold, silver
 from drawhouse.plans.catalog import TABLES, select_tables
 from drawhouse.plans.contests import AMOUNTS, DATE_AND_PLACE, RECORD_MEMBERS
 from drawhouse.plans.dictionaries import read_dictionaries, read_holidays
+from drawhouse.plans.expiry import expire_versions
 from drawhouse.plans.landing import Landing, loaded_documents
-from drawhouse.plans.rebuild import rebuild
+from drawhouse.plans.publishing import publish
+from drawhouse.plans.rebuild import rebuild, refresh
 from drawhouse.plans.refresh import StoredCube, StoredPairs, StoredQuintets
 from drawhouse.plans.warehouse import AUDIT_LAYER, Warehouse, verify_keys, write_dictionary
 from drawhouse.sources.documents import SCALARS, read_documents, typed_members
@@ -144,6 +146,38 @@ def full_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.row_counts(TABLES)
 
 
+def _built_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
+    warehouse, landed = _new_warehouse(spark), read_landed(spark, data_dir)
+    warehouse.landing.adopt(landed)
+    warehouse.build(landed, read_dictionaries(spark, data_dir))
+    return warehouse
+
+
+def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring a built warehouse up to the download folder, and count what changed in each table."""
+    warehouse = _built_warehouse(spark, data_dir)
+    warehouse.landing.load(read_saves(spark, data_dir))
+    changes, keys = refresh(warehouse, read_dictionaries(spark, data_dir))
+    keys.signal()
+    return changes
+
+
+def publish_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish every table as plain Parquet, and list the columns that any reader finds there."""
+    warehouse = _built_warehouse(spark, data_dir)
+    warehouse.store_dictionaries(read_dictionaries(spark, data_dir))
+    return publish(warehouse, scratch_folder(spark, "published"))
+
+
+def expire_old_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build before and after a load, and delete the first versions but for two that are held."""
+    warehouse = _built_warehouse(spark, data_dir)
+    warehouse.landing.load(read_saves(spark, data_dir))
+    warehouse.build(warehouse.landing.documents(), read_dictionaries(spark, data_dir))
+    report = expire_versions(warehouse, held={"cube_contest": [1], "ball_quintets": [1]})
+    return report.where(f"table_nm IN ({listed(select_tables())})")
+
+
 def bronze_draws(spark: SparkSession, data_dir: str) -> DataFrame:
     """The single values of each landed document as typed columns."""
     return bronze.draws(read_documents(spark, data_dir, *SCALARS))

@@ -1,7 +1,8 @@
 """The download folder: one multi-line JSON file per contest."""
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from urllib.parse import urlencode
 
 import pyarrow as pa
 from pyarrow import fs
@@ -9,6 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from drawhouse.sources.filesystem import Location
 
+# Where Arrow calls a file system, or one of its settings, by another name than Hadoop does.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3", "wasb": "abfs", "wasbs": "abfss"}
+_MOUNT_POINTS = {"file": "", "dbfs": "/dbfs"}
+_S3_SETTINGS = {"fs.s3a.endpoint": "endpoint_override", "fs.s3a.endpoint.region": "region"}
+
 
 def read_draw_folder(spark: SparkSession, folder: str) -> DataFrame:
     """A folder's .json files as rows of the save log. Files carry no `save_id`."""
@@ -23,6 +29,17 @@ def read_draw_folder(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def arrow_uri(uri: str, setting: Callable[[str], str | None]) -> str:
+    """A Hadoop URI as Arrow takes it. Credentials are found in the executor's environment."""
+    scheme, _, rest = uri.partition(":")
+    if scheme in _MOUNT_POINTS:
+        return _MOUNT_POINTS[scheme] + rest
+    scheme = _ARROW_SCHEMES.get(scheme, scheme)
+    names = _S3_SETTINGS if scheme == "s3" else {}
+    options = urlencode({own: value for name, own in names.items() if (value := setting(name))})
+    return f"{scheme}:{rest}?{options}".removesuffix("?")
+
+
 def write_draw_folder(saves: DataFrame, folder: str) -> int:
     """Write each row's `body` to `<contest_number>.json` and return the number of files.
 
@@ -31,7 +48,7 @@ def write_draw_folder(saves: DataFrame, folder: str) -> int:
     """
     location = Location(saves.sparkSession, folder)
     location.make_folder()
-    uri = location.uri().removeprefix("file:")
+    uri = arrow_uri(location.uri(), location.setting)
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = fs.FileSystem.from_uri(uri)

@@ -15,6 +15,10 @@ class Location:
         """The absolute path, with its scheme."""
         return self._files.makeQualified(self._path).toString()
 
+    def setting(self, name: str) -> str | None:
+        """One of the Hadoop settings with which this place is reached."""
+        return self._files.getConf().get(name)
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
@@ -37,13 +41,37 @@ class Location:
         finally:
             stream.close()
 
+    def write_text(self, text: str) -> None:
+        """Create this file. An existing one is never replaced."""
+        self._create(self._path, text)
+
     def publish_text(self, text: str, draft: str) -> None:
         """Create this file all at once, by renaming a draft. An existing file is never replaced."""
         draft_path = self._new_path(draft)
-        stream = self._files.create(draft_path, False)
+        self._create(draft_path, text)
+        self._rename(draft_path, self._path)
+
+    def swap_in(self, draft: str, keep_as: str) -> None:
+        """Put a finished file or folder here. What was here before is kept under another name."""
+        if self.exists():
+            self._rename(self._path, self._new_path(keep_as))
+        self._rename(self._new_path(draft), self._path)
+
+    def byte_qtty(self) -> int:
+        return self._files.getContentSummary(self._path).getLength()
+
+    def delete(self) -> None:
+        """Only for what the caller made itself, under a name of its own invention."""
+        self._files.delete(self._path, True)
+
+    def _create(self, path, text: str) -> None:
+        stream = self._files.create(path, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.exists() or not self._files.rename(draft_path, self._path):
-            raise FileExistsError(self.uri())
+
+    def _rename(self, source, target) -> None:
+        self._files.mkdirs(target.getParent())
+        if self._files.exists(target) or not self._files.rename(source, target):
+            raise FileExistsError(target.toString())

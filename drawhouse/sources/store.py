@@ -3,11 +3,12 @@
 Spark's overwrite mode deletes a table before it writes the new one. Here every write goes to a
 fresh folder and becomes visible only when a small commit file names it:
 
-    <table>/commit-00000002.json    schema, description, and the folders of this version
+    <table>/_commit-00000002.json   schema, description, and the folders of this version
     <table>/data-<id>/...           ordinary Parquet or CSV, written by Spark
 
-Nothing is deleted, so a reader of an older version is never disturbed. `unused_folders` tells what
-a retention job may remove. A table has one writer at a time.
+A write deletes nothing, so a reader of an older version is never disturbed. `discard` removes what
+the same run wrote, and `unused_folders` tells what a retention job may remove of earlier runs. A
+table has one writer at a time.
 """
 
 import json
@@ -58,6 +59,11 @@ class Table:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
+        self._written: set[str] = set()
+
+    def versions(self) -> list[Version]:
+        """All versions, oldest first."""
+        return [self.version(number) for number in range(1, self._latest_number() + 1)]
 
     def version(self, number: int | None = None) -> Version | None:
         """The version with a number, or else the latest; None if nothing was ever committed."""
@@ -91,8 +97,28 @@ class Table:
         unused = (name for name in names if name.startswith(_DATA_PREFIX) and name not in used)
         return sorted(f"{self.path}/{name}" for name in unused)
 
+    def stored_row_qtty(self, version: Version) -> int:
+        """The rows of a version that are still found in storage."""
+        return self._scan(version, self._still_stored(version.folders)).count()
+
+    def discard(self, version: Version, keep: Iterable[Version]) -> tuple[int, bool]:
+        """Delete a version's folders that no kept version uses and that this object wrote.
+
+        Returns the bytes freed, and whether all that the kept versions do not use is gone.
+        """
+        spare = set(version.folders).difference(*(kept.folders for kept in keep))
+        freed = 0
+        for folder in self._still_stored(self._written & spare):
+            location = Location(self.spark, f"{self.path}/{folder}")
+            freed += location.byte_qtty()
+            location.delete()
+        return freed, not self._still_stored(spare)
+
+    def _still_stored(self, folders: Iterable[str]) -> list[str]:
+        return [f for f in folders if Location(self.spark, f"{self.path}/{f}").exists()]
+
     def _commit_file(self, number: int) -> Location:
-        return Location(self.spark, f"{self.path}/commit-{number:08d}.json")
+        return Location(self.spark, f"{self.path}/_commit-{number:08d}.json")
 
     def _latest_number(self) -> int:
         """Found by bisection, because a stream commits far too often for listing the folder."""
@@ -112,6 +138,7 @@ class Table:
     def _write(self, rows: DataFrame) -> list[str]:
         folder = _new_folder()
         rows.write.save(f"{self.path}/{folder}", self.file_format, **self.options)
+        self._written.add(folder)
         return [folder]
 
     def _scan(self, version: Version, folders: Iterable[str]) -> DataFrame:
@@ -143,6 +170,14 @@ class CsvTable(Table):
         "ignoreTrailingWhiteSpace": "false",
     }
 
+    def publish_file(self, name: str) -> None:
+        """Copy the current version, one small file, to a fixed `name` in the table's folder."""
+        folder = f"{self.path}/{self._current().folders[0]}"
+        (part,) = (file for file in Location(self.spark, folder).names() if file.endswith(".csv"))
+        draft, replaced = (f"{self.path}/_{role}-{uuid.uuid4().hex}" for role in ("draft", "old"))
+        Location(self.spark, draft).write_text(Location(self.spark, f"{folder}/{part}").read_text())
+        Location(self.spark, f"{self.path}/{name}").swap_in(draft, keep_as=replaced)
+
 
 class KeyedTable(Table):
     """A table partitioned by ranges of an integer key.
@@ -240,7 +275,9 @@ class KeyedTable(Table):
         ranged = rows.selectExpr("*", self._range).hint("rebalance", _RANGE)
         ranged.write.parquet(f"{self.path}/{folder}", partitionBy=_RANGE)
         names = Location(self.spark, f"{self.path}/{folder}").names()
-        return [f"{folder}/{name}" for name in sorted(names) if name.startswith(_RANGE)]
+        folders = [f"{folder}/{name}" for name in sorted(names) if name.startswith(_RANGE)]
+        self._written.update(folders)
+        return folders
 
 
 def _new_folder() -> str:

@@ -58,9 +58,11 @@ def test_the_ways_of_landing(run, tmp_path):
     assert [file.name for file in (tmp_path / "latest").iterdir()] == ["4.json"]
 
 
-def test_the_holiday_file_has_a_header_and_is_sorted(run, tmp_path):
-    assert run("holidays --data {}/data --to {}/holidays --last-year 2021")[0] == 0
-    (file,) = (tmp_path / "holidays").glob("*/*.csv")
+def test_the_holiday_file_is_replaced_in_place_and_sorted(run, tmp_path):
+    for year in (2022, 2021):
+        assert run("holidays --data {}/data --to {}/holidays --last-year", str(year))[0] == 0
+    (file,) = (tmp_path / "holidays").glob("*.csv")
+    assert file.name == "holidays.csv"
     assert file.read_text() == "holiday_date,holiday_name\n2021-01-01,DIA A\n2021-05-01,DIA B\n"
 
 

@@ -6,7 +6,7 @@ from decimal import Decimal
 
 from drawhouse.quality import audits
 from drawhouse.sources.documents import complete_draws, typed_members
-from drawhouse.sources.draw_folder import read_draw_folder, write_draw_folder
+from drawhouse.sources.draw_folder import arrow_uri, read_draw_folder, write_draw_folder
 from drawhouse.sources.saves import classify_saves, typed_saves
 from tests.building import FIRST_FIFTEEN, document, frame, pack
 from tests.comparing import assert_rows
@@ -137,3 +137,54 @@ def test_conversion_errors_name_member_and_position(spark):
             (0, "ganhadores", 2, "[2]"),
         ],
     )
+
+
+def test_a_name_repeated_inside_a_member_hides_nothing_from_the_profile(spark):
+    first = '{"numero": 1.50, "extra": {"a": 1, "a": 2}, "a\\"b": "[1]"}'
+    profile = audits.member_profile(payloads(spark, first, '{"numero": 15e-1, "a\\"b": null}'))
+    assert_rows(
+        profile,
+        [
+            ("numero", 0, 0, 0, 2, 0, 0, 1, True),
+            ("extra", 1, 0, 0, 0, 0, 1, 0, False),
+            ('a"b', 0, 1, 1, 0, 0, 0, 1, True),
+        ],
+    )
+
+
+def test_numbers_keep_the_digits_that_were_sent(spark):
+    payload = """{"indicadorConcursoEspecial": 12345678.5, "numeroConcursoProximo": 1.50,
+                  "numeroConcursoAnterior": 9007199254740993.0, "acumulado": [2.50],
+                  "observacao": "1.5", "valorArrecadado": 1.25e2,
+                  "dezenasSorteadasOrdemSorteio": [7.0, -1e-3]}"""
+    assert_rows(
+        audits.conversion_errors(payloads(spark, payload)).drop("contest_number"),
+        [
+            ("indicadorConcursoEspecial", 0, "12345678.5"),
+            ("numeroConcursoProximo", 0, "1.50"),
+            ("acumulado", 0, "[2.50]"),
+            ("dezenasSorteadasOrdemSorteio", 2, "-1e-3"),
+        ],
+    )
+    typed = typed_members(payloads(spark, payload), "previous_contest_number")
+    assert_rows(typed, [(0, 9007199254740993)])
+
+
+def test_a_stray_element_and_a_repeated_name_cost_no_tier(spark):
+    payload = '{"listaRateioPremio": [5, {"descricaoFaixa": "14 acertos", "faixa": 1, "faixa": 2}]}'
+    tiers = typed_members(payloads(spark, payload), "tiers").first().tiers
+    assert [(tier.prize_tier_number, tier.ordinal) for tier in tiers] == [(None, None), (14, 2)]
+
+
+def test_nuls_anywhere_in_the_contest_number_are_ignored(spark):
+    bodies = [("a.json", '{"numero": "13\\u0000"}'), ("b.json", '{"numero": "1\\u00002"}')]
+    saves = classify_saves(frame(spark, bodies, "file_name string, body string"))
+    assert_rows(saves.select("contest_number"), [(13,), (12,)])
+
+
+def test_cluster_storage_is_named_as_arrow_knows_it():
+    settings = {"fs.s3a.endpoint.region": "north-1"}.get
+    assert arrow_uri("s3a://bucket/draws", settings) == "s3://bucket/draws?region=north-1"
+    assert arrow_uri("wasbs://box@account/draws", settings) == "abfss://box@account/draws"
+    assert arrow_uri("dbfs:/draws", settings) == "/dbfs/draws"
+    assert arrow_uri("hdfs://node/draws", settings) == "hdfs://node/draws"

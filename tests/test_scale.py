@@ -1,15 +1,21 @@
 """Properties of the plans that small results cannot show, but that large data depends on."""
 
+from itertools import combinations
+
 import pytest
 from pyspark import TaskContext
 
 from drawhouse.operators.ball_similarity import similar_pairs
+from drawhouse.operators.basket_similarity import large_candidates, similar_baskets
+from drawhouse.operators.skew import join_hot
 from drawhouse.plans import queries
+from drawhouse.session import temporary_settings
 from drawhouse.sources import scratch
 from drawhouse.sources.draw_folder import write_draw_folder
 from drawhouse.sources.saves import current_files
 from drawhouse.sources.tables import read_saves
-from tests.building import FIRST_FIFTEEN, pack
+from tests.building import FIRST_FIFTEEN, frame, pack
+from tests.comparing import assert_rows
 
 
 @pytest.fixture
@@ -59,6 +65,53 @@ def test_a_join_side_is_broadcast_only_while_it_is_small(spark, plan_of, monkeyp
         assert strategy in plan_of(session.range(99).join(side, "id"))
 
 
+@pytest.fixture
+def unaided(spark):
+    """The session, without any of the help that Spark gives a skewed join by itself."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.shuffle.partitions": "8",
+    }
+    with temporary_settings(spark, settings):
+        yield spark
+
+
+def rows_per_task(rows) -> list[int]:
+    tasks = rows.selectExpr("spark_partition_id() AS task")
+    return [row["count"] for row in tasks.groupBy("task").count().collect()]
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_key_with_half_of_the_rows_is_joined_by_many_tasks(unaided, how):
+    rows = unaided.range(20_000).selectExpr("nullif(id % 2 * id, 1) AS key", "id")
+    table = unaided.range(9000).selectExpr("id div 2 AS key", "id AS value")
+    joined = join_hot(rows, table, ["key"], how, spread_by="id")
+    assert_rows(joined, [tuple(row) for row in rows.join(table, "key", how).collect()])
+    per_task = rows_per_task(joined)
+    assert max(per_task) < 0.25 * sum(per_task)
+
+
+def test_two_hot_items_make_no_false_candidates_for_large_baskets(unaided):
+    baskets = {n: {-1, -2, *range(n * 100, n * 100 + 100)} for n in range(12)}
+    baskets |= {n: {-1, -2} if n % 2 else {-1 - n % 4 // 2, n * 1000} for n in range(100, 6100)}
+    rows = [(basket, item) for basket, items in baskets.items() for item in items]
+    lines = frame(unaided, rows, "basket long, item long")
+    candidates, _ = large_candidates(lines.selectExpr("*", "basket < 12 AS is_large"), 2)
+    per_task = rows_per_task(candidates)
+    assert sum(per_task) == 66 + 12 * 3000 and max(per_task) < 0.4 * sum(per_task)
+
+    few = [basket for basket in baskets if basket < 140]
+    shared = {(a, b): sorted(baskets[a] & baskets[b]) for a, b in combinations(few, 2)}
+    expected = [(*pair, items) for pair, items in shared.items() if len(items) > 1]
+    assert_rows(similar_baskets(lines, 2, known=unaided.range(140).toDF("basket")), expected)
+
+
+@pytest.mark.parametrize("query", [queries.cube_contest, queries.dim_contest])
+def test_the_first_draw_day_takes_no_second_parse(spark, awkward_dir, plan_of, query):
+    assert "payload" not in plan_of(query(spark, awkward_dir))
+
+
 def failing_once(rows):
     """The same rows, but the first attempt at each task dies after it has delivered them all."""
 

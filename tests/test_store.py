@@ -5,7 +5,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from drawhouse.sources.scratch import scratch_root
-from drawhouse.sources.store import RANGE_BITS, CsvTable, KeyedTable, Table
+from drawhouse.sources.store import MAX_PATCHES, RANGE_BITS, CsvTable, KeyedTable, Table
 from tests.building import frame
 from tests.comparing import assert_rows
 
@@ -69,6 +69,20 @@ def test_upsert_can_keep_the_newer_row(spark, tmp_path):
     assert_rows(table.read(), [(1, 5), (2, 6), (3, 1)])
 
 
+def test_a_patch_writes_only_its_rows_until_its_range_is_compacted(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id")
+    table.patch(rows(spark, (1, 5), (2, 5), (FAR, 5)), newer=["version"])
+    for step in range(1, MAX_PATCHES + 2):
+        table.patch(rows(spark, (1, 5 + step), (2, 4)), newer=["version"])
+        assert_rows(table.read(), [(1, 5 + step), (2, 5), (FAR, 5)])
+        written = spark.read.parquet(str(tmp_path / table.version().folders[-1]))
+        assert written.count() == (1 if step <= MAX_PATCHES else 2)
+    assert len(table.version().folders) == 2
+    before, after = table.changes(table.version(2), table.version(3))
+    assert_rows(before, [(1, 6), (2, 5)])
+    assert_rows(after, [(1, 7), (2, 5)])
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_gets_no_machine_local_scratch_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

@@ -4,6 +4,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from drawhouse.sources.documents import read_complete_draws, typed_members
+from drawhouse.streaming import job as stream_job
 from drawhouse.streaming.alerts import SimilarAlerts
 from drawhouse.streaming.health import DailyIntake, RefetchBursts
 from drawhouse.streaming.job import save_stream
@@ -86,3 +87,15 @@ def test_a_running_job_lets_a_late_save_join_two_bursts(spark, tmp_path):
         assert_rows(arrive("late.parquet", 25), [(5,)])
     finally:
         query.stop()
+
+
+def test_a_backlog_is_taken_in_bounded_batches_with_state_on_disk(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stream_job, "BATCH_BYTES", 1)
+    for n in range(2):
+        write_table(tmp_path / "saves" / f"{n}.parquet", "draw_files", [save(n, 1, n)])
+    job = RefetchBursts(spark, str(tmp_path / "job"))
+    query = job.start(save_stream(spark, str(tmp_path / "saves")))
+    query.awaitTermination()
+    assert [batch.numInputRows for batch in query.recentProgress] == [1, 1]
+    assert "rocksdb" in str(query.lastProgress.stateOperators[0].customMetrics)
+    assert_rows(job.result().select("save_qtty"), [(2,)])
