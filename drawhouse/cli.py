@@ -253,7 +253,7 @@ def _query(spark: SparkSession, args: Arguments) -> CheckResult | None:
     return next((w.message.result for w in caught if w.category is CheckFailed), None)
 
 
-@_command("sql", "statement", "--warehouse", "--output", "--rows")
+@_command("sql", "statement", "--warehouse", "--published", "--output", "--rows")
 def _sql(spark: SparkSession, args: Arguments) -> None:
     """Run a SQL statement on the stored tables."""
     Warehouse(spark, args.warehouse).register_views()

@@ -36,15 +36,12 @@ def similar_baskets(lines: DataFrame, min_shared: int, known: DataFrame | None =
     def of_known(per_basket: DataFrame) -> DataFrame:
         return per_basket if known is None else per_basket.join(known, "basket", "semi")
 
-    def with_many(rows: DataFrame) -> DataFrame:
-        return key_counts(rows, "basket").where(f"row_qtty > {small_size}").select("basket")
-
     def small_pairs(rows: DataFrame) -> DataFrame:
         gathered = summarize(rows, "basket", items="sort_array(collect_set(item))")
         return _small_pairs(of_known(gathered.where(f"size(items) >= {min_shared}")), min_shared)
 
     # Counting lines is cheap, and only baskets with many lines can have many different items.
-    if with_many(lines).isEmpty():
+    if key_counts(lines, "basket").where(f"row_qtty > {small_size}").isEmpty():
         return small_pairs(lines)
     lines = materialize(lines.select("basket", "item").distinct())
     sizes = materialize(of_known(key_counts(lines, "basket")))
