@@ -5,6 +5,7 @@ the good dictionary saves over the bad one, per byte of text. A logistic curve,
 that neither dictionary has seen, turns the gain into the probability that the text is good.
 """
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
@@ -26,6 +27,8 @@ _LEVEL = 3
 _PRIOR_BYTES = 64
 _CALIBRATION_SHARE = 0.4
 
+_SENTENCE = re.compile(rb"[^.\n]{20,}[.\n]?")
+
 
 @dataclass(frozen=True)
 class QualityModel:
@@ -56,7 +59,7 @@ def fit_quality(
     valid = summarize(labels.where("quality IN (0, 1)"), "doc_id", label="min(quality)")
     chosen = sample_per_label(valid.join(docs.select("doc_id"), "doc_id", "semi"), sample_docs)
     examples = docs.select("doc_id", "text").where("text != ''").join(join_side(chosen), "doc_id")
-    examples = materialize(examples.select("label", "text").distinct())
+    examples = materialize(examples.select("label", "weight", "text").distinct())
     calibrates = f"{lot('text')} < {_CALIBRATION_SHARE}"
 
     def dictionary(label: int) -> bytes:
@@ -69,8 +72,9 @@ def fit_quality(
         return _build_dictionary(pieces["piece"].to_pylist(), dictionary_bytes)
 
     model = QualityModel(bad=dictionary(0), good=dictionary(1))
-    unseen = examples.where(calibrates).select("label", _saved(model), F.octet_length("text"))
-    measured = np.array(sorted(unseen.take(2 * sample_docs)), float).reshape(-1, 3)
+    measures = ("label", "weight", _saved(model), F.octet_length("text"))
+    unseen = examples.where(calibrates).select(*measures)
+    measured = np.array(sorted(unseen.take(2 * sample_docs)), float).reshape(-1, len(measures))
     return _calibrate(model, *measured.T)
 
 
@@ -124,6 +128,15 @@ def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
 
 
 def _build_dictionary(pieces: list[bytes], size: int) -> bytes:
+    """Each sentence counts once, or the boilerplate that all kinds of text share would fill it."""
+    seen = set()
+
+    def first_time(match: re.Match) -> bytes:
+        is_new = match[0] not in seen
+        seen.add(match[0])
+        return match[0] if is_new else b""
+
+    pieces = [fresh for piece in pieces if (fresh := _SENTENCE.sub(first_time, piece))]
     try:
         return zstandard.train_dictionary(size, pieces, k=200, d=6, level=_LEVEL).as_bytes()
     except zstandard.ZstdError:
@@ -132,22 +145,22 @@ def _build_dictionary(pieces: list[bytes], size: int) -> bytes:
 
 
 def _calibrate(
-    model: QualityModel, labels: np.ndarray, saved: np.ndarray, sizes: np.ndarray
+    model: QualityModel, labels: np.ndarray, weights: np.ndarray, saved: np.ndarray, sizes: np.ndarray
 ) -> QualityModel:
-    """Platt scaling: logistic regression on labels that are softened by their numbers."""
+    """Platt scaling: weighted logistic regression on labels that are softened by their numbers."""
     if not len(labels):
         return model
-    mean_gain = saved.sum() / sizes.sum()
+    mean_gain = weights @ saved / (weights @ sizes)
     gains = (saved + _PRIOR_BYTES * mean_gain) / (sizes + _PRIOR_BYTES)
     good, bad = labels.sum(), (1 - labels).sum()
     targets = np.where(labels == 1, (good + 1) / (good + 2), 1 / (bad + 2))
 
-    design, weights = np.column_stack([gains, np.ones_like(gains)]), np.zeros(2)
-    ridge = np.diag([1e-5, 1e-9])
+    design, curve = np.column_stack([gains, np.ones_like(gains)]), np.zeros(2)
+    weighted, ridge = design.T * weights, np.diag([1e-5, 1e-9])
     for _ in range(100):
-        fitted = 0.5 + 0.5 * np.tanh(design @ weights / 2)
-        curvature = design.T @ (design * (fitted * (1 - fitted))[:, None]) + ridge
+        fitted = 0.5 + 0.5 * np.tanh(design @ curve / 2)
+        curvature = weighted @ (design * (fitted * (1 - fitted))[:, None]) + ridge
         # Half of Newton's step, since the whole can overshoot where the classes barely overlap.
-        weights -= 0.5 * np.linalg.solve(curvature, design.T @ (fitted - targets) + ridge @ weights)
-    slope, intercept = weights.tolist()
+        curve -= 0.5 * np.linalg.solve(curvature, weighted @ (fitted - targets) + ridge @ curve)
+    slope, intercept = curve.tolist()
     return replace(model, mean_gain=float(mean_gain), slope=slope, intercept=intercept)

@@ -17,10 +17,12 @@ def lot(key: str) -> str:
 def sample_per_label(labelled: DataFrame, most: int) -> DataFrame:
     """Up to `most` of the distinct pairs of `doc_id` and non-null `label`, for each label.
 
-    A large class is first thinned to about twice that, so that no task ranks the whole of it.
+    Each comes with the `weight` of the rows that it stands for. A large class is first thinned to
+    about twice the sample, so that no task ranks the whole of it.
     """
     pairs = labelled.select("doc_id", "label").dropna().distinct()
     sized = pairs.join(join_side(key_counts(pairs, "label")), "label")
     thinned = sized.where(f"{lot('doc_id')} * row_qtty < {2 * most + 20}")
     place = f"row_number() OVER (PARTITION BY label ORDER BY {lot('doc_id')}, doc_id)"
-    return project(thinned, "doc_id", "label", place=place).where(f"place <= {most}").drop("place")
+    chosen = project(thinned, "*", place=place).where(f"place <= {most}")
+    return project(chosen, "doc_id", "label", weight=f"greatest(row_qtty / {most}, 1)")

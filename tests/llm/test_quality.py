@@ -43,6 +43,14 @@ def test_odd_labels_and_odd_texts(spark):
     assert scores[4:] == [0, 0]
 
 
+def test_boilerplate_of_bad_examples_does_not_condemn_a_good_text(spark):
+    notice = prose("notice", 100)
+    texts = [prose(n, 150) if n % 2 else f"{notice}.\n{junk(n, 600)}" for n in range(400)]
+    labels = frame(spark, [(n, n % 2) for n in range(400)], LABELS)
+    model = fit_quality(docs_of(spark, texts), labels)
+    assert score_quality(docs_of(spark, [f"{notice}. {prose(0, 50)}"]), model).first().score > 0.5
+
+
 def test_without_labels_every_text_is_a_tie(spark):
     model = fit_quality(docs_of(spark, []), frame(spark, [], LABELS))
     assert_rows(score_quality(docs_of(spark, ["any"]), model), [(0, "any", 0.5)])
@@ -57,4 +65,5 @@ def test_with_only_good_examples_such_text_is_kept(spark):
 
 def test_a_sample_is_bounded_for_each_label(spark):
     labelled = spark.range(3000).selectExpr("id AS doc_id", "if(id < 7, 'rare', 'hot') AS label")
-    assert_rows(sample_per_label(labelled, 40).groupBy("label").count(), [("hot", 40), ("rare", 7)])
+    sizes = sample_per_label(labelled, 40).groupBy("label", "weight").count()
+    assert_rows(sizes, [("hot", 2993 / 40, 40), ("rare", 1.0, 7)])

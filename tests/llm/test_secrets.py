@@ -50,8 +50,8 @@ def test_the_query_equals_python_patterns(spark, sample_dir, capsys):
 
 
 def test_offsets_count_code_points_in_any_jumble(spark):
-    parts = ["token", "Api_Key", "paſſwd", ": ", "=", '"', " ", "\n", "é", "😀", "AKIA", "Z9" * 4]
-    parts += ["abc", HEX[:12], "secret: token: "]
+    parts = ["token", "Api_Key", "paſſwd", ": ", "=", '"', " ", "\n", "é", "😀"]
+    parts += ["AKIA", "Z9" * 4, "abc", HEX[:12], "secret: token: "]
     rng = random.Random(4)
     texts = ["".join(rng.choices(parts, k=rng.randrange(200))) for _ in range(300)] + [None]
     for text, spans in zip(texts, spans_in(spark, texts)):
