@@ -78,7 +78,7 @@ def test_entropy_finds_random_strings_unless_they_are_allowed(spark):
         "3f2504e0-4f89-41d3-9a0c-b7c5e82c3361",
         "sha512-" + RANDOM,
         RANDOM + "EXAMPLE",
-        "a1" * 30 + "z",
+        "k1" * 30,
     ]
     expected = [[("entropy", 0, len(text))] for text in secret] + [[]] * len(harmless)
     assert spans_in(spark, secret + harmless) == expected
