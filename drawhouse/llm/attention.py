@@ -107,9 +107,9 @@ class AttentionModel:
         squares = np.ones_like(model.weights)
         for windows in self.batches(ids, sizes, training=True):
             rows, gradient = model.gradient(windows)
-            seen = squares[rows] + gradient * gradient
-            squares[rows] = seen
-            model.weights[rows] -= _LEARNING_RATE * gradient / np.sqrt(seen)
+            squares[rows] = seen = squares.take(rows, axis=0) + gradient * gradient
+            step = _LEARNING_RATE * gradient / np.sqrt(seen)
+            model.weights[rows] = model.weights.take(rows, axis=0) - step
         return model
 
     def batches(self, ids: np.ndarray, sizes: np.ndarray, training: bool = False):
@@ -136,25 +136,33 @@ class AttentionModel:
     def gradient(self, windows: Windows) -> tuple[np.ndarray, np.ndarray]:
         """The rows of the weights that the windows touch, and the gradient of -ln p there."""
         to_query, to_key, to_value, widen, narrow = self._layers
-        seen, queries, keys, values, shares, mixed, active, states = self._states(windows.inputs)
+        seen, queries, keys, values, *later = self._states(windows.inputs)
+        shares, totals, mixed, active, states = later
         nodes, signs, asked, vectors, depths, margins = self._turns(states, windows)
-        shares, depths = shares / _row_sums(shares)[..., None], depths[windows.is_scored]
+        depths = depths[windows.is_scored]
 
-        d_logits = (-signs / (1 + np.exp(margins)))[:, None]
+        d_logits = _widened(-signs / (1 + np.exp(margins)), self.architecture.width)
+        vectors *= d_logits
+        asked *= d_logits
         d_states = np.zeros_like(states)
-        d_states[windows.is_scored] = _sum_runs(d_logits * vectors, np.cumsum(depths) - depths)
-        d_active = (d_states @ narrow.T) * (active > 0)
-        d_mixed = d_states + d_active @ widen
-        d_shares = d_mixed @ values.mT
-        d_scores = shares * (d_shares - np.einsum("bij,bij->bi", d_shares, shares)[..., None])
-        d_queries, d_keys, d_values = d_scores @ keys, d_scores.mT @ queries, shares.mT @ d_mixed
-        d_seen = d_mixed + d_queries @ to_query.T + d_keys @ to_key.T + d_values @ to_value.T
+        d_states[windows.is_scored] = _sum_runs(vectors, np.cumsum(depths) - depths)
+        d_active = _apply(d_states, narrow.T) * (active > 0)
+        d_mixed = d_states + _apply(d_active, widen)
+
+        # The shares are not normalised; the much smaller gradient is divided by their totals.
+        d_summed = d_mixed / totals
+        d_scores = d_summed @ values.mT
+        d_scores -= _row_sums(d_summed * (mixed - seen))[..., None]
+        d_scores *= shares
+        d_queries, d_keys, d_values = d_scores @ keys, d_scores.mT @ queries, shares.mT @ d_summed
+        d_seen = d_mixed + _apply(d_queries, to_query.T)
+        d_seen += _apply(d_keys, to_key.T) + _apply(d_values, to_value.T)
 
         size = len(self.tree.depths)
         products = [(seen, d_queries), (seen, d_keys), (seen, d_values), (d_active, mixed)]
         layers = [_flat(a).T @ _flat(b) for a, b in [*products, (active, d_states)]]
         id_rows, d_ids = _sum_by_row(windows.inputs.ravel(), _flat(d_seen))
-        node_rows, d_nodes = _sum_by_row(nodes, d_logits * asked)
+        node_rows, d_nodes = _sum_by_row(nodes, asked)
         rows = [id_rows, size + node_rows, np.arange(2 * size - 1, len(self.weights))]
         return np.concatenate(rows), np.concatenate([d_ids, d_nodes, *layers])
 
@@ -175,17 +183,18 @@ class AttentionModel:
         """What the block computes for a batch of windows, step by step; the last is its output."""
         to_query, to_key, to_value, widen, narrow = self._layers
         seen = self.weights.take(inputs, axis=0)
-        queries, values = _apply(seen, to_query), _apply(seen, to_value)
-        keys = (to_key.T @ _flat(seen).T).reshape(-1, *inputs.shape).transpose(1, 2, 0)
+        queries, keys, values = (_apply(seen, layer) for layer in (to_query, to_key, to_value))
 
         shares = queries @ keys.mT
         np.exp(shares.clip(-_LOGIT_LIMIT, _LOGIT_LIMIT, out=shares), out=shares)
         shares *= self._visible
+        totals = _widened(_row_sums(shares), self.architecture.width)
         mixed = shares @ values
-        mixed /= _apply(shares, np.ones_like(values[0]))
+        mixed /= totals
         mixed += seen
-        active = _apply(mixed, widen.T.copy()).clip(0, np.inf)
-        return seen, queries, keys, values, shares, mixed, active, _apply(active, narrow) + mixed
+        active = _apply(mixed, widen.T).clip(0, np.inf)
+        states = _apply(active, narrow) + mixed
+        return seen, queries, keys, values, shares, totals, mixed, active, states
 
     def _turns(self, states: np.ndarray, windows: Windows) -> tuple[np.ndarray, ...]:
         """For the turns on the paths of the scored ids, the operands, and last their logits."""
@@ -215,12 +224,23 @@ def _flat(batch: np.ndarray) -> np.ndarray:
     return batch.reshape(-1, batch.shape[-1])
 
 
+def _widened(values: np.ndarray, width: int) -> np.ndarray:
+    """Each value `width` times along a new last axis; broadcasting is slow over short rows."""
+    ones = np.ones((1, width), values.dtype)
+    return np.dot(values.reshape(-1, 1), ones).reshape(*values.shape, width)
+
+
 def _sum_runs(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    return np.add.reduceat(values, starts, axis=0)
+    """The sums of the rows from each start on. Two columns add fastest as one complex number."""
+    if values.shape[1] % 2:
+        return np.add.reduceat(values, starts, axis=0)
+    pairs = values.view(np.result_type(values.dtype, np.complex64))
+    return np.add.reduceat(pairs, starts, axis=0).view(values.dtype)
 
 
 def _sum_by_row(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    order = np.argsort(rows)
-    rows = rows[order]
-    starts = np.flatnonzero(np.diff(rows, prepend=-1))
+    # A stable sort of narrow integers is a radix sort.
+    order = np.argsort(rows.astype(np.min_scalar_type(rows.max())), kind="stable")
+    rows = rows.take(order)
+    starts = np.concatenate([[0], np.flatnonzero(rows[1:] != rows[:-1]) + 1])
     return rows[starts], _sum_runs(values.take(order, axis=0), starts)

@@ -1,8 +1,8 @@
 """Scoring texts by how probable they are under models of a training corpus.
 
 Two models are learned. The baseline counts every word of the corpus, and stays a table. The
-attention model starts from the counts of every subword, and is trained in a few phases: tasks each
-improve a copy on their own shard of the texts, and Spark averages the copies.
+attention model starts from the counts of every subword, and is trained for one epoch in a few
+phases: tasks each improve a copy on their own shard of the texts, and Spark averages the copies.
 """
 
 import math
@@ -21,7 +21,7 @@ from drawhouse.operators.frames import project, spread, summarize
 from drawhouse.operators.skew import join_hot
 from drawhouse.sources.scratch import stage_step
 
-_SHARD_SUBWORDS = 500_000
+_SHARD_SUBWORDS = 1_000_000
 
 # The counts of up to so many frequent words, none longer than this, are sent to the tasks.
 COMMON_WORDS = 300_000
@@ -45,16 +45,14 @@ def fit_language_model(
     *,
     vocabulary_path: str | None = None,
     architecture: Architecture = Architecture(),
-    epoch_share: float = 1 / 32,
-    least_subwords: int = 2_000_000,
     phases: int = 3,
 ) -> CorpusModel:
     """Learn from the column `text`: words between ASCII white space, with A-Z in lower case.
 
     The counts of words and subwords cover all rows, repeated ones as often as they occur. Gradient
-    descent runs for `epoch_share` of an epoch over the distinct texts, chosen by hash, or for as
-    much of one as it takes to see `least_subwords`. Each of the `phases` is twice as long as the
-    one before. A null text is empty, and without rows all subwords are equally likely.
+    descent sees every subword of every distinct text once, at any size of corpus. Each of the
+    `phases` is twice as long as the one before. A null text is empty, and without rows all subwords
+    are equally likely.
     """
     vocabulary = read_vocabulary(vocabulary_path)
     texts = project(docs, text="coalesce(text, '')")
@@ -65,13 +63,11 @@ def fit_language_model(
     network = AttentionModel.untrained(subword_counts, architecture)
 
     subwords = max(1, int(subword_counts.sum()))
-    share = min(1.0, max(epoch_share, least_subwords / subwords))
-    chosen = project(texts, "text", lot=f"{lot('text')} / {share!r}D").where("lot < 1")
-    chosen = stage_step(chosen.distinct())
+    drawn = project(texts, "text", lot=lot("text"))
     for phase in range(phases):
         low, high = ((2**step - 1) / (2**phases - 1) for step in (phase, phase + 1))
-        shard_qtty = math.ceil(subwords * share * (high - low) / _SHARD_SUBWORDS)
-        lesson = chosen.where(f"lot >= {low!r}D AND lot < {high!r}D")
+        shard_qtty = math.ceil(subwords * (high - low) / _SHARD_SUBWORDS)
+        lesson = drawn.where(f"lot >= {low!r}D AND lot < {high!r}D").distinct()
         network = _train(network, lesson, shard_qtty, vocabulary)
     ends = min(text_qtty, 1)
     return CorpusModel(

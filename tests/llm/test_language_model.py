@@ -1,4 +1,5 @@
 import math
+import re
 import zlib
 from collections import Counter
 from dataclasses import replace
@@ -120,6 +121,17 @@ def test_word_order_is_learned_and_odd_rows_are_scored(spark, monkeypatch):
     assert scores[1] > scores[2] + 20 and scores[3] == pytest.approx(scores[4])
 
 
+def test_every_training_text_moves_the_weights(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "_SHARD_SUBWORDS", 150)
+    vocabulary = read_vocabulary()
+    words = [token for token in vocabulary if re.fullmatch(rb" [a-z]{7}", token)][:300]
+    model = fit_language_model(docs_of(spark, [2 * word.decode() for word in words]))
+    tree, size = model.network.tree, end_id(vocabulary) + 1
+    ids = np.array([vocabulary[word] for word in words])
+    last_turns = tree.nodes[tree.starts[ids] + tree.depths[ids] - 1]
+    assert model.network.weights[size + last_turns].any(axis=1).all()
+
+
 def test_no_rows(spark):
     model = fit_language_model(docs_of(spark, []))
     assert_rows(score_texts(docs_of(spark, []), model), [])
