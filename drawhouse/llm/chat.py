@@ -3,6 +3,9 @@
 A service that logs the whole history with every request stores one conversation as a series of
 growing snapshots. Each turn gets a rolling hash of all turns up to it. A conversation whose final
 hash is where some other conversation goes on is such a snapshot, and an anti-join removes it.
+
+All that is decided on hashes. The texts are read a second time, and shuffled once, to be rendered.
+Only those of a conversation too long for one row are shuffled twice, to learn their places first.
 """
 
 import operator
@@ -14,10 +17,17 @@ from pyspark.sql import functions as F
 from drawhouse.llm.expressions import running
 from drawhouse.operators.frames import project, summarize
 from drawhouse.operators.ordering import order_by_range
-from drawhouse.operators.skew import join_hot
-from drawhouse.sources.scratch import materialize
+from drawhouse.operators.skew import key_counts
+from drawhouse.sources.scratch import join_side, stage_step
 
 _TURN_KEY = ["conv_id", "is_unnumbered", "turn", "role", "content"]
+_TURN_ORDER = ", ".join(_TURN_KEY[1:])
+
+# The 128-bit hash of a prefix is the sum of its turns' hashes, each salted with its place.
+_TERMS = {
+    half: f"cast(xxhash64('{half}', place, role, content) AS decimal(19, 0))"
+    for half in ("high", "low")
+}
 
 
 @dataclass(frozen=True)
@@ -53,54 +63,52 @@ def format_conversations(
         content="unhex(md5(coalesce(text, '')))",
         text="coalesce(text, '')",
     )
-    hashed = materialize(_rolling_hashes(cleaned.select(*_TURN_KEY).distinct()))
-    maximal = materialize(_maximal(hashed))
-    kept = join_hot(
-        hashed.select(*_TURN_KEY, "place"),
-        maximal,
-        ["conv_id"],
-        spread_by="place",
-        counts=project(maximal, "conv_id", row_qtty="n_turns"),
-    )
+    sizes = key_counts(cleaned, "conv_id")
+    long_ids = join_side(sizes.where(f"row_qtty > {part_turns}").select("conv_id"))
+    short = cleaned.join(long_ids, "conv_id", "anti")
+    long = cleaned.join(long_ids, "conv_id", "semi").dropDuplicates(_TURN_KEY)
+    hashed = stage_step(_hashed_in_one_task(short).unionByName(_hashed_in_blocks(long)))
+    maximal = stage_step(_maximal(hashed))
+
+    long_places = hashed.join(long_ids, "conv_id", "semi")
+    long_parts = project(long_places, *_TURN_KEY, part=f"place div {part_turns}")
+    dealt = project(short, "*", part="0L").unionByName(long.join(long_parts, _TURN_KEY))
     parts = summarize(
-        cleaned.dropDuplicates(_TURN_KEY).join(kept, _TURN_KEY),
+        dealt.repartition("conv_id", "part"),
         "conv_id",
-        f"place div {part_turns} AS part",
-        "n_turns",
-        "n_copies",
-        turns="sort_array(collect_list(struct(place, role, text)))",
+        "part",
+        turns=f"sort_array(collect_set(struct({_TURN_ORDER}, text)))",
     )
+    kept = project(maximal, "*", part=f"explode(sequence(0L, (n_turns - 1) div {part_turns}))")
+    parts = parts.join(kept.hint("shuffle_hash"), ["conv_id", "part"])
     return parts.withColumns(_render(F.col("turns"), template)).drop("turns")
 
 
-def _rolling_hashes(turns: DataFrame) -> DataFrame:
-    """Add each turn's `place`, and 128-bit hashes of the turns `before` it and `through` it.
+def _hashed_in_one_task(turns: DataFrame) -> DataFrame:
+    """Each distinct turn's `place`, and the halves `high` and `low` of the hash of those before."""
+    earlier = f"""OVER (PARTITION BY conv_id ORDER BY {_TURN_ORDER}
+                        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
+    distinct = turns.select(*_TURN_KEY).repartition("conv_id").distinct()
+    sums = {half: f"coalesce(sum({term}) {earlier}, 0)" for half, term in _TERMS.items()}
+    return project(project(distinct, "*", place=f"count(*) {earlier}"), "*", **sums)
 
-    The hash of a prefix is the sum of its turns' hashes, each salted with its place. Sums can be
-    carried from block to block, so even an endless conversation is spread over many tasks.
-    """
-    ordered = order_by_range(turns, *_TURN_KEY)
+
+def _hashed_in_blocks(turns: DataFrame) -> DataFrame:
+    """The same, with the sums carried from block to block, for conversations of any length."""
+    ordered = order_by_range(turns.select(*_TURN_KEY), *_TURN_KEY)
     placed = ordered.with_preceding(by=["conv_id"], sums={"place": "1L"})
-    terms = {
-        half: f"cast(xxhash64('{half}', place, role, content) AS decimal(19, 0))"
-        for half in ("high", "low")
-    }
-    summed = replace(ordered, rows=placed).with_preceding(by=["conv_id"], sums=terms)
-    through = ", ".join(f"{half} + {term}" for half, term in terms.items())
-    return project(
-        summed,
-        *_TURN_KEY,
-        "place",
-        before="cast(array(high, low) AS array<decimal(38, 0)>)",
-        through=f"cast(array({through}) AS array<decimal(38, 0)>)",
-    )
+    summed = replace(ordered, rows=placed).with_preceding(by=["conv_id"], sums=_TERMS)
+    return summed.select(*_TURN_KEY, "place", *_TERMS)
 
 
 def _maximal(hashed: DataFrame) -> DataFrame:
-    whole = summarize(hashed, "conv_id", n_turns="count(*)", prefix="max_by(through, place)")
-    distinct = summarize(whole, "prefix", "n_turns", conv_id="min(conv_id)", n_copies="count(*)")
-    continued = project(hashed.where("place > 0"), prefix="before", n_turns="place").distinct()
-    return distinct.join(continued, ["prefix", "n_turns"], "anti").drop("prefix")
+    """The `conv_id`, `n_turns` and `n_copies` of the conversations that no other continues."""
+    through = {half: f"sum({term})" for half, term in _TERMS.items()}
+    prefix = [*_TERMS, "n_turns"]
+    whole = summarize(hashed, "conv_id", n_turns="count(*)", **through)
+    distinct = summarize(whole, *prefix, conv_id="min(conv_id)", n_copies="count(*)")
+    continued = project(hashed.where("place > 0"), *_TERMS, n_turns="place").distinct()
+    return distinct.join(continued, prefix, "anti").drop(*_TERMS)
 
 
 def _render(turns: Column, template: ChatTemplate) -> dict[str, Column]:

@@ -43,7 +43,7 @@ def test_snapshots_collapse_and_branches_stay_even_across_blocks(spark):
     rng = random.Random(8)
     logs = [rng.choices(["yes", "né😀"], k=rng.randint(1, 6)) for _ in range(120)]
     endless = [str(n % 7) for n in range(700)]
-    logs += [endless[:500], endless, endless[:499] + ["other"]]
+    logs += [endless[:300], endless[:301], endless[:500], endless, endless[:499] + ["other"]]
     rows = [
         (conv_id, conv_id + 2 * place, ("user", "assistant")[place % 2], text)
         for conv_id, log in enumerate(logs)
@@ -81,5 +81,11 @@ def test_odd_turns(spark):
     )
 
 
+def test_a_flood_of_one_repeated_row_is_still_a_short_conversation(spark):
+    rows = [(1, 0, "user", "hello")] * 50 + [(2, 0, "user", "hello"), (3, 0, "user", "bye")]
+    result = format_conversations(frame(spark, rows, TURNS), part_turns=4)
+    assert_rows(result, brute_force(list(set(rows))))
+
+
 def test_no_rows(spark):
     assert_rows(format_conversations(frame(spark, [], TURNS)), [])
