@@ -1,8 +1,9 @@
 """Declarative data rules, any number of which are checked in one scan per table and one shuffle.
 
-Each rule turns a row into at most one probe: its key as text. Probes are counted by rule and key,
-and a rule says how many rows a key may have. Parent keys are added as probes that excuse a key, so
-foreign keys need no join, and a key that most rows share is combined before the shuffle.
+Each rule turns a row into at most one probe: its key, as whole numbers if it consists of them and
+otherwise as text. Probes are counted by rule and key, and a rule says how many rows a key may have.
+Parent keys are added as probes that excuse a key, so foreign keys need no join, and a key that most
+rows share is combined before the shuffle.
 """
 
 from collections import defaultdict
@@ -16,6 +17,8 @@ from drawhouse.functions.keys import KEY_SEPARATOR, NULL_MARKER
 from drawhouse.functions.literals import Value, listed, literal, struct_of
 from drawhouse.operators.frames import literal_frame, project, summarize, union_all
 
+_WHOLE_NUMBERS = {"tinyint", "smallint", "int", "bigint"}
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -71,10 +74,13 @@ def judged_keys(tables: Mapping[str, DataFrame], rules: Sequence[Rule]) -> DataF
     """Per `rule_id` and key that the rule looks at: `key_desc`, `row_qtty` and `failed_flg`."""
     probes = defaultdict(list)
     for number, rule in enumerate(rules):
-        probes[rule.table].append(_probe(number, rule.key, rule.applies, excuses=False))
+        sides = [(rule.table, rule.key, rule.applies, False)]
         if rule.parent:
             parent, column = rule.parent
-            probes[parent].append(_probe(number, [column], "true", excuses=True))
+            sides.append((parent, [column], "true", True))
+        types = {dict(tables[name].dtypes).get(part) for name, key, *_ in sides for part in key}
+        for name, key, applies, excuses in sides:
+            probes[name].append(_probe(number, key, applies, excuses, types <= _WHOLE_NUMBERS))
 
     emitted = union_all(
         tables[name].selectExpr(f"explode(array({', '.join(structs)})) AS probe")
@@ -83,15 +89,17 @@ def judged_keys(tables: Mapping[str, DataFrame], rules: Sequence[Rule]) -> DataF
     keys = summarize(
         emitted.where("probe IS NOT NULL").select("probe.*"),
         "rule_id",
-        "key",
+        "numbers",
+        "texts",
         row_qtty="count_if(NOT excuses)",
         excused="max(excuses)",
     )
     allowed = f"array({listed(rule.allowed_rows for rule in rules)})[rule_id]"
+    texts = "coalesce(texts, cast(numbers AS array<string>))"
     return project(
         keys,
         "rule_id",
-        key_desc=f"array_join(key, {literal(KEY_SEPARATOR)}, {literal(NULL_MARKER)})",
+        key_desc=f"array_join({texts}, {literal(KEY_SEPARATOR)}, {literal(NULL_MARKER)})",
         row_qtty="row_qtty",
         failed_flg=f"NOT excused AND row_qtty > {allowed}",
     )
@@ -111,7 +119,15 @@ def null_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return listing.select("column_nm", "row_qtty", "null_qtty")
 
 
-def _probe(rule_id: int, key: Sequence[str], applies: str, excuses: bool) -> str:
-    texts = ", ".join(f"cast({column} AS string)" for column in key)
-    fields = {"rule_id": literal(rule_id), "key": f"array({texts})", "excuses": literal(excuses)}
+def _probe(rule_id: int, key: Sequence[str], applies: str, excuses: bool, is_numeric: bool) -> str:
+    def key_as(kind: str, is_used: bool) -> str:
+        parts = ", ".join(f"cast({column} AS {kind})" for column in key)
+        return f"array({parts})" if is_used else f"cast(NULL AS array<{kind}>)"
+
+    fields = {
+        "rule_id": literal(rule_id),
+        "numbers": key_as("bigint", is_numeric),
+        "texts": key_as("string", not is_numeric),
+        "excuses": literal(excuses),
+    }
     return f"if({applies}, {struct_of(fields)}, NULL)"

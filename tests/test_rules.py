@@ -35,6 +35,20 @@ def test_each_kind_of_rule_treats_nulls_in_its_own_way(spark):
     )
 
 
+def test_numeric_keys_keep_all_digits_and_still_meet_a_parent_that_holds_text(spark):
+    huge = 2**63 - 1
+    rows = [(huge, None), (huge, None), (huge - 1, None), (1, 23), (12, 3)]
+    tables = {
+        "child": frame(spark, rows, "a bigint, b int"),
+        "parent": frame(spark, [("23",), ("three",)], "code string"),
+    }
+    declared = [rules.unique("child", "a", "b"), rules.foreign_key("child", "b", "parent", "code")]
+    assert_rows(
+        rules.violations(tables, declared).drop("table_nm"),
+        [("a, b", "unique", f"{huge}|<null>", 2), ("b", "foreign_key", "3", 1)],
+    )
+
+
 def test_a_failed_check_warns_and_still_returns_its_rows(spark):
     verdicts = frame(spark, [(True,), (False,)], "passed_flg boolean")
     with pytest.warns(CheckFailed, match="demo: 1 failure"):
