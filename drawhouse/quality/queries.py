@@ -14,13 +14,13 @@ from drawhouse.operators.frames import project, summarize, union_all
 from drawhouse.operators.history import version_history
 from drawhouse.plans import bronze, contests, gold, layers
 from drawhouse.plans import queries as warehouse_queries
-from drawhouse.plans.contests import AMOUNTS, DATE_AND_PLACE
+from drawhouse.plans.contests import DATE_AND_PLACE
 from drawhouse.plans.dictionaries import read_dictionaries, read_holidays
 from drawhouse.plans.landing import loaded_documents
 from drawhouse.plans.warehouse import Warehouse
 from drawhouse.quality import audits, invariants
 from drawhouse.quality.suite import KNOWN_VENUE_RULE, known_venues, run_suite
-from drawhouse.sources.documents import SCALARS, read_documents
+from drawhouse.sources.documents import read_documents, with_blank_scalars
 from drawhouse.sources.saves import current_files, typed_saves, unreadable
 from drawhouse.sources.scratch import materialize, scratch_folder
 from drawhouse.sources.tables import read_landed, read_saves, read_table
@@ -55,10 +55,16 @@ def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_check("unique keys", rows).signal()
 
 
+def _typed_tables(spark: SparkSession, data_dir: str, *members: str) -> layers.Plans:
+    """The bronze and silver tables as far as date, place and `members` fill them, by one parse."""
+    documents = materialize(read_documents(spark, data_dir, *DATE_AND_PLACE, *members))
+    return layers.typed_tables(with_blank_scalars(documents), read_dictionaries(spark, data_dir))
+
+
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nulls in twelve columns that the joins of the star schema depend on."""
-    documents = materialize(read_documents(spark, data_dir, *SCALARS, "balls", "municipalities"))
-    tables = layers.typed_tables(documents, read_dictionaries(spark, data_dir))
+    flags = ("is_accumulated", *contests.SPECIAL_DRAW_MEMBERS)
+    tables = _typed_tables(spark, data_dir, "next_draw_date", *flags, "balls", "municipalities")
     required = {
         "bronze_draws": ["contest_number", "is_accumulated", "draw_date"],
         "bronze_ball_draws": ["ball_number"],
@@ -111,9 +117,7 @@ _RELATIONSHIPS = [
 
 def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
     """The child rows without a parent, for the star's foreign keys and the lookups that feed it."""
-    members = (*contests.DIMENSION_MEMBERS, "balls", "tiers", "municipalities")
-    documents = materialize(read_documents(spark, data_dir, *members))
-    plans = layers.typed_tables(documents, read_dictionaries(spark, data_dir))
+    plans = _typed_tables(spark, data_dir, "next_draw_date", "balls", "tiers", "municipalities")
     links = [
         rules.foreign_key(child, column, parent, f"{parent}_id")
         for child, column, parent in _RELATIONSHIPS
@@ -178,9 +182,7 @@ def check_special_draws(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the hashed ids of the four fact tables are still unique."""
-    members = (*DATE_AND_PLACE, *AMOUNTS.values(), "balls", "tiers", "municipalities")
-    documents = materialize(read_documents(spark, data_dir, *members))
-    plans = layers.typed_tables(documents, read_dictionaries(spark, data_dir))
+    plans = _typed_tables(spark, data_dir, "balls", "tiers", "municipalities")
     facts = {name: plan() for name, plan in plans.items() if name.startswith("fact_")}
     return run_check("fact key collisions", invariants.key_collisions(facts)).signal()
 

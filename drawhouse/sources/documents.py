@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from drawhouse.functions import convert
 from drawhouse.functions.ball_sets import is_complete_draw, to_ball_set
 from drawhouse.functions.literals import struct_of
-from drawhouse.operators.frames import evaluate_once
+from drawhouse.operators.frames import evaluate_once, project
 from drawhouse.sources.tables import read_landed
 
 Conversion = Callable[[str], str]
@@ -163,6 +163,16 @@ def typed_members(rows: DataFrame, *members: str) -> DataFrame:
     return convert_members(_parse(rows, members), members)
 
 
+def with_blank_scalars(documents: DataFrame) -> DataFrame:
+    """Add the scalar members that were not read, as nulls of their types.
+
+    A caller that looks at a few columns of a table can then use its plan without parsing the rest.
+    """
+    unread = [name for name in SCALARS if name not in documents.columns]
+    blanks = {name: MEMBERS[name].typed("string(NULL)", convert.to_text) for name in unread}
+    return project(documents, "*", **blanks)
+
+
 def with_ball_set(documents: DataFrame) -> DataFrame:
     """Add `ball_set`: the packed balls of a complete draw, and null for any other document."""
     packed = evaluate_once(documents, packed_balls=to_ball_set("balls"))
