@@ -19,11 +19,13 @@ from drawhouse.sources.saves import (
     classify_saves,
     current_files,
     latest_readable,
+    readable,
+    superseded_names,
     unreadable,
     winning_files,
     with_payload,
 )
-from drawhouse.sources.scratch import cached, materialize
+from drawhouse.sources.scratch import cached, join_side, materialize
 from drawhouse.sources.store import KeyedTable, Table, Version
 
 log = logging.getLogger(__name__)
@@ -108,7 +110,8 @@ class Landing:
         self.create()
         with cached(current_files(saves)) as files:
             self.rejected.replace(unreadable(files))
-            documents = landing_rows(winning_files(files))
+            superseded = join_side(superseded_names(files))
+            documents = landing_rows(readable(files).join(superseded, "file_name", "anti"))
             if keep_others:
                 self.table.upsert(documents)
             else:

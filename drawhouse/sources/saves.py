@@ -88,6 +88,12 @@ def winning_files(files: DataFrame) -> DataFrame:
     return latest_per_key(readable(files), ["contest_number"], ["file_name"])
 
 
+def superseded_names(files: DataFrame) -> DataFrame:
+    """The `file_name` of each readable file that is no winner. No body is shuffled to find them."""
+    names = files.select("file_name", "contest_number", "reason_cd")
+    return readable(names).join(winning_files(names), "file_name", "anti").select("file_name")
+
+
 def with_payload(saves: DataFrame) -> DataFrame:
     """Replace `body` by `payload`, the same document without NUL characters."""
     return saves.selectExpr("* EXCEPT (body)", f"{strip_nuls('body')} AS payload")

@@ -12,7 +12,7 @@ from drawhouse.plans import queries
 from drawhouse.session import temporary_settings
 from drawhouse.sources import scratch
 from drawhouse.sources.draw_folder import write_draw_folder
-from drawhouse.sources.saves import current_files
+from drawhouse.sources.saves import current_files, superseded_names
 from drawhouse.sources.tables import read_saves
 from tests.building import FIRST_FIFTEEN, frame, pack
 from tests.comparing import assert_rows
@@ -128,3 +128,14 @@ def test_a_repeated_task_counts_and_writes_nothing_twice(spark, tmp_path):
     stored, seen = scratch.materialize_measured(saves, row_qtty="count(*)")
     assert stored.count() == seen["row_qtty"] == 20
     assert write_draw_folder(saves, str(tmp_path)) == len(list(tmp_path.glob("*.json"))) == 20
+
+
+def test_superseded_files_are_found_without_their_bodies(spark, plan_of):
+    files = frame(
+        spark,
+        [("a.json", 1, None, "x"), ("b.json", 1, None, "y"), ("c.json", None, "empty_file", "")],
+        "file_name string, contest_number bigint, reason_cd string, body string",
+    )
+    superseded = superseded_names(scratch.stage(files))
+    assert "body" not in plan_of(superseded)
+    assert_rows(superseded, [("a.json",)])
