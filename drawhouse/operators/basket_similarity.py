@@ -56,18 +56,17 @@ def _small_pairs(baskets: DataFrame, min_shared: int) -> DataFrame:
     signatures = project(
         combinations(baskets, min_shared),
         key=f"xxhash64({subset})",
-        member=f"struct(basket AS id, items, array({subset}) AS subset)",
+        member=f"struct(basket AS id, array({subset}) AS subset)",
     )
     repeated = join_side(key_sizes(signatures).where("member_qtty > 1").drop("member_qtty"))
     links = project(repeated, key_a="key", tiles_a="tiles", key_b="key", tiles_b="tiles")
     pairs = linked_pairs(links, materialize(signatures.join(repeated, "key")))
-    # Baskets with more items in common meet under several subsets, and only the first counts.
-    # Comparing the subsets themselves also rejects those that merely share a hash.
-    return (
-        project(pairs, "*", shared="array_intersect(a.items, b.items)")
-        .where(f"a.subset = b.subset AND a.subset = slice(shared, 1, {min_shared})")
-        .selectExpr("a.id AS basket_a", "b.id AS basket_b", "shared")
+    # Comparing the subsets themselves rejects those that merely share a hash. The subsets under
+    # which two baskets meet add up to all that they share, so no signature carries its basket.
+    met = pairs.where("a.subset = b.subset").selectExpr(
+        "a.id AS basket_a", "b.id AS basket_b", "explode(a.subset) AS item"
     )
+    return summarize(met, "basket_a", "basket_b", shared="sort_array(collect_set(item))")
 
 
 def large_candidates(lines: DataFrame, min_shared: int) -> tuple[DataFrame, DataFrame]:
