@@ -1,8 +1,9 @@
 """A quality classifier made of two compression dictionaries.
 
 One zstandard dictionary is built from good text and one from bad. A text's gain is how many bytes
-the good dictionary saves over the bad one, per byte of text. A logistic curve, fitted on examples
-that neither dictionary has seen, turns the gain into the probability that the text is good.
+the good dictionary saves over the bad one, per byte of text. A logistic curve turns the gain into
+the probability that the text is good. It is cross-fitted: each example's gain comes from
+dictionaries built without its fold, so every label serves both the dictionaries and the curve.
 """
 
 import re
@@ -16,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from drawhouse.llm.sampling import lot, sample_per_label
-from drawhouse.operators.frames import project, summarize
+from drawhouse.operators.frames import project, summarize, union_all
 from drawhouse.sources.scratch import join_side, materialize
 
 # Texts are compressed in pieces. A long text would otherwise soon serve as its own dictionary.
@@ -25,7 +26,7 @@ _LEVEL = 3
 
 # A few bytes prove little, so every text is judged as if it had so many average bytes more.
 _PRIOR_BYTES = 64
-_CALIBRATION_SHARE = 0.4
+_FOLDS = 3
 
 _SENTENCE = re.compile(rb"[^.\n]{20,}[.\n]?")
 
@@ -59,23 +60,29 @@ def fit_quality(
     valid = summarize(labels.where("quality IN (0, 1)"), "doc_id", label="min(quality)")
     chosen = sample_per_label(valid.join(docs.select("doc_id"), "doc_id", "semi"), sample_docs)
     examples = docs.select("doc_id", "text").where("text != ''").join(join_side(chosen), "doc_id")
-    examples = materialize(examples.select("label", "weight", "text").distinct())
-    calibrates = f"{lot('text')} < {_CALIBRATION_SHARE}"
+    fold = f"int({lot('text')} * {_FOLDS})"
+    examples = materialize(project(examples, "label", "weight", "text", fold=fold).distinct())
 
-    def dictionary(label: int) -> bytes:
-        texts = examples.where(f"label = {label} AND NOT {calibrates}")
-        cuts = project(texts, whole="binary(text)").selectExpr(
-            f"""explode(transform(sequence(1, length(whole), {_PIECE_BYTES}),
-                                  at -> substring(whole, at, {_PIECE_BYTES}))) AS piece"""
-        )
-        pieces = cuts.orderBy(F.xxhash64("piece")).limit(sample_pieces).toArrow()
-        return _build_dictionary(pieces["piece"].to_pylist(), dictionary_bytes)
+    def pieces_of(label: int) -> list[dict]:
+        texts = project(examples.where(f"label = {label}"), "fold", whole="binary(text)")
+        starts = f"sequence(1, length(whole), {_PIECE_BYTES})"
+        piece = f"explode(transform({starts}, at -> substring(whole, at, {_PIECE_BYTES})))"
+        cuts = project(texts, "fold", piece=piece).orderBy(F.xxhash64("piece"), "fold")
+        return cuts.limit(sample_pieces).toArrow().to_pylist()
 
-    model = QualityModel(bad=dictionary(0), good=dictionary(1))
-    measures = ("label", "weight", _saved(model), F.octet_length("text"))
-    unseen = examples.where(calibrates).select(*measures)
-    measured = np.array(sorted(unseen.take(2 * sample_docs)), float).reshape(-1, len(measures))
-    return _calibrate(model, *measured.T)
+    classes = [pieces_of(0), pieces_of(1)]
+
+    def dictionaries(without: int | None = None) -> QualityModel:
+        seen = ([cut["piece"] for cut in cuts if cut["fold"] != without] for cuts in classes)
+        return QualityModel(*(_build_dictionary(pieces, dictionary_bytes) for pieces in seen))
+
+    def measure(fold: int) -> DataFrame:
+        saved, size = _saved(dictionaries(without=fold)).alias("saved"), F.octet_length("text")
+        return examples.where(f"fold = {fold}").select("label", "weight", saved, size)
+
+    unseen = union_all(map(measure, range(_FOLDS)))
+    measured = np.array(sorted(unseen.take(2 * sample_docs)), float)
+    return _calibrate(dictionaries(), *measured.reshape(-1, len(unseen.columns)).T)
 
 
 def quality_score(model: QualityModel) -> Column:
@@ -145,7 +152,11 @@ def _build_dictionary(pieces: list[bytes], size: int) -> bytes:
 
 
 def _calibrate(
-    model: QualityModel, labels: np.ndarray, weights: np.ndarray, saved: np.ndarray, sizes: np.ndarray
+    model: QualityModel,
+    labels: np.ndarray,
+    weights: np.ndarray,
+    saved: np.ndarray,
+    sizes: np.ndarray,
 ) -> QualityModel:
     """Platt scaling: weighted logistic regression on labels that are softened by their numbers."""
     if not len(labels):
