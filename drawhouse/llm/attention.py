@@ -42,35 +42,90 @@ class Windows(NamedTuple):
 
 
 class Tree(NamedTuple):
-    """Id i is reached by `depths[i]` turns from `starts[i]` on, to the side `signs` at `nodes`."""
+    """Id i is reached by `depths[i]` turns from `starts[i]` on, to the side `signs` at `nodes`.
+
+    In the order of their `ranks`, ids lie ever less deep, and those below any node lie together.
+    """
 
     starts: np.ndarray
     depths: np.ndarray
     nodes: np.ndarray
     signs: np.ndarray
     biases: np.ndarray
+    ranks: np.ndarray
+
+
+class Turns(NamedTuple):
+    """The turns that lead to a batch's scored ids, level by level from the deepest.
+
+    The ids lie at `places` of the batch, and a level concerns the first `levels[i]` of them. Equal
+    turns follow one another, so they are listed once: `uses` times to the side `signs` at `nodes`.
+    """
+
+    places: np.ndarray
+    levels: list[int]
+    nodes: np.ndarray
+    signs: np.ndarray
+    uses: np.ndarray
+
+    @classmethod
+    def of(cls, windows: Windows, tree: Tree) -> "Turns":
+        places = np.flatnonzero(windows.is_scored)
+        places = places.take(tree.ranks.take(windows.targets.take(places)).argsort(kind="stable"))
+        targets = windows.targets.take(places)
+        firsts = _run_starts(targets)
+        distinct, bounds = targets.take(firsts), np.append(firsts, len(targets))
+
+        reaching = np.bincount(tree.depths.take(distinct))[:0:-1].cumsum()
+        sizes, paths = bounds.take(reaching), tree.starts.take(distinct)
+        turns = _prefixes(paths, reaching) + np.arange(len(reaching))[::-1].repeat(reaching)
+        starts = _prefixes(firsts, reaching) + (sizes.cumsum() - sizes).repeat(reaching)
+        nodes, signs = tree.nodes.take(turns), tree.signs.take(turns)
+        new = _run_starts(2 * nodes + (signs > 0))
+        uses = np.diff(np.concatenate([starts.take(new), sizes.sum(keepdims=True)]))
+        return cls(places, sizes.tolist(), nodes.take(new), signs.take(new), uses)
 
 
 def huffman_tree(counts: np.ndarray) -> Tree:
-    """Frequent ids get short paths. The biases alone predict each id by its count plus one."""
+    """Frequent ids get short paths. The biases alone predict each id by its count plus one.
+
+    The tree is canonical: on each level the nodes come before the ids, and neighbours are siblings.
+    """
+    depths = _huffman_depths(counts + 1)
+    positions, first_nodes = np.zeros_like(depths), np.zeros(depths.max(), np.int64)
+    totals, odds = counts[:0], []
+    for level in reversed(range(depths.max())):
+        leaves = np.flatnonzero(depths == level + 1)
+        leaves = leaves[counts[leaves].argsort(kind="stable")]
+        positions[leaves], first_nodes[level] = len(totals) + np.arange(len(leaves)), len(odds)
+        left, right = np.concatenate([totals, counts[leaves] + 1]).reshape(-1, 2).T
+        totals = left + right
+        odds.extend(right / left)
+
+    levels = ranges(np.zeros_like(depths), depths)
+    passed = positions.repeat(depths) >> (depths.repeat(depths) - 1 - levels)
+    ranks = np.lexsort((positions, -depths)).argsort()
+    return Tree(
+        starts=np.cumsum(depths) - depths,
+        depths=depths,
+        nodes=(first_nodes[levels] + passed // 2).astype(np.int32),
+        signs=(passed % 2 * 2 - 1).astype(np.float32),
+        biases=np.log(odds).astype(np.float32),
+        ranks=ranks.astype(np.min_scalar_type(len(ranks))),
+    )
+
+
+def _huffman_depths(counts: np.ndarray) -> np.ndarray:
     size = len(counts)
-    heap = sorted(zip((counts + 1).tolist(), range(size)))
-    children, odds = [], []
-    while len(heap) > 1:
+    heap, parents = sorted(zip(counts.tolist(), range(size))), {}
+    for parent in range(size, 2 * size - 1):
         (less, minor), (more, major) = heapq.heappop(heap), heapq.heappop(heap)
-        heapq.heappush(heap, (less + more, size + len(children)))
-        children.append((minor, major))
-        odds.append(more / less)
-
-    paths = {2 * size - 2: []}
-    for node in reversed(range(size - 1)):
-        above = paths.pop(size + node)
-        for side, child in enumerate(children[node]):
-            paths[child] = [*above, 2 * node + side]
-    depths = np.array([len(paths[leaf]) for leaf in range(size)])
-    turns = np.array([turn for leaf in range(size) for turn in paths[leaf]], np.int32)
-    signs, biases = (turns % 2 * 2 - 1).astype(np.float32), np.log(odds).astype(np.float32)
-    return Tree(np.cumsum(depths) - depths, depths, turns // 2, signs, biases)
+        heapq.heappush(heap, (less + more, parent))
+        parents[minor] = parents[major] = parent
+    depths = [0] * (2 * size - 1)
+    for child, parent in reversed(parents.items()):
+        depths[child] = depths[parent] + 1
+    return np.array(depths[:size])
 
 
 @dataclass(frozen=True)
@@ -94,11 +149,11 @@ class AttentionModel:
         """Of each text, given the ids of all texts in a row and how many each has."""
         totals = np.zeros(len(sizes))
         for windows in self.batches(ids, sizes):
-            *_, depths, margins = self._turns(self._states(windows.inputs)[-1], windows)
-            turns = depths.sum(axis=1)
-            surprises = np.log(1 + np.exp(-margins))
-            found = np.add.reduceat(surprises, np.cumsum(turns) - turns).astype(float)
-            np.subtract.at(totals, windows.owners, found)
+            turns = Turns.of(windows, self.tree)
+            *_, margins = self._margins(self._states(windows.inputs)[-1], turns)
+            surprises = _sum_prefixes(np.log(1 + np.exp(-margins)), turns.levels)
+            owners = windows.owners.take(turns.places // self.architecture.context)
+            np.subtract.at(totals, owners, surprises.astype(float))
         return totals / np.log(10)
 
     def trained(self, ids: np.ndarray, sizes: np.ndarray) -> "AttentionModel":
@@ -136,16 +191,15 @@ class AttentionModel:
     def gradient(self, windows: Windows) -> tuple[np.ndarray, np.ndarray]:
         """The rows of the weights that the windows touch, and the gradient of -ln p there."""
         to_query, to_key, to_value, widen, narrow = self._layers
-        seen, queries, keys, values, *later = self._states(windows.inputs)
-        shares, totals, mixed, active, states = later
-        nodes, signs, asked, vectors, depths, margins = self._turns(states, windows)
-        depths = depths[windows.is_scored]
+        seen, queries, values, shares, totals, mixed, active, states = self._states(windows.inputs)
+        turns = Turns.of(windows, self.tree)
+        asked, vectors, signs, margins = self._margins(states, turns)
 
         d_logits = _widened(-signs / (1 + np.exp(margins)), self.architecture.width)
         vectors *= d_logits
         asked *= d_logits
         d_states = np.zeros_like(states)
-        d_states[windows.is_scored] = _sum_runs(vectors, np.cumsum(depths) - depths)
+        _flat(d_states)[turns.places] = _sum_prefixes(vectors, turns.levels)
         d_active = _apply(d_states, narrow.T) * (active > 0)
         d_mixed = d_states + _apply(d_active, widen)
 
@@ -154,16 +208,19 @@ class AttentionModel:
         d_scores = d_summed @ values.mT
         d_scores -= _row_sums(d_summed * (mixed - seen))[..., None]
         d_scores *= shares
-        d_queries, d_keys, d_values = d_scores @ keys, d_scores.mT @ queries, shares.mT @ d_summed
-        d_seen = d_mixed + _apply(d_queries, to_query.T)
-        d_seen += _apply(d_keys, to_key.T) + _apply(d_values, to_value.T)
+        d_queries, d_values = d_scores @ seen, shares.mT @ d_summed
+        d_seen = d_mixed + d_scores.mT @ queries
+        d_seen += _apply(d_queries, to_key @ to_query.T) + _apply(d_values, to_value.T)
 
         size = len(self.tree.depths)
-        products = [(seen, d_queries), (seen, d_keys), (seen, d_values), (d_active, mixed)]
-        layers = [_flat(a).T @ _flat(b) for a, b in [*products, (active, d_states)]]
+        products = [(seen, d_queries), (seen, d_values), (d_active, mixed), (active, d_states)]
+        d_both, *later = (_flat(a).T @ _flat(b) for a, b in products)
+        layers = [d_both @ to_key, d_both.T @ to_query, *later]
         id_rows, d_ids = _sum_by_row(windows.inputs.ravel(), _flat(d_seen))
-        node_rows, d_nodes = _sum_by_row(nodes, asked)
-        rows = [id_rows, size + node_rows, np.arange(2 * size - 1, len(self.weights))]
+        firsts = _run_starts(turns.nodes)
+        d_nodes = _sum_runs(asked, (turns.uses.cumsum() - turns.uses).take(firsts))
+        node_rows = size + turns.nodes.take(firsts)
+        rows = [id_rows, node_rows, np.arange(2 * size - 1, len(self.weights))]
         return np.concatenate(rows), np.concatenate([d_ids, d_nodes, *layers])
 
     @property
@@ -183,9 +240,10 @@ class AttentionModel:
         """What the block computes for a batch of windows, step by step; the last is its output."""
         to_query, to_key, to_value, widen, narrow = self._layers
         seen = self.weights.take(inputs, axis=0)
-        queries, keys, values = (_apply(seen, layer) for layer in (to_query, to_key, to_value))
+        # With the keys' layer folded into the queries', the embeddings serve as keys.
+        queries, values = _apply(seen, to_query @ to_key.T), _apply(seen, to_value)
 
-        shares = queries @ keys.mT
+        shares = queries @ seen.mT
         np.exp(shares.clip(-_LOGIT_LIMIT, _LOGIT_LIMIT, out=shares), out=shares)
         shares *= self._visible
         totals = _widened(_row_sums(shares), self.architecture.width)
@@ -194,25 +252,41 @@ class AttentionModel:
         mixed += seen
         active = _apply(mixed, widen.T).clip(0, np.inf)
         states = _apply(active, narrow) + mixed
-        return seen, queries, keys, values, shares, totals, mixed, active, states
-
-    def _turns(self, states: np.ndarray, windows: Windows) -> tuple[np.ndarray, ...]:
-        """For the turns on the paths of the scored ids, the operands, and last their logits."""
-        tree, targets = self.tree, windows.targets
-        depths = tree.depths.take(targets) * windows.is_scored
-        turns = ranges(tree.starts.take(targets.ravel()), depths.ravel())
-        nodes, signs = tree.nodes.take(turns).astype(np.intp), tree.signs.take(turns)
-        asked = np.repeat(_flat(states), depths.ravel(), axis=0)
-        vectors = self.weights[len(tree.depths) :].take(nodes, axis=0)
+        return seen, queries, values, shares, totals, mixed, active, states
+
+    def _margins(self, states: np.ndarray, turns: Turns) -> tuple[np.ndarray, ...]:
+        """For every use of a turn, the operands, and last the logit of the side that it takes."""
+        asked = _prefixes(_flat(states).take(turns.places, axis=0), turns.levels)
+        vectors = self.weights[len(self.tree.depths) :].take(turns.nodes, axis=0)
+        vectors, signs = vectors.repeat(turns.uses, axis=0), turns.signs.repeat(turns.uses)
         margins = _row_sums(asked * vectors)
-        margins += tree.biases.take(nodes)
+        margins += self.tree.biases.take(turns.nodes).repeat(turns.uses)
         margins *= signs
-        return nodes, signs, asked, vectors, depths, margins.clip(-_LOGIT_LIMIT, _LOGIT_LIMIT)
+        return asked, vectors, signs, margins.clip(-_LOGIT_LIMIT, _LOGIT_LIMIT, out=margins)
+
+
+def _prefixes(values: np.ndarray, sizes) -> np.ndarray:
+    """The first `sizes[0]` values, then the first `sizes[1]`, and so on."""
+    return np.concatenate([values[:size] for size in sizes])
+
+
+def _sum_prefixes(values: np.ndarray, sizes: list[int]) -> np.ndarray:
+    """Add up the places that `_prefixes` fills from one value. The last prefix is the longest."""
+    totals, start = values[-sizes[-1] :].copy(), 0
+    for size in sizes[:-1]:
+        totals[:size] += values[start : start + size]
+        start += size
+    return totals
+
+
+def _run_starts(values: np.ndarray) -> np.ndarray:
+    return np.concatenate([[True], values[1:] != values[:-1]]).nonzero()[0]
 
 
 def _apply(batch: np.ndarray, layer: np.ndarray) -> np.ndarray:
     """`batch @ layer` as one product instead of one per window."""
-    return (_flat(batch) @ layer).reshape(*batch.shape[:-1], *layer.shape[1:])
+    product = _flat(batch) @ np.ascontiguousarray(layer)
+    return product.reshape(*batch.shape[:-1], *layer.shape[1:])
 
 
 def _row_sums(batch: np.ndarray) -> np.ndarray:
@@ -242,5 +316,5 @@ def _sum_by_row(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.nd
     # A stable sort of narrow integers is a radix sort.
     order = np.argsort(rows.astype(np.min_scalar_type(rows.max())), kind="stable")
     rows = rows.take(order)
-    starts = np.concatenate([[0], np.flatnonzero(rows[1:] != rows[:-1]) + 1])
+    starts = _run_starts(rows)
     return rows[starts], _sum_runs(values.take(order, axis=0), starts)

@@ -10,7 +10,7 @@ import pytest
 
 from drawhouse.llm import language_model, queries
 from drawhouse.llm.arrays import split_words
-from drawhouse.llm.attention import Architecture, AttentionModel
+from drawhouse.llm.attention import Architecture, AttentionModel, Turns
 from drawhouse.llm.language_model import fit_language_model, score_texts
 from drawhouse.llm.subwords import Speller, end_id, read_vocabulary
 from tests.building import frame
@@ -81,6 +81,29 @@ def test_the_gradient_equals_finite_differences(network):
         assert (before - after) * math.log(10) / 1e-7 == pytest.approx(gradient[place], abs=1e-4)
 
 
+@pytest.mark.parametrize("size", [2, 3, 64, 1000])
+def test_turns_are_the_paths_of_the_scored_ids_and_start_from_their_counts(size):
+    rng = np.random.default_rng(size)
+    counts, ids = rng.zipf(1.5, size).clip(max=10**6) - 1, rng.integers(size, size=700)
+    model = AttentionModel.untrained(counts, Architecture())
+    tree, sizes = model.tree, np.array([len(ids)])
+    (windows,) = model.batches(ids, sizes)
+    turns = Turns.of(windows, tree)
+
+    places = np.concatenate([turns.places[:level] for level in turns.levels])
+    found = zip(places, turns.nodes.repeat(turns.uses), turns.signs.repeat(turns.uses))
+    expected = [
+        (place, tree.nodes[turn], tree.signs[turn])
+        for place, target in zip(np.flatnonzero(windows.is_scored), ids)
+        for turn in range(tree.starts[target], tree.starts[target] + tree.depths[target])
+    ]
+    assert sorted(found) == sorted(expected)
+    by_counts = np.log10((counts[ids] + 1) / (counts + 1).sum()).sum()
+    assert model.log10_probabilities(ids, sizes) == pytest.approx([by_counts], rel=1e-5)
+    rows, _ = model.gradient(windows)
+    assert (np.diff(rows) > 0).all()
+
+
 def test_subwords_spell_the_words_again():
     vocabulary = read_vocabulary()
     tokens = {rank: token for token, rank in vocabulary.items()} | {end_id(vocabulary): b"\n"}
