@@ -69,15 +69,18 @@ ALLOW_LIST = (
 _UNITS_PER_BIT = 1 << 30
 
 
-def secret_spans(text: Column, allow_list: Sequence[str] = ALLOW_LIST) -> Column:
+def secret_spans(
+    text: Column, allow_list: Sequence[str] = ALLOW_LIST, *, whole_match: bool = False
+) -> Column:
     """The secrets of a text as an array of `kind`, `start` and `end`, by start and then kind.
 
     Offsets count code points from 0, and the end is exclusive. Spans of one kind never overlap;
     those of different kinds may. The allow-list holds regular expressions, and suppresses only
     entropy findings. A null or empty text has no spans, and a text of any length is read whole.
+    The span of an assignment is its value; with `whole_match` it starts at the keyword instead.
     """
     kinds = F.lit([shape.kind for shape in SHAPES] + [ENTROPY_KIND])
-    found = [_shaped(text, shape, order) for order, shape in enumerate(SHAPES)]
+    found = [_shaped(text, shape, order, whole_match) for order, shape in enumerate(SHAPES)]
     found.append(
         _spans(text, CANDIDATE, len(SHAPES), lambda run: F.when(_is_random(run, allow_list), run))
     )
@@ -89,12 +92,15 @@ def secret_spans(text: Column, allow_list: Sequence[str] = ALLOW_LIST) -> Column
     )
 
 
-def scan_secrets(docs: DataFrame, allow_list: Sequence[str] = ALLOW_LIST) -> DataFrame:
+def scan_secrets(
+    docs: DataFrame, allow_list: Sequence[str] = ALLOW_LIST, *, whole_match: bool = False
+) -> DataFrame:
     """Every row, repeated or not, with the `secret_spans` of its `text` as the column `secrets`.
 
     A column of that name is replaced, and all others are passed on.
     """
-    return docs.withColumn("secrets", secret_spans(F.col("text"), allow_list))
+    spans = secret_spans(F.col("text"), allow_list, whole_match=whole_match)
+    return docs.withColumn("secrets", spans)
 
 
 def mask_secrets(
@@ -172,10 +178,10 @@ def _is_random(candidate: Column, allow_list: Sequence[str]) -> Column:
     return F.coalesce(*allowed, *measured)
 
 
-def _shaped(text: Column, shape: Shape, order: int) -> Column:
+def _shaped(text: Column, shape: Shape, order: int, whole_match: bool) -> Column:
     def secret(match: Column) -> Column:
         value = F.regexp_extract(match, shape.pattern, shape.group)
-        return F.when(F.length(value) >= shape.least, value)
+        return F.when(F.length(value) >= shape.least, match if whole_match else value)
 
     return _spans(text, shape.pattern, order, secret)
 

@@ -22,9 +22,9 @@ ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Z
 RULES = [("assign", ASSIGN, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
 
 
-def shaped_spans(text: str | None) -> list[tuple]:
+def shaped_spans(text: str | None, whole_match: bool = False) -> list[tuple]:
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_match else group))
         for kind, pattern, group, least in RULES
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -40,7 +40,7 @@ def spans_in(spark, texts, **options) -> list[list[tuple]]:
 def test_the_query_equals_python_patterns(spark, sample_dir, capsys):
     expected = []
     for row in sample_rows(sample_dir, "documents"):
-        spans = shaped_spans(row["text"])
+        spans = shaped_spans(row["text"], whole_match=True)
         kinds = Counter(kind for kind, _, _ in spans)
         digest = hashlib.sha256(",".join("%s:%d:%d" % span for span in spans).encode()).hexdigest()
         expected.append((row["doc_id"], kinds["assign"], kinds["access"], kinds["hex"], digest))
@@ -49,6 +49,14 @@ def test_the_query_equals_python_patterns(spark, sample_dir, capsys):
     assert "Exchange" not in assert_no_python(result, capsys)
 
 
+def test_a_reported_assignment_starts_at_its_keyword(spark, tmp_path):
+    docs = docs_of(spark, [f"😀 Token = '{HEX}' passwd=short"])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    (row,) = queries.secret_findings(spark, str(tmp_path)).collect()
+    base = "assign:2:35,hex:11:35"
+    assert row[1:] == (1, 0, 1, hashlib.sha256(base.encode()).hexdigest(), f"{base},entropy:11:35")
+
+
 def test_offsets_count_code_points_in_any_jumble(spark):
     parts = ["token", "Api_Key", "paſſwd", ": ", "=", '"', " ", "\n", "é", "😀"]
     parts += ["AKIA", "Z9" * 4, "abc", HEX[:12], "secret: token: "]
