@@ -1,10 +1,12 @@
 """Properties of the plans that small results cannot show, but that large data depends on."""
 
+import random
 from itertools import combinations
 
 import pytest
 from pyspark import TaskContext
 
+from drawhouse.operators import ball_similarity
 from drawhouse.operators.ball_similarity import similar_pairs
 from drawhouse.operators.basket_similarity import large_candidates, similar_baskets
 from drawhouse.operators.skew import join_hot
@@ -56,6 +58,22 @@ def test_the_pairs_of_one_frequent_draw_are_made_by_several_tasks(spark):
     assert max(per_task) < 0.6 * sum(per_task)
 
 
+def test_only_draws_are_shuffled_for_their_pairs(unaided, plan_of, monkeypatch):
+    monkeypatch.setattr(ball_similarity, "BLOCK_SUBSETS", 105 * 50)
+    rng = random.Random(0)
+    sets = {n**7 - 99: pack(rng.sample(range(1, 19), rng.randint(12, 15))) for n in range(400)}
+    draws = frame(unaided, sets.items(), "id bigint, ball_set int")
+    pairs = similar_pairs(draws.selectExpr("*", "struct(id) AS member"), 13, settled="id % 3 = 0")
+    assert plan_of(pairs).count("Exchange") == 1
+    expected = [
+        (a, b, sets[a] & sets[b])
+        for a, b in combinations(sets, 2)
+        if (sets[a] & sets[b]).bit_count() >= 13 and (a % 3 or b % 3)
+    ]
+    assert_rows(pairs.select("a.id", "b.id", "shared"), expected)
+    assert max(rows_per_task(pairs)) < 0.15 * len(expected)
+
+
 def test_a_join_side_is_broadcast_only_while_it_is_small(spark, plan_of, monkeypatch):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
