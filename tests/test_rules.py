@@ -4,6 +4,7 @@ import pytest
 
 from drawhouse.operators import rules
 from drawhouse.operators.check_result import CheckFailed, run_check
+from drawhouse.plans.catalog import TABLES
 from drawhouse.quality import invariants
 from tests.building import FIRST_FIFTEEN, frame
 from tests.comparing import assert_rows
@@ -49,6 +50,30 @@ def test_numeric_keys_keep_all_digits_and_still_meet_a_parent_that_holds_text(sp
     )
 
 
+def test_only_doubtful_pairs_are_probed_and_no_broken_key_is_missed(spark):
+    sound = [(a, b) for a in range(1, 30) for b in range(a + 1, 31)]
+    broken = [(3, 30), (29, 30), (29, 30), (5, 99), (None, 4), (None, 4), (7, None)]
+    tables = {
+        "similar_contests": frame(spark, sound + broken, "contest_a_nbr long, contest_b_nbr long"),
+        "dim_contest": spark.range(1, 31).toDF("contest_nbr"),
+    }
+    declared = TABLES["similar_contests"].key_rules()
+    assert all(rule.screened for rule in declared)
+    suspects = rules.suspect_rows(tables, declared[0]).select("contest_a_nbr").distinct()
+    assert_rows(suspects, [(3,), (29,), (None,)])
+    assert_rows(
+        rules.violations(tables, declared).select("check_cd", "key_desc", "row_qtty"),
+        [
+            ("unique", "3|30", 2),
+            ("unique", "29|30", 3),
+            ("unique", "<null>|4", 2),
+            ("not_null", "<null>|4", 2),
+            ("not_null", "7|<null>", 1),
+            ("foreign_key", "99", 1),
+        ],
+    )
+
+
 def test_a_failed_check_warns_and_still_returns_its_rows(spark):
     verdicts = frame(spark, [(True,), (False,)], "passed_flg boolean")
     with pytest.warns(CheckFailed, match="demo: 1 failure"):
