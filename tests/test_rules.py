@@ -74,6 +74,18 @@ def test_only_doubtful_pairs_are_probed_and_no_broken_key_is_missed(spark):
     )
 
 
+def test_only_pairs_with_a_bad_value_are_probed(spark):
+    rows = [(1, 2, 13), (1, 3, 12), (2, 3, None)]
+    pairs = frame(spark, rows, "contest_a_nbr long, contest_b_nbr long, shared_ball_qtty int")
+    tables, spec = {"similar_contests": pairs}, TABLES["similar_contests"]
+    declared = [rule for rule in spec.value_rules() if rule.columns[0] in pairs.columns]
+    assert [r.screened and rules.suspect_rows(tables, r).count() for r in declared] == [1, 1]
+    assert_rows(
+        rules.violations(tables, declared).select("check_cd", "key_desc", "row_qtty"),
+        [("not_null", "2|3", 1), ("accepted_values", "12", 1)],
+    )
+
+
 def test_a_failed_check_warns_and_still_returns_its_rows(spark):
     verdicts = frame(spark, [(True,), (False,)], "passed_flg boolean")
     with pytest.warns(CheckFailed, match="demo: 1 failure"):
