@@ -1,6 +1,7 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
@@ -16,6 +17,14 @@ def rows(spark, *values):
     return frame(spark, values, "id bigint, version int")
 
 
+def test_every_version_is_stored_compactly(spark, tmp_path):
+    table = Table(spark, str(tmp_path))
+    for version in (1, 2):
+        table.replace(rows(spark, (1, version)).coalesce(1))
+    footers = map(pq.read_metadata, tmp_path.rglob("*.parquet"))
+    assert [footer.row_group(0).column(0).compression for footer in footers] == ["ZSTD"] * 2
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     table = Table(spark, str(tmp_path))
     with pytest.raises(FileNotFoundError):
