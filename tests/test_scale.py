@@ -6,11 +6,13 @@ from itertools import combinations
 import pytest
 from pyspark import TaskContext
 
-from drawhouse.operators import ball_similarity
+from drawhouse.operators import ball_similarity, rules
 from drawhouse.operators.ball_similarity import similar_pairs
 from drawhouse.operators.basket_similarity import large_candidates, similar_baskets
 from drawhouse.operators.skew import join_hot
 from drawhouse.plans import queries
+from drawhouse.plans.catalog import TABLES
+from drawhouse.plans.warehouse import Warehouse
 from drawhouse.session import temporary_settings
 from drawhouse.sources import scratch
 from drawhouse.sources.draw_folder import write_draw_folder
@@ -74,6 +76,32 @@ def test_only_draws_are_shuffled_for_their_pairs(unaided, plan_of, monkeypatch):
     assert max(rows_per_task(pairs)) < 0.15 * len(expected)
 
 
+def test_stored_rows_are_counted_before_they_are_grouped_by_table(spark, tmp_path, plan_of):
+    warehouse = Warehouse(spark, str(tmp_path))
+    warehouse.write("similar_contests", frame(spark, [(1,), (1,), (None,)], "contest_a_nbr long"))
+    warehouse.write("dim_ball", frame(spark, [], "ball_nbr int"))
+    counts = warehouse.row_counts(["similar_contests", "dim_ball", "ball_gap"])
+    assert plan_of(counts).count("keys=[], functions=[partial_count(1)]") == 2
+    expected = [("similar_contests", "gold", 3), ("dim_ball", "silver", 0), ("ball_gap", "gold", 0)]
+    assert_rows(counts, expected)
+
+
+def test_a_missing_list_of_places_is_found_without_reading_their_names(spark, plan_of):
+    places = "contest_a_tier_15_winning_locations"
+    lists = [None, [], [None], [("NATAL", None)], [(None, 2), ("BELEM", 1)], None]
+    schema = (
+        "contest_a_nbr long, contest_b_nbr long, "
+        f"{places} array<struct<city_nm: string, winner_qtty: int>>"
+    )
+    pairs = scratch.stage(frame(spark, [(n, 9, won) for n, won in enumerate(lists)], schema))
+    declared = [rule for rule in TABLES["similar_contests"].value_rules() if places in rule.columns]
+    with temporary_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        found = rules.violations({"similar_contests": pairs}, declared)
+        plan = plan_of(found)
+    assert "winner_qtty" in plan and "city_nm" not in plan
+    assert_rows(found.select("column_nm", "key_desc"), [(places, "0|9"), (places, "5|9")])
+
+
 def test_a_join_side_is_broadcast_only_while_it_is_small(spark, plan_of, monkeypatch):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
