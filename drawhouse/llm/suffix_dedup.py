@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from drawhouse.llm.arrays import text_batches
+from drawhouse.llm.shared_passages import shared_runs
 from drawhouse.llm.suffix_sampling import MOST_PHRASES, SUFFIX_TYPE, Sampling
 from drawhouse.operators.frames import project, summarize, union_all
 from drawhouse.operators.skew import LISTED_KEYS
@@ -33,7 +34,9 @@ _HOT_ANSWERS = 3
 _SPLIT = 11
 
 
-def remove_repeats(docs: DataFrame, *, length: int = 400) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, *, length: int = 400, shared_words: int | None = None
+) -> DataFrame:
     """Cut from each `text` the bytes covered by a string of `length` bytes that occurs twice.
 
     Returns per row its `doc_id`, `n_bytes`, the maximal removed `spans` (`start` and exclusive
@@ -42,21 +45,37 @@ def remove_repeats(docs: DataFrame, *, length: int = 400) -> DataFrame:
     the input. Texts of any length are read whole, and null is empty. Each row is a document
     whatever its id, so repeated rows remove each other. No rows give no rows, and other columns are
     ignored.
+
+    A copied passage of short words can stay under `length` bytes. With `shared_words`, a further
+    column `shared` has the maximal spans of word positions under runs of so many words that another
+    row has too, whatever the white space and the case of A-Z. It does not change what is cut.
     """
     if length < 2:
         raise ValueError("a repeat needs at least two bytes")
+    if shared_words is not None and shared_words < 1:
+        raise ValueError("a passage needs at least one word")
     sampling = Sampling(length)
     corpus = stage_step(_sample(docs, sampling))
+    marked, reported = corpus.drop("suffixes"), []
+    if shared_words is not None:
+        # First, so that its shuffles are freed before the tied texts take their room on disk.
+        shared = stage_step(_spans_under(shared_runs(corpus, shared_words), shared_words))
+        marked, reported = _with_spans(marked, shared, "shared"), ["shared"]
     tied = stage_step(_windows_of(corpus, stage_step(_tied_suffixes(corpus))))
     spans = stage_step(_covered_spans(tied, _unique_windows(tied, sampling), length))
 
-    spans = spans.where("size(spans) > 0")
-    (span_qtty,) = spans.selectExpr("coalesce(sum(size(spans)), 0)").first()
-    marked = corpus.drop("suffixes").join(broadcast_if_few(spans, span_qtty), "row_id", "left")
-    marked = project(marked, "doc_id", "text", spans="coalesce(spans, array())")
+    marked = _with_spans(marked, spans, "spans")
     size = F.length("text").cast("long").alias("n_bytes")
     kept = F.arrow_udf(_cut_out, "binary")("text", "spans").alias("kept")
-    return marked.select("doc_id", size, "spans", kept)
+    return marked.select("doc_id", size, "spans", kept, *reported)
+
+
+def _with_spans(rows: DataFrame, spans: DataFrame, name: str) -> DataFrame:
+    """Give each row the `spans` of its `row_id`, or none, as the column `name`."""
+    spans = spans.where("size(spans) > 0").withColumnRenamed("spans", name)
+    (span_qtty,) = spans.selectExpr(f"coalesce(sum(size({name})), 0)").first()
+    marked = rows.join(broadcast_if_few(spans, span_qtty), "row_id", "left")
+    return marked.withColumn(name, F.expr(f"coalesce({name}, array())"))
 
 
 def _sample(docs: DataFrame, sampling: Sampling) -> DataFrame:
@@ -199,15 +218,21 @@ def _covered_spans(tied: DataFrame, unique: DataFrame, length: int) -> DataFrame
         beyond = "transform(blocks, block -> block.anchor - block.nearest + 1)"
         return project(rows, "row_id", **{opening: first, closing: beyond})
 
+    # A run of repeated windows opens where a tied block begins or a unique one ends.
+    both = bounds(tied, "opens", "closes").unionByName(bounds(unique, "closes", "opens"))
+    return _spans_under(both, length)
+
+
+def _spans_under(runs: DataFrame, length: int) -> DataFrame:
+    """Per `row_id`, the `spans` under the runs of windows that its `opens` and `closes` bound."""
+
     @F.arrow_udf("array<struct<start: long, end: long>>")
     def merge(opens: pa.Array, closes: pa.Array) -> pa.Array:
         merged = [_merge(a.values, b.values, length) for a, b in zip(opens, closes)]
         return pa.array(merged, pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()})))
 
-    # A run of repeated windows opens where a tied block begins or a unique one ends.
-    both = bounds(tied, "opens", "closes").unionByName(bounds(unique, "closes", "opens"))
     gathered = summarize(
-        both, "row_id", opens="flatten(collect_list(opens))", closes="flatten(collect_list(closes))"
+        runs, "row_id", opens="flatten(collect_list(opens))", closes="flatten(collect_list(closes))"
     )
     return gathered.select("row_id", merge("opens", "closes").alias("spans"))
 

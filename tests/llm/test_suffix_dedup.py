@@ -11,7 +11,7 @@ from drawhouse.llm.suffix_dedup import remove_repeats
 from drawhouse.llm.suffix_sampling import Sampling
 from tests.building import frame
 from tests.comparing import assert_rows
-from tests.llm.corpus import DOCS, docs_of, prose, sample_rows, with_clashing
+from tests.llm.corpus import DOCS, docs_of, prose, sample_rows, with_clashing, words_of
 
 
 def brute_force(texts: list[str | None], length: int):
@@ -29,6 +29,20 @@ def brute_force(texts: list[str | None], length: int):
         yield len(text), spans, np.frombuffer(text, np.uint8)[~covered].tobytes()
 
 
+def shared_by_brute_force(texts: list[str | None], length: int):
+    """For each text, the spans of words under runs of `length` that another text has too."""
+    split = [words_of(text) for text in texts]
+    windows = [[b" ".join(w[at : at + length]) for at in range(len(w) - length + 1)] for w in split]
+    holders = Counter(window for own in windows for window in set(own))
+    for words, own in zip(split, windows):
+        covered = np.zeros(len(words), bool)
+        for at, window in enumerate(own):
+            if holders[window] > 1:
+                covered[at : at + length] = True
+        runs = re.finditer(b"\x01+", covered.tobytes())
+        yield [{"start": run.start(), "end": run.end()} for run in runs]
+
+
 def patchwork(length: int) -> list[str]:
     """Texts of excerpts from one source, around the length that counts, and of periodic runs."""
     rng = random.Random(length)
@@ -63,15 +77,72 @@ def test_equals_brute_force_on_patchwork_and_odd_rows(spark, length):
 def test_the_query_equals_brute_force(spark, sample_dir):
     docs = sample_rows(sample_dir, "documents")
     expected = brute_force([row["text"] for row in docs], 400)
+    shared = shared_by_brute_force([row["text"] for row in docs], 51)
+    counts = [sum(span["end"] - span["start"] for span in spans) for spans in shared]
     assert_rows(
         queries.repeated_passages(spark, sample_dir),
         [
-            (row["doc_id"], size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
-            for row, (size, spans, kept) in zip(docs, expected)
+            (row["doc_id"], size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest(), n)
+            for row, (size, spans, kept), n in zip(docs, expected, counts)
         ],
     )
 
 
+def test_the_query_reports_shared_passages_that_are_too_short_to_cut(spark, tmp_path):
+    fifty, over_fifty, own = prose("a", 50), prose("b", 51), prose("c", 55)
+    middles = [over_fifty, over_fifty, fifty, fifty, f"{own} and {own}", ""]
+    texts = [f"{prose(n, 80)} <{n} {m} {n}> {prose(n + 9, 80)}" for n, m in enumerate(middles)]
+    docs_of(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    report = queries.repeated_passages(spark, str(tmp_path))
+    assert_rows(
+        report.select("doc_id", "n_removed", "n_shared_words"),
+        [(0, 0, 51), (1, 0, 51), (2, 0, 0), (3, 0, 0), (4, 0, 0), (5, 0, 0)],
+    )
+
+
+@pytest.mark.parametrize("words", [1, 6, 51])
+def test_shared_passages_equal_brute_force_on_patchwork_and_odd_rows(spark, words):
+    hot, own = prose("hot", words + 2), prose("own", 2 * words, ["x", "yz", "qu"])
+    texts = patchwork(5 * words) + [f"{n} {hot} {n}" for n in range(400)]
+    texts += [None, "", " \n", "z " * 3 * words, "y " * words, "y " * 3 * words, f"{own} - {own}"]
+    texts += [hot.upper().replace(" ", "\r\n"), f"{prose('long', 20_000)} {hot}"]
+    texts += [" ".join(own.split()[: words - 1] + ["other"] * words)]
+    rows = list(enumerate(texts)) + [(None, prose("twice", words))] * 2 + [(0, "same id")]
+    docs = with_clashing(frame(spark, rows, DOCS), "row_id", "shared", "seed")
+    texts = [text for _, text in rows]
+    expected = zip(rows, brute_force(texts, 400), shared_by_brute_force(texts, words))
+    assert_rows(
+        remove_repeats(docs, shared_words=words),
+        [(doc_id, *found, shared) for (doc_id, _), found, shared in expected],
+    )
+
+
+def test_shared_passages_are_found_after_megabytes_of_text_in_one_task(spark):
+    texts = [f"{prose(n, 30_000)} {n} {prose('all', 51)}" for n in range(40)]
+    found = remove_repeats(docs_of(spark, texts).coalesce(1), shared_words=51)
+    assert_rows(found.select("shared"), [([{"start": 30_001, "end": 30_052}],)] * len(texts))
+
+
+def test_words_that_differ_in_any_byte_are_not_shared(spark):
+    words = ["a" * at + odd + "a" * rest for at in range(20) for rest in range(20) for odd in "b\0"]
+    found = remove_repeats(docs_of(spark, [*words, words[-1].upper()]), shared_words=1)
+    assert_rows(found.where("size(shared) > 0").select("doc_id"), [(799,), (800,)])
+
+
+def test_shared_passages_may_hold_broken_characters(spark):
+    # The corrupted text is made up for the test.
+    docs = spark.range(2).selectExpr("id AS doc_id", "concat(id, string(X'20FF20C3')) AS text")
+    shared = [{"start": 1, "end": 3}]
+    found = remove_repeats(docs, shared_words=2).select("doc_id", "shared")
+    assert_rows(found, [(0, shared), (1, shared)])
+
+
+@pytest.mark.parametrize("texts", [[], [None, ""], ["too short"] * 2])
+def test_no_passages_to_share(spark, texts):
+    found = remove_repeats(docs_of(spark, texts), shared_words=51)
+    assert_rows(found.select("shared"), [([],)] * len(texts))
+
+
 @pytest.mark.parametrize("length", [2, 7, 400])
 def test_every_window_belongs_to_exactly_one_suffix(length):
     text = (prose(1, 15_000) + "ab" * 300).encode()
